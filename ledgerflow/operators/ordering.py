@@ -63,14 +63,27 @@ def exclusive_prefix_max(df: DataFrame, key: str, value: str, out: str,
             .drop("_chunk", "_before_max"))
 
 
+NULL_DAY = -(1 << 31)
+
+
+def day_chunk(ts: Column | str) -> Column:
+    """Chunk number of a timestamp: its day as days since 1970-01-01, NULL times first.
+
+    Valid dates lie far above the sentinel, so the chunk is never NULL and joins on it stay
+    plain equi-joins that the following window can reuse.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.coalesce(F.unix_date(F.to_date(c)), F.lit(NULL_DAY))
+
+
 def running_total(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], value: str,
-                  chunk: Column, total_out: str = "running_total", line_out: str = "line_no",
-                  chunk_nulls_first: bool = True) -> DataFrame:
+                  chunk: Column, total_out: str = "running_total", line_out: str = "line_no") -> DataFrame:
     """Per-group line numbers and running sums of ``value`` in ``order_by`` order.
 
-    ``chunk`` must be monotone in ``order_by`` within a group (for example the day of the
-    ordering timestamp); it splits a large group into pieces processed in parallel. Once a
-    NULL value is met, that running total and all later ones of the group are NULL.
+    ``chunk`` is a non-NULL integer that never decreases along ``order_by`` within a group,
+    such as ``day_chunk`` of the ordering timestamp; it splits a large group into pieces
+    processed in parallel. Once a NULL value is met, that running total and all later ones
+    of the group are NULL.
     """
     keys = list(keys)
     staged = df.withColumn("_c", chunk)
@@ -79,8 +92,7 @@ def running_total(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
         F.sum(value).alias("_sum"),
         F.count_if(F.col(value).isNull()).alias("_nulls"),
     )
-    corder = F.col("_c").asc_nulls_first() if chunk_nulls_first else F.col("_c").asc_nulls_last()
-    before = Window.partitionBy(*keys).orderBy(corder).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select(
         *keys, "_c",
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
@@ -89,13 +101,7 @@ def running_total(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
     )
     inside = Window.partitionBy(*keys, "_c").orderBy(*order_by)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = offsets.withColumnRenamed("_c", "_oc")
-    for k in keys:
-        offsets = offsets.withColumnRenamed(k, f"_o_{k}")
-    cond = F.col("_c").eqNullSafe(F.col("_oc"))
-    for k in keys:
-        cond = cond & (F.col(k) == F.col(f"_o_{k}"))
-    joined = staged.join(offsets, cond, "inner").drop("_oc", *[f"_o_{k}" for k in keys])
+    joined = staged.join(offsets, keys + ["_c"])
     nulls = F.col("_nulls_before") + F.count_if(F.col(value).isNull()).over(upto)
     running = F.col("_sum_before") + F.coalesce(F.sum(value).over(upto), F.lit(0))
     return (joined

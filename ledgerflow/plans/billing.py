@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import as_total, format_money, month_start, whole_days
 from ledgerflow.operators.intervals import BED
-from ledgerflow.operators.ordering import running_total
+from ledgerflow.operators.ordering import day_chunk, running_total
 from ledgerflow.operators.relational import lookup_summary
 from ledgerflow.operators.rules import NOT_ENOUGH_DATA, ZERO_DIVISOR
 from ledgerflow.sources.sinks import write_table
@@ -126,7 +126,7 @@ def exam_statement_rows(h: dict[str, DataFrame]) -> DataFrame:
     known = h["admissions"].select("admission_id")
     exams = h["exams"].join(known, "admission_id", "left_semi")
     order = [F.col("examined_at").asc_nulls_first(), F.col("exam_id").asc()]
-    out = running_total(exams, ["admission_id"], order, "exam_cost", F.to_date("examined_at"))
+    out = running_total(exams, ["admission_id"], order, "exam_cost", day_chunk("examined_at"))
     return out.select("admission_id", "line_no", "exam_id", "examined_at", "exam_type", "finding",
                       "exam_cost", as_total("running_total").alias("running_total"))
 
@@ -266,7 +266,7 @@ def bill_text_lines(h: dict[str, DataFrame], b: DataFrame, scale: int = 2) -> Da
     head = _header_lines(h)
     lines = medication_lines(h, scale)
     med = running_total(lines, ["admission_id"], [F.col("given_at").asc(), F.col("administration_id").asc()],
-                        "line_cost", F.to_date("given_at"), total_out="_med_running")
+                        "line_cost", day_chunk("given_at"), total_out="_med_running")
     ex = exam_statement_rows(h)
     counts = b.select("admission_id", "room_charge", "physician_charge", "medication_charge", "exam_charge",
                       "total", "error_code")
@@ -359,7 +359,8 @@ def admission_bill(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Bills of every stay (or one), written with their printable text below ``out_dir``.
 
     The bills table is written first and the text is rendered from the written table, so
-    the bill totals are computed once. Returns the written bills.
+    the bill totals are computed once. Every text row carries ``admission_id`` and
+    ``line_no``, so the text is written without a sort. Returns the written bills.
     """
     from ledgerflow.session import new_run_dir
     out_dir = out_dir or new_run_dir(spark, "admission_bill")
@@ -367,6 +368,5 @@ def admission_bill(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     write_table(bill_rows(h, scale), f"{out_dir}/bills")
     written = spark.read.parquet(f"{out_dir}/bills")
     text = bill_text_lines(h, written, scale)
-    (text.repartitionByRange("admission_id", "line_no").sortWithinPartitions("admission_id", "line_no")
-     .write.mode("errorifexists").parquet(f"{out_dir}/bill_text"))
+    text.write.mode("errorifexists").parquet(f"{out_dir}/bill_text")
     return written
