@@ -12,8 +12,7 @@ TABLE_JOBS = [sales.manager_team_sales, sales.customer_order_summary, sales.high
               sales.team_sales_all_levels, sales.monthly_sales_by_region, hospital.daily_bed_census,
               hospital.bed_double_booking, hospital.doses_by_giver_and_day, quality.late_change_report,
               quality.repeated_row_report, hospital.admissions_by_reason, quality.referential_orphans,
-              sql_functions.sql_customer_orders_function, validation.bed_claims_with_releases,
-              sql_functions.sql_manager_sales_function]
+              sql_functions.sql_customer_orders_function, validation.bed_claims_with_releases]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
 
@@ -40,3 +39,21 @@ def test_period_filter_reaches_the_scan(spark, sf01):
     assert "PushedFilters: [IsNotNull(ordered_at), GreaterThanOrEqual(ordered_at" in plan
     assert "ReadSchema: struct<order_id:bigint,seller_id:bigint,ordered_at:timestamp_ntz,total:decimal(11,2)," \
            "status:string>" in plan
+
+
+@pytest.mark.parametrize("job", [sql_functions.sql_manager_sales_function, sql_functions.sql_stay_days_function],
+                         ids=lambda j: j.__name__)
+def test_sql_function_plans_join_only_the_argument_domain(spark, sf01, job):
+    """Decorrelating a SQL function joins its body once with the distinct period arguments.
+
+    The only nested-loop join allowed is against that domain, an aggregate over the literal
+    period bounds (one row here), never against table data.
+    """
+    plan = plan_of(job(spark, sf01))
+    for op in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+        assert op not in plan
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "BroadcastNestedLoopJoin" in line:
+            build = "\n".join(lines[i + 1:i + 4])
+            assert "IdentityBroadcastMode" in build and "HashAggregate(keys=[2023-" in build, build
