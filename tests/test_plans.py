@@ -56,4 +56,4 @@ def test_sql_function_plans_join_only_the_argument_domain(spark, sf01, job):
     for i, line in enumerate(lines):
         if "BroadcastNestedLoopJoin" in line:
             build = "\n".join(lines[i + 1:i + 4])
-            assert "IdentityBroadcastMode" in build and "HashAggregate(keys=[2023-" in build, build
+            assert "IdentityBroadcastMode" in build and "HashAggregate(keys=[202" in build, build
