@@ -32,7 +32,7 @@ class RuleViolation(Exception):
     """Raised when an all-or-nothing batch holds a rejected row, or an argument is invalid."""
 
     def __init__(self, code: int, message: str):
-        super().__init__(f"ORA{code}: {message}")
+        super().__init__(f"error {code}: {message}")
         self.code = code
 
 

@@ -97,6 +97,28 @@ def medication_lines(h: dict[str, DataFrame], scale: int = 2) -> DataFrame:
     return lines.withColumn("line_cost", as_total(F.round(cost, scale)))
 
 
+def medication_usage(h: dict[str, DataFrame], scale: int = 2) -> DataFrame:
+    """Doses, amount given and priced cost per medication and month.
+
+    Each line is priced on its own and rounded before summing, but lines of one
+    prescription, month and dose size cost the same. Doses are therefore counted per
+    (prescription, month, dose) first, which folds a prescription with very many doses into
+    a few rows before the join with prescriptions.
+    """
+    per = (h["administrations"]
+           .groupBy("prescription_id", month_start("given_at").alias("month"), "dose_given")
+           .agg(F.count("*").alias("n")))
+    rx = h["prescriptions"].select("prescription_id", "medication_id", "dose_cost", "dosage")
+    cost = as_total(F.round(F.try_divide(F.col("dose_cost") * F.col("dose_given"), F.col("dosage")), scale))
+    priced = per.join(rx, "prescription_id").withColumn("line_cost", cost)
+    return (priced.groupBy("medication_id", "month")
+            .agg(F.sum("n").cast("bigint").alias("doses"),
+                 as_total(F.sum(F.col("dose_given") * F.col("n"))).alias("amount"),
+                 as_total(F.sum(F.col("line_cost") * F.col("n"))).alias("cost"),
+                 F.sum(F.when(F.col("line_cost").isNull(), F.col("n")).otherwise(0)).cast("bigint")
+                 .alias("unpriced")))
+
+
 def medication_subtotals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("admission_id").agg(
         F.count("*").alias("medication_lines"),
@@ -323,6 +345,10 @@ def medication_charges(spark: SparkSession, data_dir: str, scale: int = 2) -> Da
     return medication_charge_rows(hospital_tables(spark, data_dir), scale)
 
 
+def medication_usage_by_month(spark: SparkSession, data_dir: str, scale: int = 2) -> DataFrame:
+    return medication_usage(hospital_tables(spark, data_dir), scale)
+
+
 def exam_charges(spark: SparkSession, data_dir: str, scale: int = 2) -> DataFrame:
     return exam_charge_rows(hospital_tables(spark, data_dir), scale)
 

@@ -251,7 +251,12 @@ def manager_team_sales(spark: SparkSession, data_dir: str, start=YEAR_START, end
 
 def seller_commission(spark: SparkSession, data_dir: str, pct=5, start=YEAR_START, end=YEAR_END,
                       as_of: dt.datetime | str | None = None, seller_id: int | None = None) -> DataFrame:
-    """Commission and net sales per salesperson at ``pct`` percent."""
+    """Commission and net sales per salesperson at ``pct`` percent.
+
+    The arguments are checked before any table is opened.
+    """
+    start, end = default_period(start, end, as_of)
+    check_commission_args(pct, start, end)
     return commission(read_table(spark, data_dir, "sales_orders"), read_table(spark, data_dir, "staff"),
                       pct, start, end, as_of, seller_id)
 
