@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerflow.session import ensure_checkpoint_dir
 
 
 def management_chain(staff: DataFrame, employee: str = "employee_id",
@@ -13,23 +16,27 @@ def management_chain(staff: DataFrame, employee: str = "employee_id",
 
     Level 1 is the direct manager. The chain stops at a NULL manager, after a manager that is
     not an employee (that id is still reported), and before anyone already on the chain,
-    the employee included, so cycles end. Runs as a recursive query: each step joins the
-    frontier with the staff table, and the path array carries the ids seen so far.
+    the employee included, so cycles end. The chains grow one level per step: the frontier
+    of the last level joins the staff edges once, carrying the ids seen so far, until no
+    chain grows. Each level is checkpointed to the shared checkpoint folder, so the plan
+    stays short however deep the hierarchy is.
     """
-    spark = staff.sparkSession
-    view = f"staff_edges_{uuid.uuid4().hex}"
-    staff.select(employee, manager).createOrReplaceTempView(view)
-    chain = spark.sql(f"""
-        WITH RECURSIVE chain(employee_id, manager_id, level, path) AS (
-            SELECT {employee}, {manager}, 1, array({employee})
-            FROM {view}
-            WHERE {manager} IS NOT NULL AND {manager} <> {employee}
-            UNION ALL
-            SELECT c.employee_id, s.{manager}, c.level + 1, array_append(c.path, c.manager_id)
-            FROM chain c JOIN {view} s ON s.{employee} = c.manager_id
-            WHERE s.{manager} IS NOT NULL
-              AND NOT array_contains(array_append(c.path, c.manager_id), s.{manager})
-        )
-        SELECT employee_id, manager_id, CAST(level AS INT) AS level FROM chain
-    """)
-    return chain
+    ensure_checkpoint_dir(staff.sparkSession)
+    edges = staff.filter(F.col(manager).isNotNull()).select(
+        F.col(employee).alias("_e"), F.col(manager).alias("_m"))
+    frontier = (edges.filter(F.col("_m") != F.col("_e"))
+                .select(F.col("_e").alias("employee_id"), F.col("_m").alias("manager_id"),
+                        F.lit(1).alias("level"), F.array(F.col("_e")).alias("path"))
+                .checkpoint())
+    levels = []
+    while not frontier.isEmpty():
+        levels.append(frontier.drop("path"))
+        seen = F.array_append(F.col("path"), F.col("manager_id"))
+        frontier = (frontier.join(edges, F.col("manager_id") == F.col("_e"))
+                    .filter(~F.array_contains(seen, F.col("_m")))
+                    .select("employee_id", F.col("_m").alias("manager_id"),
+                            (F.col("level") + 1).alias("level"), seen.alias("path"))
+                    .checkpoint())
+    if not levels:
+        return frontier.drop("path").select("employee_id", "manager_id", F.col("level").cast("int"))
+    return reduce(DataFrame.unionByName, levels).select("employee_id", "manager_id", F.col("level").cast("int"))

@@ -35,10 +35,7 @@ def work_dir(spark: SparkSession) -> str:
     Jobs write their tables and checkpoints below it, so every executor and a restarted
     driver can see them. Raises when the session names no such folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        checkpoint = spark.sparkContext.getCheckpointDir()
-        path = checkpoint if checkpoint else None
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared work folder")
     return path.rstrip("/")
@@ -48,7 +45,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point RDD/DataFrame checkpoints at the shared work folder and return it."""
     path = work_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path + "/rdd-checkpoints")
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 

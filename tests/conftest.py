@@ -27,7 +27,7 @@ def spark():
     session = build_session("local[*]", "ledgerflow-tests", conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     ensure_checkpoint_dir(session)
     yield session
     session.stop()
