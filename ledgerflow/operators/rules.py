@@ -8,6 +8,7 @@ condition is TRUE.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,3 +74,38 @@ def enforce_all_or_nothing(df: DataFrame, order_col: str, codes: Sequence[str])
     if bad is not None:
         raise RuleViolation(bad[1], f"batch rejected: {order_col} {bad[0]} fails with code {bad[1]}")
     return df
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A named rule: the operations it fires on and its code column (NULL when passing)."""
+
+    name: str
+    ops: tuple[str, ...]
+    code: Column
+
+
+def enforce_rules(changes: DataFrame, rules: Sequence[Rule], on_error: str = "quarantine",
+                  order_col: str = "seq") -> DataFrame | tuple[DataFrame, DataFrame]:
+    """Apply every rule registered for a row's operation.
+
+    Adds one code column per rule (NULL when the rule does not fire or passes), a
+    ``violations`` array of the failing rule names, and ``accepted``. With
+    ``on_error='abort'`` the whole batch fails on its smallest rejected ``order_col`` and the
+    judged rows are returned otherwise; with ``'quarantine'`` the accepted and rejected rows
+    are returned as a pair; ``'mark'`` returns the judged rows.
+    """
+    judged = changes
+    for r in rules:
+        judged = judged.withColumn(r.name, F.when(F.col("op").isin(*r.ops), r.code).cast("int"))
+    names = [r.name for r in rules]
+    judged = (judged.withColumn("violations", F.array_compact(F.array(
+        *[F.when(F.col(n).isNotNull(), F.lit(n)) for n in names])) if names else F.array().cast("array<string>"))
+        .withColumn("accepted", accepted(names)))
+    if on_error == "abort":
+        return enforce_all_or_nothing(judged, order_col, names)
+    if on_error == "quarantine":
+        return split_verdicts(judged)
+    if on_error == "mark":
+        return judged
+    raise ValueError(f"unknown policy {on_error!r}")

@@ -66,7 +66,10 @@ FUNCTIONS = [
 def register_sql_functions(spark: SparkSession, data_dir: str) -> None:
     """Register the table views and the SQL functions for this session."""
     for view, (table, distinct) in VIEWS.items():
-        read_table(spark, data_dir, table, distinct=distinct).createOrReplaceTempView(view)
+        df = read_table(spark, data_dir, table)
+        # Copies are identical rows, so a plain DISTINCT collapses them; it also keeps the
+        # views simple enough for Spark to decorrelate the functions' subqueries laterally.
+        (df.distinct() if distinct else df).createOrReplaceTempView(view)
     for statement in FUNCTIONS:
         spark.sql(statement)
 
