@@ -33,6 +33,7 @@ def ts(value: str | dt.datetime | None) -> Column:
 
 
 def fold_case(c: Column | str, upper: bool = True) -> Column:
+    """Upper-case (default) or lower-case text."""
     return F.upper(_col(c)) if upper else F.lower(_col(c))
 
 
@@ -65,10 +66,12 @@ def not_cancelled(status: Column | str, cancelled: str = CANCELLED) -> Column:
 
 
 def is_active_exact(status: Column | str, active: str = ACTIVE) -> Column:
+    """Status equal to the active word exactly: no case folding, no trimming; NULL is not active."""
     return F.coalesce(_col(status) == F.lit(active), F.lit(False))
 
 
 def is_active_upper(status: Column | str, active: str = ACTIVE) -> Column:
+    """Upper-cased status equal to the active word (blanks kept); NULL is not active."""
     return F.coalesce(F.upper(_col(status)) == F.lit(active), F.lit(False))
 
 
@@ -78,10 +81,12 @@ def concat_text(*cols: Column | str) -> Column:
 
 
 def format_timestamp(c: Column | str, pattern: str = "dd-MM-yyyy HH:mm:ss") -> Column:
+    """A timestamp as text in ``pattern``."""
     return F.date_format(_col(c), pattern)
 
 
 def parse_date(c: Column | str, pattern: str = "dd-MM-yyyy") -> Column:
+    """Text in ``pattern`` as a date."""
     return F.to_date(_col(c), pattern)
 
 
@@ -97,6 +102,7 @@ def round_money(c: Column | str, scale: int = 2) -> Column:
 
 
 def as_total(c: Column | str) -> Column:
+    """Cast to the decimal(18,2) used for sums of money."""
     return _col(c).cast(TOTAL)
 
 
@@ -110,10 +116,12 @@ def whole_days(start: Column | str, end: Column | str) -> Column:
 
 
 def whole_seconds(start: Column | str, end: Column | str) -> Column:
+    """Complete seconds from ``start`` to ``end``, truncated toward zero."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))
 
 
 def month_start(c: Column | str) -> Column:
+    """First day of the calendar month of a timestamp, as a date."""
     return F.trunc(F.to_date(_col(c)), "month")
 
 

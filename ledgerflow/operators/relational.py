@@ -22,11 +22,13 @@ def filter_contained(df: DataFrame, lo: str, hi: str, start, end) -> DataFrame:
 
 def filter_like(df: DataFrame, col: str, text: str | None, ignore_case: bool = True,
                 negate: bool = False) -> DataFrame:
+    """Rows whose ``col`` contains ``text`` (LIKE '%text%'), or the others with ``negate``."""
     cond = contains_text(col, text, ignore_case)
     return df.filter(~cond if negate else cond)
 
 
 def filter_null(df: DataFrame, col: str, negate: bool = False) -> DataFrame:
+    """Rows where ``col`` IS NULL, or IS NOT NULL with ``negate``."""
     return df.filter(F.col(col).isNotNull() if negate else F.col(col).isNull())
 
 

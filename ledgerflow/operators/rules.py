@@ -43,6 +43,7 @@ def code_when(cond: Column, code: int) -> Column:
 
 
 def accepted(codes: Sequence[str]) -> Column:
+    """TRUE when every code column in ``codes`` is NULL."""
     out = F.lit(True)
     for c in codes:
         out = out & F.col(c).isNull()

@@ -27,11 +27,13 @@ def append_administration_log(spark: SparkSession, changes: DataFrame, log_path:
 
 
 def order_audit_log(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Order audit log from the order change feed, appended to ``log_path`` (a fresh one by default)."""
     log_path = log_path or new_run_dir(spark, "order_audit_log") + "/order_audit"
     return append_order_audit(spark, read_table(spark, data_dir, "order_changes"), log_path)
 
 
 def administration_audit_log(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Medication log from the administration change feed, appended to ``log_path``."""
     log_path = log_path or new_run_dir(spark, "administration_audit_log") + "/administration_log"
     return append_administration_log(spark, read_table(spark, data_dir, "administration_changes"), log_path)
 
@@ -45,6 +47,7 @@ def merge_snapshot(spark: SparkSession, snapshot: DataFrame, changes: DataFrame,
 
 
 def order_snapshot_merge(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Order snapshot with the change feed applied, written to a new location and read back."""
     out_path = out_path or new_run_dir(spark, "order_snapshot_merge") + "/sales_orders"
     return merge_snapshot(spark, read_table(spark, data_dir, "sales_orders"),
                           read_table(spark, data_dir, "order_changes"), "order_id",
@@ -52,6 +55,7 @@ def order_snapshot_merge(spark: SparkSession, data_dir: str, out_path: str | Non
 
 
 def administration_snapshot_merge(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Administrations snapshot with the change feed applied, written to a new location."""
     out_path = out_path or new_run_dir(spark, "administration_snapshot_merge") + "/administrations"
     return merge_snapshot(spark, read_table(spark, data_dir, "administrations"),
                           read_table(spark, data_dir, "administration_changes"), "administration_id",

@@ -52,6 +52,7 @@ def bed_rates(beds: DataFrame) -> DataFrame:
 
 
 def bed_rate_lookup_rows(h: dict[str, DataFrame]) -> DataFrame:
+    """Each stay's bed daily rate, labelled 'found', 'missing' or 'ambiguous'."""
     rates = bed_rates(h["beds"])
     return (h["admissions"].select("admission_id", *BED).join(rates, BED, "left")
             .select("admission_id", F.coalesce("lookup", F.lit("missing")).alias("lookup"), "daily_rate"))
@@ -120,6 +121,7 @@ def medication_usage(h: dict[str, DataFrame], scale: int = 2) -> DataFrame:
 
 
 def medication_subtotals(lines: DataFrame) -> DataFrame:
+    """Per stay: medication line count, subtotal (NULL when a line is NULL) and zero-dosage lines."""
     return lines.groupBy("admission_id").agg(
         F.count("*").alias("medication_lines"),
         F.when(F.count_if(F.col("line_cost").isNull()) == 0, as_total(F.sum("line_cost"))).alias("subtotal"),
@@ -128,6 +130,7 @@ def medication_subtotals(lines: DataFrame) -> DataFrame:
 
 
 def medication_charge_rows(h: dict[str, DataFrame], scale: int = 2) -> DataFrame:
+    """Priced medication lines with the stay's subtotal repeated on each line."""
     lines = medication_lines(h, scale)
     subtotals = medication_subtotals(lines).select("admission_id", "subtotal")
     return lines.join(subtotals, "admission_id").select(
@@ -194,7 +197,8 @@ def unbillable_causes(h: dict[str, DataFrame]) -> DataFrame:
              .select("doctor_id", "specialty_id", F.lit(True).alias("_staff")))
     specs = h["specialties"].select("specialty_id", F.lit(True).alias("_spec"))
     rx = h["prescriptions"].select("prescription_id", "admission_id", "dosage")
-    zero = (h["administrations"].select("prescription_id").join(rx.filter(F.col("dosage") == 0), "prescription_id")
+    given = h["administrations"].select("prescription_id").distinct()
+    zero = (given.join(rx.filter(F.col("dosage") == 0), "prescription_id")
             .select("admission_id").distinct().withColumn("_zero", F.lit(True)))
     s = (stays.select("admission_id", "doctor_id", *BED, "discharged_at", "left_at")
          .join(rates, BED, "left")
@@ -215,6 +219,7 @@ def unbillable_causes(h: dict[str, DataFrame]) -> DataFrame:
 
 
 def revenue_by_specialty_month(h: dict[str, DataFrame], b: DataFrame) -> DataFrame:
+    """Complete bills summed per specialty of the responsible doctor and month of departure."""
     complete = b.filter(F.col("error_code").isNull() & F.col("total").isNotNull())
     doctors = h["physicians"].select("doctor_id", "specialty_id")
     stays = h["admissions"].select("admission_id", "doctor_id", "left_at")
@@ -229,6 +234,7 @@ def revenue_by_specialty_month(h: dict[str, DataFrame], b: DataFrame) -> DataFra
 
 
 def room_revenue(h: dict[str, DataFrame]) -> DataFrame:
+    """Room charges per bed type (smallest type of the bed) and month of departure."""
     charges = room_charges(h).join(h["admissions"].select("admission_id", *BED, "left_at"), "admission_id")
     types = h["beds"].groupBy(*BED).agg(F.min("bed_type").alias("bed_type"))
     return (charges.join(types, BED, "left")
@@ -326,56 +332,69 @@ def bill_text_lines(h: dict[str, DataFrame], b: DataFrame, scale: int = 2) -> Da
 # Jobs over the tables in ``data_dir``.
 
 def admission_header(spark: SparkSession, data_dir: str, admission_id: int | None = None) -> DataFrame:
+    """Statement header of every stay (or one) whose doctor is a known physician."""
     return header(hospital_tables(spark, data_dir, admission_id))
 
 
 def bed_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay's bed rate with the outcome of the lookup."""
     return bed_rate_lookup_rows(hospital_tables(spark, data_dir))
 
 
 def room_charge(spark: SparkSession, data_dir: str, scale: int = 2) -> DataFrame:
+    """Room charge of every departed stay with a single bed rate."""
     return room_charges(hospital_tables(spark, data_dir), scale)
 
 
 def physician_charge(spark: SparkSession, data_dir: str, scale: int = 2) -> DataFrame:
+    """Physician charge of every discharged stay of a staff doctor with a known specialty."""
     return physician_charges(hospital_tables(spark, data_dir), scale)
 
 
 def medication_charges(spark: SparkSession, data_dir: str, scale: int = 2) -> DataFrame:
+    """Priced medication lines of every stay with the stay's subtotal."""
     return medication_charge_rows(hospital_tables(spark, data_dir), scale)
 
 
 def medication_usage_by_month(spark: SparkSession, data_dir: str, scale: int = 2) -> DataFrame:
+    """Doses, amount given, priced cost and unpriced lines per medication and month."""
     return medication_usage(hospital_tables(spark, data_dir), scale)
 
 
 def exam_charges(spark: SparkSession, data_dir: str, scale: int = 2) -> DataFrame:
+    """Exam count and cost subtotal per stay."""
     return exam_charge_rows(hospital_tables(spark, data_dir), scale)
 
 
 def exam_statement(spark: SparkSession, data_dir: str, admission_id: int | None = None) -> DataFrame:
+    """Itemised exam statement of every stay (or one) with running totals."""
     return exam_statement_rows(hospital_tables(spark, data_dir, admission_id))
 
 
 def unbillable_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays whose bill cannot be produced, counted per cause."""
     return unbillable_causes(hospital_tables(spark, data_dir))
 
 
 def revenue_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of complete bills per specialty and month of departure."""
     h = hospital_tables(spark, data_dir)
     return revenue_by_specialty_month(h, bill_rows(h))
 
 
 def room_revenue_by_bed_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Room charges per bed type and month of departure."""
     return room_revenue(hospital_tables(spark, data_dir))
 
 
 def render_exam_statement(spark: SparkSession, data_dir: str, admission_id: int | None = None) -> DataFrame:
+    """Printable exam statement text of every stay (or one)."""
     return exam_text_lines(hospital_tables(spark, data_dir, admission_id))
 
 
 def render_admission_bill(spark: SparkSession, data_dir: str, admission_id: int | None = None,
                           scale: int = 2) -> DataFrame:
+    """Printable full bill text of every stay (or one)."""
     h = hospital_tables(spark, data_dir, admission_id)
     return bill_text_lines(h, bill_rows(h, scale), scale)
 

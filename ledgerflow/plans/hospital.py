@@ -29,6 +29,7 @@ def stays_within(admissions: DataFrame, start, end) -> DataFrame:
 
 
 def reason_counts(admissions: DataFrame, start, end) -> DataFrame:
+    """Stays per stored reason lying wholly inside [start, end]."""
     return stays_within(admissions, start, end).groupBy("reason").agg(F.count("*").alias("admission_count"))
 
 
@@ -56,6 +57,7 @@ def stay_quantiles_by_reason(admissions: DataFrame, accuracy: int = 10000) -> Da
 
 
 def stay_length_by_reason(admissions: DataFrame) -> DataFrame:
+    """Closed stays, total and average whole days per stored reason."""
     stays = admissions.filter(F.col("discharged_at").isNotNull()).dropDuplicates(["admission_id"])
     return (stays.groupBy("reason")
             .agg(F.count("*").alias("stays"),
@@ -76,6 +78,7 @@ def admission_history(admissions: DataFrame) -> DataFrame:
 
 
 def doctor_workload(admissions: DataFrame, physicians: DataFrame) -> DataFrame:
+    """Stays started per responsible doctor and month, open stays, and whether the doctor is known."""
     stays = admissions.dropDuplicates(["admission_id"])
     per = (stays.groupBy("doctor_id", month_start("admitted_at").alias("month"))
            .agg(F.count("*").alias("stays"),
@@ -87,6 +90,7 @@ def doctor_workload(admissions: DataFrame, physicians: DataFrame) -> DataFrame:
 
 
 def exam_volume(exams: DataFrame) -> DataFrame:
+    """Exams, cost and abnormal findings per exam type and month."""
     finding = F.upper(F.trim("finding"))
     return (exams.groupBy("exam_type_id", month_start("examined_at").alias("month"))
             .agg(F.count("*").alias("exams"), as_total(F.sum("exam_cost")).alias("cost"),
@@ -155,37 +159,46 @@ def admissions_by_reason(spark: SparkSession, data_dir: str, start=PERIOD_START,
 
 
 def approx_distinct_patients_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct patients per stored reason."""
     return distinct_patients_by_reason(read_table(spark, data_dir, "admissions"))
 
 
 def approx_stay_quantiles_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of stay length per stored reason."""
     return stay_quantiles_by_reason(read_table(spark, data_dir, "admissions"))
 
 
 def length_of_stay_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed stays and average whole-day length per stored reason."""
     return stay_length_by_reason(read_table(spark, data_dir, "admissions"))
 
 
 def patient_admission_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient: stays, first and last entry, open stays, distinct names recorded."""
     return admission_history(read_table(spark, data_dir, "admissions"))
 
 
 def physician_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays started per responsible doctor and month."""
     return doctor_workload(read_table(spark, data_dir, "admissions"), read_table(spark, data_dir, "physicians"))
 
 
 def exam_volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exams and their cost per exam type and month."""
     return exam_volume(read_table(spark, data_dir, "exams"))
 
 
 def doses_by_giver_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses per giver and calendar day with the distinct stays served."""
     return doses_by_giver_day(read_table(spark, data_dir, "administrations"),
                               read_table(spark, data_dir, "prescriptions"))
 
 
 def daily_bed_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beds occupied and stays present at each midnight of 2020-2024, per bed type."""
     return bed_census(read_table(spark, data_dir, "admissions"), read_table(spark, data_dir, "beds"))
 
 
 def bed_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of stays whose occupancy of the same bed overlaps."""
     return double_bookings(read_table(spark, data_dir, "admissions"))

@@ -35,6 +35,7 @@ def fits_decimal(c: str, precision: int, scale: int) -> Column:
 
 
 def order_constraints(orders: DataFrame) -> DataFrame:
+    """Violations of the order table's key, not-null, length and precision constraints."""
     checks = [
         ("order_id", "not_null", F.col("order_id").isNull()),
         ("ordered_at", "not_null", F.col("ordered_at").isNull()),
@@ -45,6 +46,7 @@ def order_constraints(orders: DataFrame) -> DataFrame:
 
 
 def admission_constraints(admissions: DataFrame) -> DataFrame:
+    """Violations of the admissions table's key, not-null and length constraints."""
     checks = [(c, "not_null", F.col(c).isNull())
               for c in ("patient_id", "doctor_id", "room_id", "bed_id", "admitted_at")]
     checks.append(("reason", "length", F.char_length("reason") > 40))
@@ -53,13 +55,20 @@ def admission_constraints(admissions: DataFrame) -> DataFrame:
 
 def orphan_count(name: str, referring: DataFrame, cols: Sequence[str], referenced: DataFrame,
                  ref_cols: Sequence[str]) -> DataFrame:
-    """One row: referring rows whose non-NULL reference has no match, and all checked rows."""
+    """One row: referring rows whose non-NULL reference has no match, and all checked rows.
+
+    Referring rows are counted per reference value before the join, so a value carried by a
+    large share of the rows reaches the join as one row per map task.
+    """
     keys = referenced.select(*[F.col(r).alias(c) for r, c in zip(ref_cols, cols)]).distinct() \
         .withColumn("_hit", F.lit(True))
-    checked = referring.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])).select(*cols)
+    checked = (referring.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+               .groupBy(*cols).agg(F.count("*").alias("_n")))
     j = checked.join(keys, list(cols), "left")
-    return j.agg(F.count_if(F.col("_hit").isNull()).alias("orphan_rows"),
-                 F.count("*").alias("checked_rows")).select(F.lit(name).alias("reference"), "*")
+    return j.agg(F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
+                 .alias("orphan_rows"),
+                 F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("checked_rows")
+                 ).select(F.lit(name).alias("reference"), "*")
 
 
 REFERENCES = [
@@ -109,11 +118,13 @@ REPEAT_KEYS = [
 
 
 def repeated_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, extra copies, repeated and conflicting keys of each table with copies."""
     parts = [repeat_summary(t, read_table(spark, data_dir, t), k) for t, k in REPEAT_KEYS]
     return reduce(DataFrame.unionByName, parts)
 
 
 def status_conflicts(admissions: DataFrame) -> DataFrame:
+    """Stays whose status text disagrees with their times, or whose times are out of order."""
     stays = admissions.dropDuplicates(["admission_id"])
     st = F.upper(F.trim("status"))
     problems = F.array_compact(F.array(
@@ -138,6 +149,7 @@ def late_changes(feed_name: str, changes: DataFrame) -> DataFrame:
 
 
 def change_history(changes: DataFrame) -> DataFrame:
+    """Per order: changes of each kind, no-op updates, first and last change, last operation."""
     c = changes.dropDuplicates(["seq"])
     return c.groupBy("order_id").agg(
         F.count_if(F.col("op") == "INSERT").alias("inserts"),
@@ -153,21 +165,26 @@ def change_history(changes: DataFrame) -> DataFrame:
 # Jobs over the tables in ``data_dir``.
 
 def order_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constraint violations of the order table as stored."""
     return order_constraints(read_table(spark, data_dir, "sales_orders"))
 
 
 def admission_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constraint violations of the admissions table as stored."""
     return admission_constraints(read_table(spark, data_dir, "admissions"))
 
 
 def admission_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays whose status and times disagree."""
     return status_conflicts(read_table(spark, data_dir, "admissions"))
 
 
 def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of both feeds that arrived after a change with a later event time."""
     return late_changes("order_changes", read_table(spark, data_dir, "order_changes")).unionByName(
         late_changes("administration_changes", read_table(spark, data_dir, "administration_changes")))
 
 
 def order_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change history per order from the order feed."""
     return change_history(read_table(spark, data_dir, "order_changes"))

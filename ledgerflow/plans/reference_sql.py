@@ -10,6 +10,7 @@ from importlib import resources
 
 
 def reference_sql() -> dict[str, str]:
+    """Statement text per job name, read from the ``sql`` folder beside this module."""
     folder = resources.files("ledgerflow.plans") / "sql"
     return {p.name[:-4]: p.read_text(encoding="utf-8")
             for p in folder.iterdir() if p.name.endswith(".sql")}

@@ -17,6 +17,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
 
@@ -44,10 +45,12 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType)
 
 
 def append_table(df: DataFrame, path: str, schema: T.StructType) -> None:
+    """Append ``df``, conformed to ``schema``, to the Parquet table at ``path``."""
     df.to(schema).write.mode("append").parquet(path)
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or an empty DataFrame with ``schema`` when there is none."""
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)

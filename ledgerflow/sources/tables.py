@@ -83,6 +83,7 @@ COPY_KEYS: dict[str, list[str]] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` below ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -99,4 +100,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str, distinct: bool = F
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Typed scans of several tables by name."""
     return {n: read_table(spark, data_dir, n) for n in names}

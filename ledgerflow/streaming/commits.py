@@ -31,6 +31,7 @@ def _batches(spark: SparkSession, out_dir: str) -> list[tuple[int, str]]:
 
 
 def is_committed(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
+    """Whether batch ``batch_id`` has a committed attempt below ``out_dir``."""
     return any(b == batch_id for b, _ in _batches(spark, out_dir))
 
 
@@ -60,6 +61,7 @@ def read_committed(spark: SparkSession, out_dir: str, schema: T.StructType,
 
 
 def latest_committed(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame | None:
+    """The newest committed batch as a DataFrame, or None when nothing is committed."""
     batches = _batches(spark, out_dir)
     if not batches:
         return None
