@@ -49,7 +49,13 @@ def base():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def test_validation_stream_equals_batch(spark, sf01, base):
+@pytest.fixture(params=["sf01", "odd"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_validation_stream_equals_batch(spark, data, base):
+    sf01 = data
     feed = read_table(spark, sf01, "order_changes")
     staff, customers = read_table(spark, sf01, "staff"), read_table(spark, sf01, "customer_accounts")
     writers = land(feed, f"{base}/in", 4, "seq")
@@ -60,7 +66,8 @@ def test_validation_stream_equals_batch(spark, sf01, base):
     assert accepted.filter(~F.col("accepted")).count() == 0
 
 
-def test_audit_stream_logs_each_seq_once(spark, sf01, base):
+def test_audit_stream_logs_each_seq_once(spark, data, base):
+    sf01 = data
     feed = read_table(spark, sf01, "order_changes")
     writers = land(feed, f"{base}/in", 4, "seq")
     log = run_twice(writers, lambda: jobs.stream_order_audit(spark, f"{base}/in", f"{base}/log", f"{base}/cp"))
@@ -73,7 +80,8 @@ def test_audit_stream_logs_each_seq_once(spark, sf01, base):
     assert values == sorted(values)
 
 
-def test_administration_audit_stream(spark, sf01, base):
+def test_administration_audit_stream(spark, data, base):
+    sf01 = data
     feed = read_table(spark, sf01, "administration_changes")
     writers = land(feed, f"{base}/in", 3, "seq")
     log = run_twice(writers, lambda: jobs.stream_administration_audit(
@@ -82,14 +90,16 @@ def test_administration_audit_stream(spark, sf01, base):
     assert_same_rows(spark_rows(log.withColumn("log_id", F.lit(0))), batch, "administration audit stream")
 
 
-def test_hourly_counts_stream(spark, sf01, base):
+def test_hourly_counts_stream(spark, data, base):
+    sf01 = data
     feed = read_table(spark, sf01, "order_changes")
     writers = land(feed, f"{base}/in", 4, "seq")
     out = run_twice(writers, lambda: jobs.stream_changes_per_hour(spark, f"{base}/in", f"{base}/out", f"{base}/cp"))
     assert_same_rows(spark_rows(out), duck_rows(duck(sf01), SQL["order_changes_per_hour_stream"]), "hourly stream")
 
 
-def test_snapshot_stream_in_any_arrival_order(spark, sf01, base):
+def test_snapshot_stream_in_any_arrival_order(spark, data, base):
+    sf01 = data
     feed = read_table(spark, sf01, "order_changes")
     snapshot = read_table(spark, sf01, "sales_orders")
     # Newest changes land first, so larger seqs arrive before smaller ones.
@@ -99,7 +109,8 @@ def test_snapshot_stream_in_any_arrival_order(spark, sf01, base):
     assert_same_rows(spark_rows(out), duck_rows(duck(sf01), SQL["order_snapshot_merge"]), "snapshot stream")
 
 
-def test_bed_stream_equals_batch_replay(spark, sf01, base):
+def test_bed_stream_equals_batch_replay(spark, data, base):
+    sf01 = data
     adm = read_table(spark, sf01, "admissions")
     writers = list(reversed(land(adm, f"{base}/in", 4, "admission_id")))
     out = run_twice(writers, lambda: jobs.stream_bed_occupancy(spark, f"{base}/in", f"{base}/out", f"{base}/cp"))
