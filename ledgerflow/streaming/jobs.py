@@ -63,26 +63,41 @@ VERDICT_SCHEMA = T.StructType([
 ])
 
 
-def stream_order_validation(spark: SparkSession, source_dir: str, staff: DataFrame, customers: DataFrame,
-                            out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = 1,
-                            available_now: bool = True) -> DataFrame:
-    """Route arriving order changes to accepted and rejected outputs with their codes.
-
-    ``staff`` and ``customers`` are the committed state the rules read. Returns the union of
-    both outputs committed so far.
+def stream_validate(spark: SparkSession, source_dir: str, schema: T.StructType, judge, out_dir: str,
+                    checkpoint_dir: str, verdict_schema: T.StructType, key: str = "seq",
+                    max_files_per_trigger: int | None = 1, available_now: bool = True) -> DataFrame:
+    """Route arriving changes to ``accepted`` and ``rejected`` outputs.
+
+    ``judge`` turns a micro-batch into rows with an ``accepted`` column (and any code
+    columns); repeated ``key`` values are dropped across micro-batches first. Each output
+    is committed once per micro-batch. Returns the union of both outputs committed so far.
     """
     _use_rocksdb(spark)
-    changes = _source(spark, source_dir, SCHEMAS["order_changes"], max_files_per_trigger).dropDuplicates(["seq"])
+    changes = _source(spark, source_dir, schema, max_files_per_trigger).dropDuplicates([key])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        v = order_change_verdicts(batch, staff, customers).select(*VERDICT_COLUMNS).persist()
-        commit_batch(v.filter("accepted"), f"{out_dir}/accepted", batch_id, VERDICT_SCHEMA)
-        commit_batch(v.filter("NOT accepted"), f"{out_dir}/rejected", batch_id, VERDICT_SCHEMA)
+        v = judge(batch).persist()
+        commit_batch(v.filter("accepted"), f"{out_dir}/accepted", batch_id, verdict_schema)
+        commit_batch(v.filter("NOT accepted"), f"{out_dir}/rejected", batch_id, verdict_schema)
         v.unpersist()
 
     _run(changes, checkpoint_dir, handle, available_now)
-    return read_committed(spark, f"{out_dir}/accepted", VERDICT_SCHEMA).unionByName(
-        read_committed(spark, f"{out_dir}/rejected", VERDICT_SCHEMA))
+    return read_committed(spark, f"{out_dir}/accepted", verdict_schema).unionByName(
+        read_committed(spark, f"{out_dir}/rejected", verdict_schema))
+
+
+def stream_order_validation(spark: SparkSession, source_dir: str, staff: DataFrame, customers: DataFrame,
+                            out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = 1,
+                            available_now: bool = True) -> DataFrame:
+    """Judge arriving order changes by the discount-cap and seller-region rules.
+
+    ``staff`` and ``customers`` are the committed state the rules read.
+    """
+    def judge(batch: DataFrame) -> DataFrame:
+        return order_change_verdicts(batch, staff, customers).select(*VERDICT_COLUMNS)
+
+    return stream_validate(spark, source_dir, SCHEMAS["order_changes"], judge, out_dir, checkpoint_dir,
+                           VERDICT_SCHEMA, "seq", max_files_per_trigger, available_now)
 
 
 def _stream_log(spark: SparkSession, source_dir: str, feed: str, rows_of, schema: T.StructType,

@@ -128,3 +128,29 @@ def test_insert_update_delete_emit_changes(spark):
     # Replaying every change over the starting table gives the final snapshot.
     replayed = apply_changes(table, ins.unionByName(upd).unionByName(dele), "id")
     assert sorted(tuple(r) for r in replayed.collect()) == sorted(tuple(r) for r in snap3.collect())
+
+
+def test_bed_change_rule(spark):
+    from pyspark.sql import types as T
+    adm_schema = SCHEMAS["admissions"]
+    image = T.StructType([f for f in adm_schema.fields if f.name != "admission_id"])
+    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("op", T.StringType()),
+                           T.StructField("changed_at", T.TimestampNTZType()),
+                           T.StructField("admission_id", T.LongType()),
+                           T.StructField("before", image), T.StructField("after", image)])
+
+    def img(room, bed, status):
+        return (1, "p", 1, room, bed, "r", status, T0, None, None)
+    # Made-up snapshot: stay 1 holds bed (1, 1); stay 2 is closed on bed (1, 2).
+    snapshot = spark.createDataFrame([(1,) + img(1, 1, "ATIVA"), (2,) + img(1, 2, "ENCERRADA")], adm_schema)
+    changes = spark.createDataFrame([
+        (10, "INSERT", T0, 3, None, img(1, 1, "ATIVA")),       # bed held by stay 1
+        (11, "UPDATE", T0, 1, img(1, 1, "ATIVA"), img(1, 1, "ativa")),  # the holder itself
+        (12, "INSERT", T0, 4, None, img(1, 2, "ATIVA")),       # free bed, first claim
+        (13, "INSERT", T0, 5, None, img(1, 2, "ATIVA")),       # later claim in the batch
+        (14, "INSERT", T0, 6, None, img(1, 3, "Ativa ")),      # not active after trimming rules
+        (15, "DELETE", T0, 2, img(1, 2, "ENCERRADA"), None),
+    ], schema)
+    from ledgerflow.plans.validation import bed_change_verdicts
+    v = {r.seq: r.error_code for r in bed_change_verdicts(changes, snapshot).collect()}
+    assert v == {10: -20005, 11: None, 12: None, 13: -20005, 14: None, 15: None}
