@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 TOTAL = T.DecimalType(18, 2)
 
-# Status words of the source systems.
+# Status words stored in the order and admission tables.
 CANCELLED = "CANCELADO"
 ACTIVE = "ATIVA"
 

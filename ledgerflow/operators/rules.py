@@ -1,8 +1,7 @@
 """Rule verdicts and the policies that act on them.
 
 A rule adds an integer code column that is NULL when the row passes. A comparison with
-NULL passes, as in the source systems' row triggers: a rule rejects only when its
-condition is TRUE.
+NULL passes: a rule rejects only when its condition is TRUE.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Error codes of the source systems, and two of ours for failed lookups and zero divisors.
+# Error codes reported by the rules and jobs; 100 marks a failed lookup, -1476 a zero divisor.
 DOCTOR_NOT_FOUND = -20001
 WRONG_CONTRACT = -20002
 BED_OCCUPIED = -20005

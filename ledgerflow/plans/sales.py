@@ -71,7 +71,7 @@ def commission(orders: DataFrame, staff: DataFrame, pct, start=None, end=None,
     """Sales, commission and sales net of commission per salesperson.
 
     A missing bound turns the period into the 30 days before ``as_of``. ``net_of_commission``
-    is ``sales * (100 - pct) / 100``, the amount the source routine returned.
+    is ``sales * (100 - pct) / 100``, what remains after paying the commission.
     """
     start, end = default_period(start, end, as_of)
     check_commission_args(pct, start, end)

@@ -1,4 +1,4 @@
-"""SQL-callable forms of the sales and hospital figures, in the source routines' argument order.
+"""SQL-callable forms of the sales and hospital figures: key first, then the period bounds.
 
 ``register_sql_functions`` registers session views of the de-duplicated tables and SQL
 functions over them. Spark decorrelates a function's subquery into a join plus a grouped
