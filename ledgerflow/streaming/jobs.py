@@ -197,52 +197,63 @@ def current_snapshot(spark: SparkSession, snapshot: DataFrame, upsert_dir: str,
 
 # Bed occupancy: per-bed state machine over claims and releases.
 
-BED_STATE_SCHEMA = ("times array<bigint>, kinds array<int>, sids array<bigint>, occupant bigint")
+# Events of a bed sorted by (time, kind, stay), with the occupant after each event.
+BED_STATE_SCHEMA = "times array<bigint>, kinds array<int>, sids array<bigint>, occupants array<bigint>"
 BED_OUTPUT_SCHEMA = "admission_id bigint, accepted boolean, error_code int"
 
 
-def _replay(times, kinds, sids):
-    """Replay one bed's events in (time, release-before-claim, admission) order."""
-    order = sorted(range(len(times)), key=lambda i: (times[i], kinds[i], sids[i]))
-    occupant = None
-    verdicts = {}
-    for i in order:
-        sid = sids[i]
-        if kinds[i] == 1:
-            if occupant is None:
-                occupant = sid
-                verdicts[sid] = True
-            else:
-                verdicts[sid] = False
-        elif occupant == sid:
-            occupant = None
-    return verdicts, occupant
+def _apply(kind: int, sid: int, occupant):
+    """One step of the bed state machine: (occupant after the event, verdict of a claim)."""
+    if kind == 1:
+        return (sid, True) if occupant is None else (occupant, False)
+    return (None if occupant == sid else occupant), None
 
 
 def _bed_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a bed's new events into its state and re-judge the bed's stays.
+    """Merge a bed's new events into its state and re-judge the claims they can affect.
 
-    Events are kept in state so that one arriving out of time order is still applied in
-    time order; copies of an event are stored once. The occupant after the last event is
-    kept next to them.
+    Events stay in state sorted by (time, release before claim, stay), each with the
+    occupant after it, so an event arriving out of time order is still applied in time
+    order: the replay restarts at the earliest new event from the occupant stored just
+    before it, and only verdicts of claims from there on are emitted. Copies of an event
+    are stored once.
     """
+    import bisect
+
     if state.exists:
-        times, kinds, sids, _ = state.get
-        seen = {(k, s): t for t, k, s in zip(times, kinds, sids)}
+        times, kinds, sids, occupants = (list(x) for x in state.get)
     else:
-        seen = {}
+        times, kinds, sids, occupants = [], [], [], []
+    keys = list(zip(times, kinds, sids))
+    known = {(k, s) for _, k, s in keys}
+    first_new = None
     for pdf in batches:
         for t, k, s in zip(pdf["t"].tolist(), pdf["kind"].tolist(), pdf["sid"].tolist()):
-            seen[(int(k), int(s))] = int(t)
-    keys = sorted(seen)
-    times = [seen[k] for k in keys]
-    kinds = [k[0] for k in keys]
-    sids = [k[1] for k in keys]
-    verdicts, occupant = _replay(times, kinds, sids)
-    state.update((times, kinds, sids, occupant))
-    out = pd.DataFrame({"admission_id": list(verdicts), "accepted": list(verdicts.values())})
-    out["error_code"] = [None if ok else BED_OCCUPIED for ok in out["accepted"]]
-    yield out.astype({"admission_id": "int64", "accepted": "bool", "error_code": "Int32"})
+            k, s, t = int(k), int(s), int(t)
+            if (k, s) in known:
+                continue
+            known.add((k, s))
+            i = bisect.bisect_left(keys, (t, k, s))
+            keys.insert(i, (t, k, s))
+            occupants.insert(i, None)
+            # Positions at or after an insertion shift by one, so the minimum stays valid.
+            first_new = i if first_new is None else min(first_new, i)
+    if first_new is None:
+        return
+    occupant = occupants[first_new - 1] if first_new > 0 else None
+    out_sids, out_ok = [], []
+    for i in range(first_new, len(keys)):
+        _, k, s = keys[i]
+        occupant, verdict = _apply(k, s, occupant)
+        occupants[i] = occupant
+        if verdict is not None:
+            out_sids.append(s)
+            out_ok.append(verdict)
+    state.update(([k[0] for k in keys], [k[1] for k in keys], [k[2] for k in keys], occupants))
+    out = pd.DataFrame({"admission_id": pd.Series(out_sids, dtype="int64"),
+                        "accepted": pd.Series(out_ok, dtype="bool")})
+    out["error_code"] = pd.array([None if ok else BED_OCCUPIED for ok in out_ok], dtype="Int32")
+    yield out
 
 
 def _micros(c: str):
