@@ -162,6 +162,25 @@ def change_history(changes: DataFrame) -> DataFrame:
     )
 
 
+def price_spread(df: DataFrame, key: str, price: str, label: str) -> DataFrame:
+    """Per ``key``: rows, distinct non-NULL prices, lowest and highest price and their gap."""
+    return (df.groupBy(key)
+            .agg(F.count("*").alias(label), F.count_distinct(price).alias("prices"),
+                 F.min(price).alias("lowest"), F.max(price).alias("highest"))
+            .withColumn("spread", (F.col("highest") - F.col("lowest")).cast("decimal(18,2)")))
+
+
+def name_variants(staff: DataFrame) -> DataFrame:
+    """Per role id: staff rows, distinct stored role names and how many remain after folding
+    case and blanks, with the stored names sorted."""
+    folded = F.upper(F.regexp_replace(F.trim("role_name"), "\\s+", " "))
+    return (staff.filter(F.col("role_name").isNotNull())
+            .groupBy("role_id")
+            .agg(F.count("*").alias("staff"), F.count_distinct("role_name").alias("stored_names"),
+                 F.count_distinct(folded).alias("folded_names"),
+                 F.sort_array(F.collect_set("role_name")).alias("names")))
+
+
 # Jobs over the tables in ``data_dir``.
 
 def order_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,3 +207,19 @@ def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change history per order from the order feed."""
     return change_history(read_table(spark, data_dir, "order_changes"))
+
+
+def medication_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per medication: prescriptions, distinct dose prices and the gap between lowest and highest."""
+    return price_spread(read_table(spark, data_dir, "prescriptions"), "medication_id", "dose_cost",
+                        "prescriptions")
+
+
+def exam_cost_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exam type: exams, distinct recorded costs and the gap between lowest and highest."""
+    return price_spread(read_table(spark, data_dir, "exams"), "exam_type_id", "exam_cost", "exams")
+
+
+def role_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per role id: how many spellings of the role name are stored, before and after folding."""
+    return name_variants(read_table(spark, data_dir, "staff"))
