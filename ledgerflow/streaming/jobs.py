@@ -56,8 +56,7 @@ def _run(stream: DataFrame, checkpoint_dir: str, handler, available_now: bool =
     return query
 
 
-VERDICT_SCHEMA = T.StructType([
-    T.StructField("seq", LONG), T.StructField("order_id", LONG), T.StructField("op", T.StringType()),
+VERDICT_SCHEMA = T.StructType(SCHEMAS["order_changes"].fields + [
     T.StructField("discount_code", T.IntegerType()), T.StructField("region_code", T.IntegerType()),
     T.StructField("accepted", T.BooleanType()),
 ])
@@ -91,13 +90,16 @@ def stream_order_validation(spark: SparkSession, source_dir: str, staff: DataFra
                             available_now: bool = True) -> DataFrame:
     """Judge arriving order changes by the discount-cap and seller-region rules.
 
-    ``staff`` and ``customers`` are the committed state the rules read.
+    ``staff`` and ``customers`` are the committed state the rules read. The accepted and
+    rejected sinks hold the whole change rows with their codes; the verdict of every change
+    committed so far is returned.
     """
     def judge(batch: DataFrame) -> DataFrame:
-        return order_change_verdicts(batch, staff, customers).select(*VERDICT_COLUMNS)
+        return order_change_verdicts(batch, staff, customers)
 
-    return stream_validate(spark, source_dir, SCHEMAS["order_changes"], judge, out_dir, checkpoint_dir,
-                           VERDICT_SCHEMA, "seq", max_files_per_trigger, available_now)
+    judged = stream_validate(spark, source_dir, SCHEMAS["order_changes"], judge, out_dir, checkpoint_dir,
+                             VERDICT_SCHEMA, "seq", max_files_per_trigger, available_now)
+    return judged.select(*VERDICT_COLUMNS)
 
 
 def _stream_log(spark: SparkSession, source_dir: str, feed: str, rows_of, schema: T.StructType,

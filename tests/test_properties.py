@@ -106,3 +106,15 @@ def test_results_ignore_partitioning(spark, sf01):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     for name in a:
         assert_same_rows(a[name], b[name], name)
+
+
+def test_single_stay_bill_equals_its_row_in_all_bills(spark, sf01):
+    everyone = billing.bill_rows(billing.hospital_tables(spark, sf01))
+    ids = [r[0] for r in everyone.filter("error_code IS NULL").orderBy("admission_id").limit(2).collect()]
+    ids += [r[0] for r in everyone.filter("error_code IS NOT NULL").orderBy("admission_id").limit(1).collect()]
+    for i in ids:
+        one = billing.admission_bill(spark, sf01, fresh() + "/bill", admission_id=i)
+        assert_same_rows(spark_rows(one), spark_rows(everyone.filter(F.col("admission_id") == i)), str(i))
+        text = billing.render_admission_bill(spark, sf01, admission_id=i)
+        numbers = sorted(r[0] for r in text.select("line_no").collect())
+        assert numbers == list(range(1, len(numbers) + 1))
