@@ -16,13 +16,13 @@ from ledgerflow.sources.tables import SCHEMAS, read_table
 
 def append_order_audit(spark: SparkSession, changes: DataFrame, log_path: str) -> DataFrame:
     """Log every distinct INSERT/UPDATE change not yet in the order audit table at ``log_path``."""
-    rows = order_audit_rows(changes.dropDuplicates(["seq"]))
+    rows = order_audit_rows(changes.distinct())
     return append_log(spark, rows, log_path, ORDER_AUDIT_SCHEMA)
 
 
 def append_administration_log(spark: SparkSession, changes: DataFrame, log_path: str) -> DataFrame:
     """Log every distinct administration change not yet in the medication log at ``log_path``."""
-    rows = administration_log_rows(changes.dropDuplicates(["seq"]))
+    rows = administration_log_rows(changes.distinct())
     return append_log(spark, rows, log_path, ADMINISTRATION_LOG_SCHEMA)
 
 
@@ -41,7 +41,7 @@ def administration_audit_log(spark: SparkSession, data_dir: str, log_path: str |
 def merge_snapshot(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, key: str,
                    schema, out_path: str) -> DataFrame:
     """Write ``snapshot`` with ``changes`` applied to a new location ``out_path`` and read it back."""
-    merged = apply_changes(snapshot.dropDuplicates([key]), changes.dropDuplicates(["seq"]), key)
+    merged = apply_changes(snapshot.distinct(), changes.distinct(), key)
     write_table(merged, out_path, schema)
     return spark.read.schema(schema).parquet(out_path)
 
@@ -70,7 +70,7 @@ def order_update_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     matched order with seq = 3 x order_id + 1 and changed_at = ordered_at + 1 hour.
     """
     out_dir = out_dir or new_run_dir(spark, "order_update_changes")
-    orders = read_table(spark, data_dir, "sales_orders").dropDuplicates(["order_id"])
+    orders = read_table(spark, data_dir, "sales_orders").distinct()
     snapshot, changes = update_rows(
         orders, "order_id", F.expr(where), {"total": F.lit(total).cast("decimal(11,2)")},
         seq=F.col("order_id") * 3 + 1, changed_at=F.col("ordered_at") + F.expr("INTERVAL 1 HOUR"))
@@ -83,7 +83,7 @@ def order_delete_changes(spark: SparkSession, data_dir: str, out_dir: str | None
                          where: str = "order_id % 50 = 1") -> DataFrame:
     """Apply ``DELETE WHERE <where>``; returns one DELETE change per removed order."""
     out_dir = out_dir or new_run_dir(spark, "order_delete_changes")
-    orders = read_table(spark, data_dir, "sales_orders").dropDuplicates(["order_id"])
+    orders = read_table(spark, data_dir, "sales_orders").distinct()
     snapshot, changes = delete_rows(orders, "order_id", F.expr(where), seq=F.col("order_id") * 3 + 2,
                                     changed_at=F.col("ordered_at") + F.expr("INTERVAL 2 HOURS"))
     write_table(snapshot, f"{out_dir}/sales_orders", SCHEMAS["sales_orders"])

@@ -141,7 +141,7 @@ def status_conflicts(admissions: DataFrame) -> DataFrame:
 
 def late_changes(feed_name: str, changes: DataFrame) -> DataFrame:
     """Changes whose event time is earlier than that of some change with a smaller seq."""
-    c = changes.select("seq", "changed_at").dropDuplicates(["seq"])
+    c = changes.select("seq", "changed_at").distinct()
     m = exclusive_prefix_max(c, "seq", "changed_at", "_before")
     return (m.filter(F.col("_before") > F.col("changed_at"))
             .select(F.lit(feed_name).alias("feed"), "seq", "changed_at",
@@ -150,7 +150,7 @@ def late_changes(feed_name: str, changes: DataFrame) -> DataFrame:
 
 def change_history(changes: DataFrame) -> DataFrame:
     """Per order: changes of each kind, no-op updates, first and last change, last operation."""
-    c = changes.dropDuplicates(["seq"])
+    c = changes.distinct()
     return c.groupBy("order_id").agg(
         F.count_if(F.col("op") == "INSERT").alias("inserts"),
         F.count_if(F.col("op") == "UPDATE").alias("updates"),

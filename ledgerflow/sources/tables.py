@@ -90,8 +90,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, distinct: bool = False) -> DataFrame:
     """Scan table ``name`` under ``data_dir`` with its declared schema.
 
-    With ``distinct=True`` identical copies are collapsed on the table's copy key, which
-    shuffles only that key instead of every column.
+    With ``distinct=True`` identical copies are collapsed on the table's copy key.
+
+    Copies are identical rows, so two ways give the same rows. ``dropDuplicates(key)``
+    keeps column pruning (columns unused downstream drop out of the scan) and hashes only
+    the key, but string or struct columns it keeps force a sort-based aggregate. A plain
+    ``distinct()`` over the columns that flow on stays a hash aggregate. Jobs use the first
+    before narrow aggregates and the second where whole rows flow on.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     if distinct and name in COPY_KEYS:
