@@ -290,43 +290,51 @@ def exam_text_lines(h: dict[str, DataFrame]) -> DataFrame:
 
 
 def bill_text_lines(h: dict[str, DataFrame], b: DataFrame, scale: int = 2) -> DataFrame:
-    """Full bill text of every stay: header, room, physician, medication and exam sections, total."""
+    """Full bill text of every stay: header, room, physician, medication and exam sections, total.
+
+    ``b`` holds the bills. Fixed lines come from one row per stay exploded once; medication
+    and exam lines are numbered by the chunked running total and shifted by the stay's
+    medication count, so no section is computed twice.
+    """
     head = _header_lines(h)
     lines = medication_lines(h, scale)
     med = running_total(lines, ["admission_id"], [F.col("given_at").asc(), F.col("administration_id").asc()],
                         "line_cost", day_chunk("given_at"), total_out="_med_running")
     ex = exam_statement_rows(h)
-    counts = b.select("admission_id", "room_charge", "physician_charge", "medication_charge", "exam_charge",
-                      "total", "error_code")
     m_n = lines.groupBy("admission_id").agg(F.count("*").alias("m"))
     e_n = h["exams"].groupBy("admission_id").agg(F.count("*").alias("e"))
-    c = (counts.join(m_n, "admission_id", "left").join(e_n, "admission_id", "left")
+    c = (b.join(m_n, "admission_id", "left").join(e_n, "admission_id", "left")
          .join(head, "admission_id", "left")
          .withColumn("m", F.coalesce("m", F.lit(0))).withColumn("e", F.coalesce("e", F.lit(0))))
-    top = _fixed(c, 1, F.coalesce(F.col("lines")[0], F.lit("")), F.coalesce(F.col("lines")[1], F.lit("")),
-                 F.lit(RULE),
-                 F.concat(F.lit("Diarias do quarto: "), _money("room_charge")),
-                 F.concat(F.lit("Honorarios medicos: "), _money("physician_charge")),
-                 F.lit("Medicamentos: Data/Hora | Aplicado por | Medicamento | Dose | Custo"))
+    total_line = F.when(F.col("error_code").isNotNull(),
+                        F.concat(F.lit("Conta nao pode ser fechada: erro "), _text("error_code"))).otherwise(
+        F.concat(F.lit("TOTAL: "), _money("total")))
+    m, e = F.col("m"), F.col("e")
+
+    def at(n, text):
+        return F.struct((n if isinstance(n, type(m)) else F.lit(n)).cast("int").alias("line_no"),
+                        text.alias("line"))
+
+    fixed = c.select("admission_id", F.explode(F.array(
+        at(1, F.coalesce(F.col("lines")[0], F.lit(""))),
+        at(2, F.coalesce(F.col("lines")[1], F.lit(""))),
+        at(3, F.lit(RULE)),
+        at(4, F.concat(F.lit("Diarias do quarto: "), _money("room_charge"))),
+        at(5, F.concat(F.lit("Honorarios medicos: "), _money("physician_charge"))),
+        at(6, F.lit("Medicamentos: Data/Hora | Aplicado por | Medicamento | Dose | Custo")),
+        at(m + 7, F.concat(F.lit("Subtotal medicamentos: "), _money("medication_charge"))),
+        at(m + 8, F.lit("Exames: Exame | Data/Hora | Tipo | Custo")),
+        at(m + e + 9, F.concat(F.lit("Subtotal exames: "), _money("exam_charge"))),
+        at(m + e + 10, total_line),
+    )).alias("l")).select("admission_id", "l.line_no", "l.line")
     med_body = med.select("admission_id", (F.col("line_no") + 6).cast("int").alias("line_no"),
                           F.concat_ws(" | ", _when("given_at"), _text("given_by"), _text("medication_name"),
                                       _text("dose_given"), _money("line_cost")).alias("line"))
-    mid = c.select("admission_id", F.posexplode(F.array(
-        F.concat(F.lit("Subtotal medicamentos: "), _money("medication_charge")),
-        F.lit("Exames: Exame | Data/Hora | Tipo | Custo"))).alias("i", "line"),
-        "m").select("admission_id", (F.col("i") + F.col("m") + 7).cast("int").alias("line_no"), "line")
-    ex_body = (ex.join(c.select("admission_id", "m"), "admission_id")
-               .select("admission_id", (F.col("line_no") + F.col("m") + 8).cast("int").alias("line_no"),
+    ex_body = (ex.join(m_n, "admission_id", "left")
+               .select("admission_id", (F.col("line_no") + F.coalesce("m", F.lit(0)) + 8).cast("int").alias("line_no"),
                        F.concat_ws(" | ", _text("exam_id"), _when("examined_at"), _text("exam_type"),
                                    _money("exam_cost")).alias("line")))
-    total_line = F.when(F.col("error_code").isNotNull(),
-                        F.concat(F.lit("Conta nao pode ser fechada: erro "), _text("error_code"))).otherwise(
-        F.concat(F.lit("TOTAL: "), _money("total")))
-    tail = c.select("admission_id", F.posexplode(F.array(
-        F.concat(F.lit("Subtotal exames: "), _money("exam_charge")), total_line)).alias("i", "line"),
-        "m", "e").select("admission_id", (F.col("i") + F.col("m") + F.col("e") + 9).cast("int").alias("line_no"),
-                         "line")
-    return top.unionByName(med_body).unionByName(mid).unionByName(ex_body).unionByName(tail)
+    return fixed.unionByName(med_body).unionByName(ex_body)
 
 
 # Jobs over the tables in ``data_dir``.
