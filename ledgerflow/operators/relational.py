@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.expressions import contains_text, ts
 
 
+def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per copy group of a table whose rows sharing a key are identical copies.
+
+    ``columns`` must include the key. Projecting first keeps the scan pruned, and a plain
+    DISTINCT stays a hash aggregate even over text columns.
+    """
+    return df.select(*columns).distinct()
+
+
 def filter_period(df: DataFrame, col: str, start, end) -> DataFrame:
     """Rows whose ``col`` lies in the closed range [start, end]."""
     return df.filter(F.col(col).between(ts(start), ts(end)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.expressions import as_total, format_money, month_start, whole_days
 from ledgerflow.operators.intervals import BED
 from ledgerflow.operators.ordering import day_chunk, running_total
-from ledgerflow.operators.relational import lookup_summary
+from ledgerflow.operators.relational import distinct_rows, lookup_summary
 from ledgerflow.operators.rules import NOT_ENOUGH_DATA, ZERO_DIVISOR
 from ledgerflow.sources.sinks import write_table
 from ledgerflow.sources.tables import read_table
@@ -34,6 +34,10 @@ def hospital_tables(spark: SparkSession, data_dir: str, admission_id: int | None
     if admission_id is not None:
         for n in ("admissions", "prescriptions", "exams"):
             h[n] = h[n].filter(F.col("admission_id") == admission_id)
+    # Key-based de-duplication lets each consumer prune the columns it does not use; the raw
+    # tables stay available for outputs that carry text columns (see ``distinct_rows``).
+    h["admissions_rows"] = h["admissions"]
+    h["administrations_rows"] = h["administrations"]
     h["admissions"] = h["admissions"].dropDuplicates(["admission_id"])
     h["administrations"] = h["administrations"].dropDuplicates(["administration_id"])
     return h
@@ -85,15 +89,19 @@ def physician_charges(h: dict[str, DataFrame], scale: int = 2) -> DataFrame:
                     as_total(F.round(days * F.col("service_rate"), scale)).alias("physician_charge")))
 
 
-def medication_lines(h: dict[str, DataFrame], scale: int = 2) -> DataFrame:
+def medication_lines(h: dict[str, DataFrame], scale: int = 2, full: bool = False) -> DataFrame:
     """One priced line per administration of a known prescription.
 
     ``line_cost`` = dose_cost x dose_given / dosage, exact decimal arithmetic rounded half away
-    from zero; NULL for a NULL factor or a zero dosage.
+    from zero; NULL for a NULL factor or a zero dosage. ``full`` keeps the time and giver of
+    each dose for itemised output.
     """
     rx = h["prescriptions"].select("prescription_id", "admission_id", "medication_id",
                                    "medication_name", "dose_cost", "dosage")
-    lines = h["administrations"].join(rx, "prescription_id")
+    doses = (distinct_rows(h["administrations_rows"], ["administration_id", "prescription_id", "given_at",
+                                                        "given_by", "dose_given"])
+             if full else h["administrations"])
+    lines = doses.join(rx, "prescription_id")
     cost = F.try_divide(F.col("dose_cost") * F.col("dose_given"), F.col("dosage"))
     return lines.withColumn("line_cost", as_total(F.round(cost, scale)))
 
@@ -131,7 +139,7 @@ def medication_subtotals(lines: DataFrame) -> DataFrame:
 
 def medication_charge_rows(h: dict[str, DataFrame], scale: int = 2) -> DataFrame:
     """Priced medication lines with the stay's subtotal repeated on each line."""
-    lines = medication_lines(h, scale)
+    lines = medication_lines(h, scale, full=True)
     subtotals = medication_subtotals(lines).select("admission_id", "subtotal")
     return lines.join(subtotals, "admission_id").select(
         "administration_id", "admission_id", "given_at", "given_by", "medication_name", "dose_given",
@@ -263,7 +271,9 @@ RULE = "-" * 78
 def _header_lines(h: dict[str, DataFrame]) -> DataFrame:
     """Two header lines of every stay; an unknown doctor prints empty."""
     doctors = h["physicians"].select("doctor_id", "doctor_name")
-    s = h["admissions"].join(doctors, "doctor_id", "left")
+    stays = distinct_rows(h["admissions_rows"], ["admission_id", "patient_name", "reason", "doctor_id",
+                                                  "admitted_at", "left_at"])
+    s = stays.join(doctors, "doctor_id", "left")
     first = F.concat(F.lit("Internacao: "), _text("admission_id"), F.lit("  Paciente: "), _text("patient_name"),
                      F.lit("  Motivo: "), _text("reason"))
     second = F.concat(F.lit("Medico responsavel: "), _text("doctor_name"), F.lit("  Entrada: "),
@@ -297,7 +307,7 @@ def bill_text_lines(h: dict[str, DataFrame], b: DataFrame, scale: int = 2) -> Da
     medication count, so no section is computed twice.
     """
     head = _header_lines(h)
-    lines = medication_lines(h, scale)
+    lines = medication_lines(h, scale, full=True)
     med = running_total(lines, ["admission_id"], [F.col("given_at").asc(), F.col("administration_id").asc()],
                         "line_cost", day_chunk("given_at"), total_out="_med_running")
     ex = exam_statement_rows(h)

@@ -9,6 +9,7 @@ from ledgerflow.functions.expressions import (
     as_total, contains_text, is_active_exact, month_start, ts, whole_days,
 )
 from ledgerflow.operators.intervals import BED, midnights_occupied, overlapping_stays
+from ledgerflow.operators.relational import distinct_rows
 from ledgerflow.sources.tables import read_table
 
 PERIOD_START, PERIOD_END = "2023-01-01 00:00:00", "2024-12-31 00:00:00"
@@ -17,15 +18,15 @@ CENSUS_FIRST, CENSUS_LAST = "2020-01-01", "2024-12-31"
 
 def active_by_reason(admissions: DataFrame, reason_part: str | None) -> DataFrame:
     """Stays with status exactly 'ATIVA' per stored reason containing ``reason_part``."""
-    stays = (admissions.filter(is_active_exact("status") & contains_text("reason", reason_part))
-             .dropDuplicates(["admission_id"]))
+    stays = distinct_rows(admissions.filter(is_active_exact("status") & contains_text("reason", reason_part)),
+                          ["admission_id", "reason"])
     return stays.groupBy("reason").agg(F.count("*").alias("admission_count"))
 
 
-def stays_within(admissions: DataFrame, start, end) -> DataFrame:
-    """Distinct stays lying wholly inside [start, end]; open stays drop out."""
-    return (admissions.filter((F.col("admitted_at") >= ts(start)) & (F.col("discharged_at") <= ts(end)))
-            .dropDuplicates(["admission_id"]))
+def stays_within(admissions: DataFrame, start, end, columns=("admission_id", "reason")) -> DataFrame:
+    """Distinct stays lying wholly inside [start, end] with ``columns``; open stays drop out."""
+    inside = admissions.filter((F.col("admitted_at") >= ts(start)) & (F.col("discharged_at") <= ts(end)))
+    return distinct_rows(inside, list(columns))
 
 
 def reason_counts(admissions: DataFrame, start, end) -> DataFrame:
@@ -35,7 +36,8 @@ def reason_counts(admissions: DataFrame, start, end) -> DataFrame:
 
 def stay_days(admissions: DataFrame, start, end) -> DataFrame:
     """Whole days in hospital per patient over stays wholly inside the period."""
-    stays = stays_within(admissions.filter(F.col("patient_id").isNotNull()), start, end)
+    stays = stays_within(admissions.filter(F.col("patient_id").isNotNull()), start, end,
+                         ("admission_id", "patient_id", "admitted_at", "discharged_at"))
     return (stays.groupBy("patient_id")
             .agg(F.sum(whole_days("admitted_at", "discharged_at")).cast("bigint").alias("days")))
 
@@ -47,7 +49,8 @@ def distinct_patients_by_reason(admissions: DataFrame, rsd: float = 0.01) -> Dat
 
 def stay_quantiles_by_reason(admissions: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of whole-day stay lengths per reason."""
-    stays = admissions.filter(F.col("discharged_at").isNotNull()).dropDuplicates(["admission_id"])
+    stays = distinct_rows(admissions.filter(F.col("discharged_at").isNotNull()),
+                          ["admission_id", "reason", "admitted_at", "discharged_at"])
     days = whole_days("admitted_at", "discharged_at")
     return (stays.groupBy("reason")
             .agg(F.count("*").alias("stays"),
@@ -58,7 +61,8 @@ def stay_quantiles_by_reason(admissions: DataFrame, accuracy: int = 10000) -> Da
 
 def stay_length_by_reason(admissions: DataFrame) -> DataFrame:
     """Closed stays, total and average whole days per stored reason."""
-    stays = admissions.filter(F.col("discharged_at").isNotNull()).dropDuplicates(["admission_id"])
+    stays = distinct_rows(admissions.filter(F.col("discharged_at").isNotNull()),
+                          ["admission_id", "reason", "admitted_at", "discharged_at"])
     return (stays.groupBy("reason")
             .agg(F.count("*").alias("stays"),
                  F.sum(whole_days("admitted_at", "discharged_at")).cast("bigint").alias("total_days"))
@@ -67,7 +71,8 @@ def stay_length_by_reason(admissions: DataFrame) -> DataFrame:
 
 def admission_history(admissions: DataFrame) -> DataFrame:
     """Per patient: stays, first and last entry, open stays and the distinct names recorded."""
-    stays = admissions.filter(F.col("patient_id").isNotNull()).dropDuplicates(["admission_id"])
+    stays = distinct_rows(admissions.filter(F.col("patient_id").isNotNull()),
+                          ["admission_id", "patient_id", "patient_name", "admitted_at", "discharged_at"])
     return stays.groupBy("patient_id").agg(
         F.count("*").alias("stays"),
         F.min("admitted_at").alias("first_admitted"),
@@ -103,7 +108,8 @@ def doses_by_giver_day(administrations: DataFrame, prescriptions: DataFrame) ->
     Doses are first summed per (giver, day, prescription), which folds a prescription with
     very many doses into few rows before the join with prescriptions.
     """
-    doses = administrations.dropDuplicates(["administration_id"])
+    doses = distinct_rows(administrations, ["administration_id", "prescription_id", "given_at", "given_by",
+                                            "dose_given"])
     per = (doses.groupBy("given_by", F.to_date("given_at").alias("day"), "prescription_id")
            .agg(F.count("*").alias("n"), F.sum("dose_given").alias("amount")))
     rx = prescriptions.select("prescription_id", "admission_id")

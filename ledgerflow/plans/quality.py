@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import whole_seconds
 from ledgerflow.operators.ordering import exclusive_prefix_max
+from ledgerflow.operators.relational import distinct_rows
 from ledgerflow.sources.tables import read_table
 
 
@@ -125,7 +126,7 @@ def repeated_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_conflicts(admissions: DataFrame) -> DataFrame:
     """Stays whose status text disagrees with their times, or whose times are out of order."""
-    stays = admissions.dropDuplicates(["admission_id"])
+    stays = distinct_rows(admissions, ["admission_id", "status", "admitted_at", "discharged_at", "left_at"])
     st = F.upper(F.trim("status"))
     problems = F.array_compact(F.array(
         F.when((st == "ATIVA") & F.col("discharged_at").isNotNull(), F.lit("active_but_discharged")),

@@ -78,7 +78,7 @@ def commission(orders: DataFrame, staff: DataFrame, pct, start=None, end=None,
     sellers = staff.filter(F.col("role_id") == SELLER_ROLE).select(F.col("employee_id").alias("seller_id"))
     if seller_id is not None:
         sellers = sellers.filter(F.col("seller_id") == seller_id)
-    p = F.lit(str(pct)).cast("decimal(5,2)")
+    p = F.lit(str(pct)).cast("decimal(9,4)")
     per_seller = (_orders_in(orders, start, end, counting_only=True)
                   .groupBy("seller_id").agg(F.sum("total").alias("sales")))
     sales = per_seller.join(sellers, "seller_id")
