@@ -30,6 +30,11 @@ def _batches(spark: SparkSession, out_dir: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
+def committed_batches(spark: SparkSession, out_dir: str) -> list[tuple[int, str]]:
+    """(batch id, folder) of every committed batch below ``out_dir``, in batch order."""
+    return _batches(spark, out_dir)
+
+
 def is_committed(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
     """Whether batch ``batch_id`` has a committed attempt below ``out_dir``."""
     return any(b == batch_id for b, _ in _batches(spark, out_dir))

@@ -165,34 +165,61 @@ def _upsert_schema(feed: str, key: str) -> T.StructType:
 
 def stream_snapshot(spark: SparkSession, snapshot: DataFrame, source_dir: str, feed: str, key: str,
                     upsert_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = 1,
-                    available_now: bool = True) -> DataFrame:
-    """Keep ``snapshot`` current from a change stream, merging on read.
-
-    Each micro-batch commits the newest change per key it carries (the upserts of that
-    batch). The current snapshot is the starting snapshot without changed keys plus the
-    non-DELETE after images of the largest seq per key across all committed upserts, so
-    a change that arrives before a smaller seq still wins, and a replayed micro-batch
-    changes nothing.
+                    available_now: bool = True, compact_every: int | None = 100) -> DataFrame:
+    """Keep ``snapshot`` current from a change stream.
+
+    Each micro-batch commits the newest change per key it carries (its upserts) below
+    ``upsert_dir``/upserts. Every ``compact_every`` micro-batches the upserts committed so
+    far are compacted into a new version below ``upsert_dir``/versions: the newest change per
+    key, deletes included, so reading never combines more than one version and that many
+    batches. The current snapshot is the starting snapshot without the changed keys, plus
+    the non-DELETE after images of the largest seq per key; a change that arrives before a
+    smaller seq still wins, and a replayed micro-batch changes nothing.
     """
-    schema = _upsert_schema(feed, key)
     changes = _source(spark, source_dir, SCHEMAS[feed], max_files_per_trigger)
+    schema = _upsert_schema(feed, key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         last = batch.groupBy(key).agg(F.max(F.struct("seq", "op", "after")).alias("_l"))
-        commit_batch(last.select(key, "_l.seq", "_l.op", "_l.after"), upsert_dir, batch_id, schema)
+        commit_batch(last.select(key, "_l.seq", "_l.op", "_l.after"), f"{upsert_dir}/upserts", batch_id, schema)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            commit_batch(latest_changes(spark, upsert_dir, feed, key, upto=batch_id),
+                         f"{upsert_dir}/versions", batch_id, schema)
 
     _run(changes, checkpoint_dir, handle, available_now)
     return current_snapshot(spark, snapshot, upsert_dir, feed, key)
 
 
-def current_snapshot(spark: SparkSession, snapshot: DataFrame, upsert_dir: str, feed: str, key: str) -> DataFrame:
-    """The starting snapshot with every committed upsert applied (largest seq per key wins)."""
+def latest_changes(spark: SparkSession, upsert_dir: str, feed: str, key: str,
+                   upto: int | None = None) -> DataFrame:
+    """The newest committed change per key (``key, seq, op, after``), deletes included.
+
+    Starts from the newest compacted version and adds the upserts committed after it, up to
+    batch ``upto`` when given.
+    """
+    from ledgerflow.streaming.commits import committed_batches
     schema = _upsert_schema(feed, key)
-    ups = read_committed(spark, upsert_dir, schema)
-    latest = ups.groupBy(key).agg(F.max(F.struct("seq", "op", "after")).alias("_l")).select(
-        key, F.col("_l.op").alias("op"), F.col("_l.after").alias("after"))
+    versions = [v for v in committed_batches(spark, f"{upsert_dir}/versions") if upto is None or v[0] <= upto]
+    parts = []
+    version_id = -1
+    if versions:
+        version_id, path = versions[-1]
+        parts.append(spark.read.schema(schema).parquet(path))
+    ups = read_committed(spark, f"{upsert_dir}/upserts", schema, with_batch=True).filter(
+        F.col("batch_id") > version_id)
+    if upto is not None:
+        ups = ups.filter(F.col("batch_id") <= upto)
+    parts.append(ups.drop("batch_id"))
+    allc = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return allc.groupBy(key).agg(F.max(F.struct("seq", "op", "after")).alias("_l")).select(
+        key, "_l.seq", "_l.op", "_l.after")
+
+
+def current_snapshot(spark: SparkSession, snapshot: DataFrame, upsert_dir: str, feed: str, key: str) -> DataFrame:
+    """The starting snapshot with every committed change applied (largest seq per key wins)."""
+    latest = latest_changes(spark, upsert_dir, feed, key)
     columns = [c for c in snapshot.columns if c != key]
-    kept = snapshot.dropDuplicates([key]).join(latest.select(key), key, "left_anti")
+    kept = snapshot.distinct().join(latest.select(key), key, "left_anti")
     upserts = latest.filter(F.col("op") != DELETE).select(key, *[F.col("after")[c].alias(c) for c in columns])
     return kept.unionByName(upserts)
 

@@ -105,7 +105,8 @@ def test_snapshot_stream_in_any_arrival_order(spark, data, base):
     # Newest changes land first, so larger seqs arrive before smaller ones.
     writers = list(reversed(land(feed, f"{base}/in", 4, "seq")))
     out = run_twice(writers, lambda: jobs.stream_snapshot(
-        spark, snapshot, f"{base}/in", "order_changes", "order_id", f"{base}/ups", f"{base}/cp"))
+        spark, snapshot, f"{base}/in", "order_changes", "order_id", f"{base}/ups", f"{base}/cp",
+        compact_every=2))
     assert_same_rows(spark_rows(out), duck_rows(duck(sf01), SQL["order_snapshot_merge"]), "snapshot stream")
 
 
@@ -116,3 +117,15 @@ def test_bed_stream_equals_batch_replay(spark, data, base):
     out = run_twice(writers, lambda: jobs.stream_bed_occupancy(spark, f"{base}/in", f"{base}/out", f"{base}/cp"))
     batch = validation.bed_claim_verdicts(adm)
     assert_same_rows(spark_rows(out), spark_rows(batch), "bed stream")
+
+
+def test_snapshot_stream_versions(spark, sf01, base):
+    feed = read_table(spark, sf01, "administration_changes")
+    snapshot = read_table(spark, sf01, "administrations")
+    writers = land(feed, f"{base}/in", 5, "seq")
+    out = run_twice(writers, lambda: jobs.stream_snapshot(
+        spark, snapshot, f"{base}/in", "administration_changes", "administration_id", f"{base}/ups",
+        f"{base}/cp", compact_every=2))
+    from ledgerflow.streaming.commits import committed_batches
+    assert len(committed_batches(spark, f"{base}/ups/versions")) >= 2
+    assert_same_rows(spark_rows(out), duck_rows(duck(sf01), SQL["administration_snapshot_merge"]), "versions")
