@@ -307,7 +307,8 @@ def bill_text_lines(h: dict[str, DataFrame], b: DataFrame, scale: int = 2) -> Da
     medication count, so no section is computed twice.
     """
     head = _header_lines(h)
-    lines = medication_lines(h, scale, full=True)
+    known = h["admissions"].select("admission_id")
+    lines = medication_lines(h, scale, full=True).join(known, "admission_id", "left_semi")
     med = running_total(lines, ["admission_id"], [F.col("given_at").asc(), F.col("administration_id").asc()],
                         "line_cost", day_chunk("given_at"), total_out="_med_running")
     ex = exam_statement_rows(h)
