@@ -8,7 +8,6 @@ aggregate, so calling it once per row of a large table stays one distributed pla
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.operators.rules import NO_ORDERS
 from ledgerflow.plans.sales import YEAR_END, YEAR_START, customer_orders_by_own_name
