@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.expressions import as_total, format_money, month_start, whole_days
 from ledgerflow.operators.intervals import BED
 from ledgerflow.operators.ordering import day_chunk, running_total
-from ledgerflow.operators.relational import distinct_rows, lookup_summary
+from ledgerflow.operators.relational import distinct_rows, lookup_exactly_one, lookup_summary
 from ledgerflow.operators.rules import NOT_ENOUGH_DATA, ZERO_DIVISOR
 from ledgerflow.sources.sinks import write_table
 from ledgerflow.sources.tables import read_table
@@ -57,9 +57,8 @@ def bed_rates(beds: DataFrame) -> DataFrame:
 
 def bed_rate_lookup_rows(h: dict[str, DataFrame]) -> DataFrame:
     """Each stay's bed daily rate, labelled 'found', 'missing' or 'ambiguous'."""
-    rates = bed_rates(h["beds"])
-    return (h["admissions"].select("admission_id", *BED).join(rates, BED, "left")
-            .select("admission_id", F.coalesce("lookup", F.lit("missing")).alias("lookup"), "daily_rate"))
+    stays = h["admissions"].select("admission_id", *BED)
+    return lookup_exactly_one(stays, h["beds"], BED, "daily_rate").select("admission_id", "lookup", "daily_rate")
 
 
 def room_charges(h: dict[str, DataFrame], scale: int = 2) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import (
-    as_total, contains_text, is_active_exact, month_start, ts, whole_days,
+    as_total, contains_text, is_active_exact, month_start, whole_days,
 )
 from ledgerflow.operators.intervals import BED, midnights_occupied, overlapping_stays
-from ledgerflow.operators.relational import distinct_rows
+from ledgerflow.operators.relational import distinct_rows, filter_contained
 from ledgerflow.sources.tables import read_table
 
 PERIOD_START, PERIOD_END = "2023-01-01 00:00:00", "2024-12-31 00:00:00"
@@ -25,7 +25,7 @@ def active_by_reason(admissions: DataFrame, reason_part: str | None) -> DataFram
 
 def stays_within(admissions: DataFrame, start, end, columns=("admission_id", "reason")) -> DataFrame:
     """Distinct stays lying wholly inside [start, end] with ``columns``; open stays drop out."""
-    inside = admissions.filter((F.col("admitted_at") >= ts(start)) & (F.col("discharged_at") <= ts(end)))
+    inside = filter_contained(admissions, "admitted_at", "discharged_at", start, end)
     return distinct_rows(inside, list(columns))
 
 

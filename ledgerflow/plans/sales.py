@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import (
     as_total, contains_column, contains_text, default_period, month_start, not_cancelled,
-    round_money, ts,
+    round_money,
 )
 from ledgerflow.operators.hierarchy import management_chain
 from ledgerflow.operators.ordering import exclusive_prefix_sum
+from ledgerflow.operators.relational import filter_period
 from ledgerflow.operators.rules import PCT_OUT_OF_RANGE, PERIOD_REVERSED, RuleViolation
 from ledgerflow.sources.tables import read_table
 
@@ -27,7 +28,8 @@ DISCOUNT_CAP = "0.2"
 
 
 def _orders_in(orders: DataFrame, start, end, counting_only: bool) -> DataFrame:
-    o = orders.filter(F.col("ordered_at").between(ts(start), ts(end)))
+    """Distinct orders placed in [start, end], optionally only those that are not cancelled."""
+    o = filter_period(orders, "ordered_at", start, end)
     if counting_only:
         o = o.filter(not_cancelled("status"))
     return o.dropDuplicates(["order_id"])
