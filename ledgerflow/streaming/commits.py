@@ -35,19 +35,35 @@ def committed_batches(spark: SparkSession, out_dir: str) -> list[tuple[int, str]
     return _batches(spark, out_dir)
 
 
+def _batch_dir(out_dir: str, batch_id: int) -> str:
+    return f"{out_dir}/batch={batch_id:012d}"
+
+
+def committed_attempt(spark: SparkSession, out_dir: str, batch_id: int) -> str | None:
+    """Folder of batch ``batch_id``'s committed attempt, looking at that batch only."""
+    batch_dir = _batch_dir(out_dir, batch_id)
+    done = [a for a in list_dirs(spark, batch_dir)
+            if a.startswith("attempt=") and path_exists(spark, f"{batch_dir}/{a}/_SUCCESS")]
+    return f"{batch_dir}/{min(done)}" if done else None
+
+
 def is_committed(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
     """Whether batch ``batch_id`` has a committed attempt below ``out_dir``."""
-    return any(b == batch_id for b, _ in _batches(spark, out_dir))
+    return committed_attempt(spark, out_dir, batch_id) is not None
+
 
+def commit_batch(df: DataFrame, out_dir: str, batch_id: int, schema: T.StructType) -> str:
+    """Write ``df`` as batch ``batch_id`` unless that batch is already committed.
 
-def commit_batch(df: DataFrame, out_dir: str, batch_id: int, schema: T.StructType) -> bool:
-    """Write ``df`` as batch ``batch_id`` unless that batch is already committed."""
+    Returns the folder holding the batch's committed rows either way.
+    """
     spark = df.sparkSession
-    if is_committed(spark, out_dir, batch_id):
-        return False
-    df.to(schema).write.mode("errorifexists").parquet(
-        f"{out_dir}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
-    return True
+    done = committed_attempt(spark, out_dir, batch_id)
+    if done is not None:
+        return done
+    path = f"{_batch_dir(out_dir, batch_id)}/attempt={uuid.uuid4().hex}"
+    df.to(schema).write.mode("errorifexists").parquet(path)
+    return path
 
 
 def read_committed(spark: SparkSession, out_dir: str, schema: T.StructType,

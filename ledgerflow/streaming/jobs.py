@@ -107,10 +107,18 @@ def _stream_log(spark: SparkSession, source_dir: str, feed: str, rows_of, schema
     _use_rocksdb(spark)
     changes = _source(spark, source_dir, SCHEMAS[feed], max_files).dropDuplicates(["seq"])
 
+    # The largest id so far is read from storage once per run, then carried from batch to
+    # batch: each committed batch's own maximum is the next starting point.
+    top: dict[str, int | None] = {"id": None}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        top = last_value(spark, log_dir, schema, "log_id") or 0
-        numbered = number_rows(rows_of(batch), "seq", "log_id", start=int(top) + 1)
-        commit_batch(numbered.select(*schema.fieldNames()), log_dir, batch_id, schema)
+        if top["id"] is None:
+            top["id"] = int(last_value(spark, log_dir, schema, "log_id") or 0)
+        numbered = number_rows(rows_of(batch), "seq", "log_id", start=top["id"] + 1)
+        path = commit_batch(numbered.select(*schema.fieldNames()), log_dir, batch_id, schema)
+        written = spark.read.schema(schema).parquet(path).agg(F.max("log_id").alias("m")).first()["m"]
+        if written is not None:
+            top["id"] = max(top["id"], int(written))
 
     _run(changes, checkpoint_dir, handle, available_now)
     return read_committed(spark, log_dir, schema)
