@@ -293,6 +293,18 @@ def _bed_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     yield out
 
 
+def _ship_by_value() -> None:
+    """Send this module's state function to Python workers by value.
+
+    Workers then need only pandas and PySpark, not this package on their path.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _micros(c: str):
     """Microseconds since 1970-01-01 of a zone-free timestamp, independent of the session zone."""
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(c))
@@ -320,6 +332,7 @@ def stream_bed_occupancy(spark: SparkSession, source_dir: str, out_dir: str, che
             F.struct(micros("admitted_at").alias("t"), F.lit(1).alias("kind")),
             F.when(F.col("left_at").isNotNull(), F.struct(micros("left_at").alias("t"), F.lit(0).alias("kind"))),
         )).alias("e")).filter(F.col("e").isNotNull()).select("room_id", "bed_id", "sid", "e.t", "e.kind")
+    _ship_by_value()
     verdicts = events.groupBy("room_id", "bed_id").applyInPandasWithState(
         _bed_state_fn, BED_OUTPUT_SCHEMA, BED_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
