@@ -38,11 +38,18 @@ def _source(spark: SparkSession, source_dir: str, schema: T.StructType, max_file
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
-    """Keep large streaming state (seen seqs, per-key state) in RocksDB unless configured."""
+    """Keep large streaming state (seen seqs, per-key state) in RocksDB unless configured.
+
+    Changelog checkpointing makes each micro-batch upload only the state changes instead of
+    a full snapshot of the state.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or "HDFSBackedStateStoreProvider" in current:
         spark.conf.set(key, ROCKSDB)
+        changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+        if spark.conf.get(changelog, None) is None:
+            spark.conf.set(changelog, "true")
 
 
 def _run(stream: DataFrame, checkpoint_dir: str, handler, available_now: bool = True,
