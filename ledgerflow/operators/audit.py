@@ -79,12 +79,19 @@ def append_log(spark: SparkSession, rows: DataFrame, log_path: str, schema: T.St
                width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Append ``rows`` (one per distinct ``seq``) to the log at ``log_path``.
 
-    Rows whose ``seq`` is already logged are skipped. New ids start after the largest
-    existing ``log_id`` and follow ``seq`` order. Returns the whole log after the append.
+    Rows whose ``seq`` is already logged are skipped, so a re-run, or a run after a partly
+    committed append, adds nothing twice. New ids start after the largest existing
+    ``log_id`` and follow ``seq`` order. Returns the whole log after the append.
     """
     create_table_if_absent(spark, log_path, schema)
     existing = spark.read.schema(schema).parquet(log_path)
-    fresh = rows.join(existing.select("seq"), "seq", "left_anti")
+    # Only logged seqs inside the feed's range can collide. Logs are appended in seq order,
+    # so this filter lets Parquet statistics skip most of a long log's row groups.
+    lo, hi = rows.agg(F.min("seq"), F.max("seq")).first()
+    if lo is None:
+        return existing
+    logged = existing.filter(F.col("seq").between(lo, hi)).select("seq")
+    fresh = rows.join(logged, "seq", "left_anti")
     top = existing.agg(F.max("log_id").alias("m")).first()["m"] or 0
     numbered = number_rows(fresh, "seq", "log_id", start=int(top) + 1, width=width)
     append_table(numbered.select(*schema.fieldNames()), log_path, schema)
