@@ -91,6 +91,24 @@ def commission(orders: DataFrame, staff: DataFrame, pct, start=None, end=None,
     )
 
 
+def commission_by_month(orders: DataFrame, staff: DataFrame, pct, start, end) -> DataFrame:
+    """Sales, commission and net of commission per salesperson and calendar month.
+
+    The same orders and sellers as ``commission``; each month's amounts are rounded on
+    their own, so the months of a seller need not add up to its yearly rounding.
+    """
+    check_commission_args(pct, *default_period(start, end, None))
+    sellers = staff.filter(F.col("role_id") == SELLER_ROLE).select(F.col("employee_id").alias("seller_id"))
+    p = F.lit(str(pct)).cast("decimal(9,4)")
+    per = (_orders_in(orders, start, end, counting_only=True)
+           .groupBy("seller_id", month_start("ordered_at").alias("month"))
+           .agg(F.sum("total").alias("sales")))
+    return per.join(sellers, "seller_id").select(
+        "seller_id", "month", as_total("sales").alias("sales"),
+        as_total(round_money(F.col("sales") * p / 100)).alias("commission"),
+        as_total(round_money(F.col("sales") * (F.lit(100) - p) / 100)).alias("net_of_commission"))
+
+
 def higher_paid(staff: DataFrame) -> DataFrame:
     """For each employee, how many staff rows with a role earn strictly more.
 
@@ -263,6 +281,14 @@ def seller_commission(spark: SparkSession, data_dir: str, pct=5, start=YEAR_STAR
                       pct, start, end, as_of, seller_id)
 
 
+def seller_commission_by_month(spark: SparkSession, data_dir: str, pct=5, start=YEAR_START,
+                               end=YEAR_END) -> DataFrame:
+    """Commission and net sales per salesperson and month at ``pct`` percent."""
+    check_commission_args(pct, *default_period(start, end, None))
+    return commission_by_month(read_table(spark, data_dir, "sales_orders"), read_table(spark, data_dir, "staff"),
+                               pct, start, end)
+
+
 def higher_paid_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employee, the staff with a role who earn strictly more."""
     return higher_paid(read_table(spark, data_dir, "staff"))
