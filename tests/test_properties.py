@@ -118,3 +118,19 @@ def test_single_stay_bill_equals_its_row_in_all_bills(spark, sf01):
         text = billing.render_admission_bill(spark, sf01, admission_id=i)
         numbers = sorted(r[0] for r in text.select("line_no").collect())
         assert numbers == list(range(1, len(numbers) + 1))
+
+
+def test_results_ignore_the_session_time_zone(spark, sf01):
+    from ledgerflow.plans import auditing, quality
+    jobs = [auditing.administration_audit_log, hospital.bed_double_booking, hospital.daily_bed_census,
+            quality.late_change_report, billing.render_exam_statement, validation.bed_claims_with_releases]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = {}
+        for zone in ("UTC", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = {j.__name__: spark_rows(j(spark, sf01)) for j in jobs}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for name in results["UTC"]:
+        assert_same_rows(results["America/Sao_Paulo"][name], results["UTC"][name], name)
