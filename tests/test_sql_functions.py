@@ -47,3 +47,38 @@ def test_customer_orders_raises_unless_one_name(spark, sf01):
     with pytest.raises(Exception, match="several"):
         spark.sql("SELECT customer_orders('a', TIMESTAMP_NTZ'2023-01-01 00:00:00', "
                   "TIMESTAMP_NTZ'2023-12-31 00:00:00')").collect()
+
+
+def test_name_search_with_wildcards_and_backslashes(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    import duckdb
+    import pandas as pd
+
+    from ledgerflow.plans.reference_sql import reference_sql
+    from ledgerflow.sources.tables import SCHEMAS
+
+    # Made-up customer names that exercise LIKE wildcards, backslashes and names made of
+    # wildcards only.
+    names = ["Mercado A", "mercado a ", "A%B", "AxxB", "a_b", "AQB", "%", "__", "_", "x\\y", "X\\Y Ltda",
+             "Zeta", "zeta", "ZETA", "Único", "único loja", "Long Name Company", "_" * 12]
+    customers = [(i + 1, n, 1) for i, n in enumerate(names)] + [(100, None, 1)]
+    t = dt.datetime(2023, 5, 1)
+    orders = []
+    for i, n in enumerate(names):
+        if n in ("zeta", "_", "Mercado A", "_" * 12):
+            continue  # names without orders must still be answered through other names
+        orders.append((1000 + i, i + 1, 1, t, Decimal(10 + i), Decimal(0), Decimal(0), "addr", "ENTREGUE"))
+    cdf = spark.createDataFrame(customers, SCHEMAS["customer_accounts"])
+    odf = spark.createDataFrame(orders, SCHEMAS["sales_orders"])
+    from ledgerflow.plans.sales import customer_orders_by_own_name
+    got = {r[0]: [str(x) for x in r[1]] for r in
+           customer_orders_by_own_name(odf, cdf, "2023-01-01 00:00:00", "2023-12-31 00:00:00").collect()}
+    con = duckdb.connect()
+    con.register("customer_accounts", pd.DataFrame(customers, columns=["customer_id", "trade_name", "region_id"]))
+    con.register("sales_orders", pd.DataFrame(orders, columns=SCHEMAS["sales_orders"].fieldNames()))
+    want = {r[0]: [str(x) for x in r[1]] for r in con.execute(reference_sql()["sql_customer_orders_function"]).fetchall()}
+    assert got == want
+    assert "%" not in got and "_" not in got  # they match several names
+    assert got["_" * 12] == got["Long Name Company"]  # the only name with at least 12 characters
