@@ -127,6 +127,23 @@ def medication_usage(h: dict[str, DataFrame], scale: int = 2) -> DataFrame:
                  .alias("unpriced")))
 
 
+def cost_outliers(h: dict[str, DataFrame], factor: int = 3, scale: int = 2) -> DataFrame:
+    """Priced medication lines costing more than ``factor`` times their medication's mean line.
+
+    The mean is taken over the medication's priced lines; the test ``line_cost x lines >
+    factor x total`` is exact decimal arithmetic. Per-medication totals are one small
+    aggregate joined back to the lines.
+    """
+    lines = medication_lines(h, scale).filter(F.col("line_cost").isNotNull())
+    per_med = lines.groupBy("medication_id").agg(F.count("*").alias("medication_lines"),
+                                                 as_total(F.sum("line_cost")).alias("medication_total"))
+    flagged = lines.join(per_med, "medication_id").filter(
+        (F.col("medication_total") > 0)
+        & (F.col("line_cost") * F.col("medication_lines") > F.col("medication_total") * factor))
+    return flagged.select("administration_id", "admission_id", "medication_id", "line_cost",
+                          "medication_lines", "medication_total")
+
+
 def medication_subtotals(lines: DataFrame) -> DataFrame:
     """Per stay: medication line count, subtotal (NULL when a line is NULL) and zero-dosage lines."""
     return lines.groupBy("admission_id").agg(
@@ -379,6 +396,11 @@ def medication_usage_by_month(spark: SparkSession, data_dir: str, scale: int = 2
     return medication_usage(hospital_tables(spark, data_dir), scale)
 
 
+def medication_cost_outliers(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFrame:
+    """Medication lines costing more than ``factor`` times the mean line of their medication."""
+    return cost_outliers(hospital_tables(spark, data_dir), factor)
+
+
 def exam_charges(spark: SparkSession, data_dir: str, scale: int = 2) -> DataFrame:
     """Exam count and cost subtotal per stay."""
     return exam_charge_rows(hospital_tables(spark, data_dir), scale)
