@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerflow.llm import exact_dedup, pii
+from ledgerflow.llm import exact_dedup, pii, simhash
 from ledgerflow.llm.common import documents
 from ledgerflow.session import ensure_checkpoint_dir, new_run_dir
 
@@ -19,3 +20,10 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return pii.pii_report(documents(spark, data_dir))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents; fingerprints as 16 hexadecimal digits."""
+    ensure_checkpoint_dir(spark)
+    found = simhash.near_duplicates(documents(spark, data_dir), shingle_words=3, max_bits=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
