@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import exact_dedup, pii, simhash
-from ledgerflow.llm.common import documents
+from ledgerflow.llm import exact_dedup, pii, simhash, toxicity
+from ledgerflow.llm.common import documents, fold, labels
 from ledgerflow.session import ensure_checkpoint_dir, new_run_dir
 
 
@@ -27,3 +27,13 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     found = simhash.near_duplicates(documents(spark, data_dir), shingle_words=3, max_bits=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labelled documents is held out of learning."""
+    ensure_checkpoint_dir(spark)
+    docs = documents(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, toxicity.training_labels(labels(spark, data_dir)))
+    scored = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"),
+                         toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
