@@ -32,3 +32,12 @@ def ship_by_value(*module_names: str) -> None:
     """Send these modules' functions to Python workers whole, so workers need no install."""
     for name in (__name__, *module_names):
         cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
+def pick_rows(rows: DataFrame, n: int) -> DataFrame:
+    """The rows of ``n`` ids chosen by a hash of ``doc_id``; the same ones on every run.
+
+    Only ids are sorted and sent around; ``n`` bounds them.
+    """
+    ids = rows.select("doc_id").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    return rows.join(F.broadcast(ids.distinct()), "doc_id", "left_semi")

@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import exact_dedup, pii, simhash, toxicity
+from ledgerflow.llm import (decontamination, exact_dedup, language, line_dedup, packing, pii, secrets,
+                            simhash, token_counts, toxicity)
 from ledgerflow.llm.common import documents, fold, labels
+from ledgerflow.llm.tokens import read_vocabulary
 from ledgerflow.session import ensure_checkpoint_dir, new_run_dir
 
+VOCABULARY = "byte_bpe_50k.tiktoken"  # in the tokenizer folder
+
+
+def vocabulary(folder: str | None = None) -> bytes:
+    """The byte-pair vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return read_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts, starting from an empty index."""
@@ -37,3 +49,68 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"),
                          toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every token of every document lies in sequences of 1024 tokens."""
+    ensure_checkpoint_dir(spark)
+    return packing.pack(documents(spark, data_dir), vocabulary())
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain passages of benchmark items."""
+    ensure_checkpoint_dir(spark)
+    return decontamination.find_leaks(documents(spark, data_dir),
+                                      spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def counts_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of every document before and after its long numbers are masked.
+
+    Account, card and phone numbers become a placeholder. Only the places around them are
+    encoded again: ``encoded_chars`` tells how much of each text that was.
+    """
+    words = vocabulary()
+    counted = token_counts.count_tokens(documents(spark, data_dir).select("doc_id", "text"), words)
+    edits = token_counts.replacements(F.col("text"), "[0-9]{5,}", "<number>")
+    edited = token_counts.apply_edits(counted.withColumn("edits", edits), words)
+    return edited.select(
+        "doc_id", F.col("tree.tokens")[1].cast("long").alias("n_tokens"),
+        F.size("edits").cast("long").alias("n_edits"),
+        F.col("edited.tree.tokens")[1].cast("long").alias("n_tokens_masked"),
+        F.col("edited.encoded").alias("encoded_chars"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, which lines repeat an earlier line of the corpus."""
+    ensure_checkpoint_dir(spark)
+    return line_dedup.line_report(documents(spark, data_dir))
+
+
+def _of_kind(kind: str, finding: Column) -> Column:
+    return finding["kind"] == kind
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per kind of secret and a digest of the known patterns' spans, per document.
+
+    ``base_sha256`` covers the known patterns; ``spans`` lists strings found by format too.
+    """
+    ensure_checkpoint_dir(spark)
+    docs = documents(spark, data_dir)
+    found = secrets.find_secrets(docs, secrets.fit_secrets(docs))
+    known = F.filter("findings", lambda f: ~f["kind"].startswith("like_"))
+    counts = [F.size(F.filter("findings", partial(_of_kind, kind))).cast("long").alias(f"n_{kind}")
+              for kind in secrets.KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii.span_text(known), 256).alias("base_sha256"),
+                        pii.span_text(F.col("findings")).alias("spans"), "findings")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a third of the documents is held out of learning."""
+    docs = documents(spark, data_dir)
+    held_out = fold("doc_id", 3) == 1
+    model = language.fit_language(docs.filter(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"),
+                       language.language(F.col("text"), model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

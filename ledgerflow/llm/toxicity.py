@@ -39,25 +39,23 @@ def _marks(word: str) -> list[str]:
     return ["=" + word] + [word[:n] for n in STEMS if n <= len(word)]
 
 
-class _Reader:
-    """Looks up the evidence of tokens, remembering those already restored."""
+class _Reader(dict):
+    """Evidence by token; a token is restored when it is first looked up."""
 
     def __init__(self, letters: np.ndarray, lexicon: dict[str, float]):
-        self.restorer, self.lexicon, self.known = Restorer(letters), lexicon, {}
-
-    def evidence(self, token: str) -> float:
-        found = self.known.get(token)
-        if found is None:
-            if len(self.known) >= CACHE:
-                self.known.clear()
-            word = self.restorer.word(token)
-            found = max(self.lexicon.get(m, 0.0) for m in _marks(word))
-            self.known[token] = found
+        super().__init__()
+        self.restorer, self.lexicon = Restorer(letters), lexicon
+
+    def __missing__(self, token: str) -> float:
+        if len(self) >= CACHE:
+            self.clear()
+        word = self.restorer.word(token)
+        found = self[token] = max(self.lexicon.get(m, 0.0) for m in _marks(word))
         return found
 
     def features(self, text: str) -> list[float]:
         """Constant, strongest evidence, second strongest, and how many words have any."""
-        found = sorted(filter(None, map(self.evidence, set(self.restorer.tokens(text)))))
+        found = sorted(filter(None, map(self.__getitem__, set(self.restorer.tokens(text)))))
         top, second = (found[-1] if found else 0.0), (found[-2] if len(found) > 1 else 0.0)
         return [1.0, top, second, float(np.log1p(len(found)))]
 
