@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import id_and_text, ship_by_value
@@ -24,6 +24,9 @@ from ledgerflow.llm.common import id_and_text, ship_by_value
 SHORTEST = 5  # words; one changed word leaves less of a shorter line than four fifths
 FACTOR = 0x9E3779B97F4A7C15  # odd, so that it can be divided by modulo 2 ** 64
 INVERSE = pow(FACTOR, -1, 1 << 64)
+STEP = 0xC2B2AE3D27D4EB4F  # keeps the keys of different positions apart
+PLACE = "decimal(38,0)"
+LINES = 1 << 31  # more than a document has
 
 
 def _hash(words: list[str], seed: int = 0) -> int:
@@ -42,8 +45,8 @@ def half_keys(words: list[str]) -> list[int]:
     return keys
 
 
-def variant_keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(position, key): the line without the word there, then the line itself at each position.
+def variant_keys(words: list[str]) -> np.ndarray:
+    """Keys of the line without each of its words, then of the line itself, by position.
 
     Lines under one key have the same words but for one at its position. The line itself meets
     longer lines there, whichever word they have more.
@@ -52,9 +55,8 @@ def variant_keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     powers = np.cumprod(np.full(len(words), FACTOR, dtype=np.uint64))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * powers)])
     without = sums[:-1] + (sums[-1] - sums[1:]) * np.uint64(INVERSE)
-    places = np.arange(len(words) + 1)
-    return (np.concatenate([places[:-1], places]),
-            np.concatenate([without, np.full(len(places), sums[-1])]).view(np.int64))
+    places = np.arange(len(words) + 1, dtype=np.uint64) * np.uint64(STEP)
+    return np.concatenate([without + places[:-1], sums[-1] + places]).view(np.int64)
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -82,20 +84,40 @@ def _read_lines(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(run, "doc_id long, line int, digest long, halves array<long>")
 
 
+def _place(doc_id: Column, line: Column) -> Column:
+    """A line's place in the corpus as one number, which sums and sorts faster than a pair."""
+    return F.coalesce(doc_id, F.lit(-1 << 63)).cast(PLACE) * LINES + line
+
+
 def _variants(lines: DataFrame) -> DataFrame:
-    """(digest, first, position, key) for each variant of (digest, first, text) rows."""
+    """(first, key) for each variant of (first, text) rows."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at:at + 1000]
-                found = [variant_keys(text.split()) for text in part["text"]]
-                sizes = [len(keys) for _, keys in found]
-                if found:
-                    yield pd.DataFrame({"digest": np.repeat(part["digest"].to_numpy(), sizes),
-                                        "position": np.concatenate([p for p, _ in found]),
-                                        "key": np.concatenate([k for _, k in found])})
+                yield pd.DataFrame({"first": part["first"],
+                                    "keys": [variant_keys(text.split()) for text in part["text"]]})
+
+    keys = lines.select("first", "text").mapInPandas(run, f"first {PLACE}, keys array<long>")
+    return keys.select("first", F.explode("keys").alias("key"))
+
+
+def _texts_of(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """(first, text) of the lines at these places, read from their documents."""
+    doc = F.floor(F.col("first") / LINES).cast(PLACE)
+    wanted = (places.select("first", doc.cast("long").alias("of"), (F.col("first") - doc * LINES).alias("line"))
+              .groupBy("of").agg(F.collect_list(F.struct("line", "first")).alias("lines")))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for text, lines in zip(batch["text"], batch["lines"], strict=True):
+                split = text.split("\n")
+                found += [(x["first"], split[int(x["line"])]) for x in lines if x["line"] < len(split)]
+            yield pd.DataFrame(found, columns=["first", "text"])
 
-    return lines.select("digest", "text").mapInPandas(run, "digest long, position int, key long")
+    joined = rows.join(wanted, F.coalesce(rows["doc_id"], F.lit(-1 << 63)) == wanted["of"])
+    return joined.select("text", "lines").mapInPandas(run, f"first {PLACE}, text string")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -108,49 +130,30 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     ship_by_value(__name__)
     rows = id_and_text(docs, id_col, text_col)
-    lines = _read_lines(rows).checkpoint()
-    place = F.struct("doc_id", "line")
-    distinct = lines.groupBy("digest").agg(F.min(place).alias("first"), F.first("halves").alias("halves"))
-    halves = distinct.select("digest", F.explode(F.array_distinct("halves")).alias("half"))
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    lines = _read_lines(rows).withColumn("place", _place(F.col("doc_id"), F.col("line"))).checkpoint()
+    distinct = lines.groupBy("digest").agg(F.min("place").alias("first")).checkpoint()
+    halves = lines.select("digest", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a < b")
     partnered = halves.join(shared, "half", "left_semi").select("digest").distinct()
-    candidates = distinct.join(partnered, "digest").select("digest", "first")
+    candidates = distinct.join(partnered, "digest", "left_semi").select("first")
 
     texts = _texts_of(rows, candidates).checkpoint()
-    variants = (_variants(texts).join(candidates, "digest")
-                .select("digest", "first", "position", "key"))
-    earliest = variants.groupBy("position", "key").agg(
-        F.min(F.struct("first", "digest")).alias("e"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    pairs = (variants.join(earliest, ["position", "key"]).filter(F.col("e.first") < F.col("first"))
-             .select("digest", F.col("e.digest").alias("earlier")).distinct())
+    variants = _variants(texts).checkpoint()
+    earliest = variants.groupBy("key").agg(F.min("first").alias("earlier"), F.max("first").alias("last"))
+    pairs = (variants.join(earliest.filter("earlier < last"), "key").filter("earlier < first")
+             .select("first", "earlier").distinct())
 
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([one_edit_apart(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
-    near = (pairs.join(texts.select("digest", "text"), "digest")
-            .join(texts.select(F.col("digest").alias("earlier"), F.col("text").alias("other")), "earlier")
-            .filter(alike("text", "other")).select("digest").distinct().withColumn("near", F.lit(True)))
-    verdicts = distinct.select("digest", "first").join(near, "digest", "left")
-    return lines.select("doc_id", "line", "digest").join(verdicts, "digest").select(
-        "doc_id", "line", "digest",
-        (F.col("near").isNull() & place.eqNullSafe(F.col("first"))).alias("kept"))
-
-
-def _texts_of(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """(digest, text) of lines given by their first place, read from their documents."""
-    wanted = lines.groupBy("first.doc_id").agg(F.collect_list("first.line").alias("lines"))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for text, numbers in zip(batch["text"], batch["lines"], strict=True):
-                split = text.split("\n")
-                found += [split[n] for n in numbers if n < len(split)]
-            yield pd.DataFrame({"digest": [_hash(t.split()) for t in found], "text": found})
-
-    joined = rows.join(wanted, rows["doc_id"].eqNullSafe(wanted["doc_id"])).select("text", "lines")
-    return joined.mapInPandas(run, "digest long, text string").dropDuplicates(["digest"])
+    others = texts.select(F.col("first").alias("earlier"), F.col("text").alias("other"))
+    near = (pairs.join(texts, "first").join(others, "earlier").filter(alike("text", "other"))
+            .select("first").distinct())
+    stay = distinct.join(near, "first", "left_anti").select("digest", "first")
+    return lines.join(stay.withColumnRenamed("digest", "same"),
+                      (F.col("digest") == F.col("same")) & (F.col("place") == F.col("first")), "left").select(
+        "doc_id", "line", "digest", F.col("first").isNotNull().alias("kept"))
 
 
 def line_report(docs: DataFrame) -> DataFrame:
