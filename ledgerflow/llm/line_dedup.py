@@ -25,6 +25,7 @@ SHORTEST = 5  # words; one changed word leaves less of a shorter line than four
 FACTOR = 0x9E3779B97F4A7C15  # odd, so that it can be divided by modulo 2 ** 64
 INVERSE = pow(FACTOR, -1, 1 << 64)
 STEP = 0xC2B2AE3D27D4EB4F  # keeps the keys of different positions apart
+BROADCAST = 500_000  # places of about 50 bytes
 PLACE = "decimal(38,0)"
 LINES = 1 << 31  # more than a document has
 
@@ -39,10 +40,9 @@ def half_keys(words: list[str]) -> list[int]:
     Lines of n words and of n or n + 1 words share their first n // 2 words or their last
     n - n // 2 words. A line can be the shorter one of a pair, or the longer.
     """
-    keys = []
-    for n in (len(words), len(words) - 1):
-        keys += [_hash(words[:n // 2], 2 * n), _hash(words[len(words) - (n - n // 2):], 2 * n + 1)]
-    return keys
+    lengths = (len(words), len(words) - 1)
+    return [*{_hash(words[:n // 2], 1) for n in lengths},
+            *{_hash(words[len(words) - (n - n // 2):], 2) for n in lengths}]
 
 
 def variant_keys(words: list[str]) -> np.ndarray:
@@ -105,6 +105,7 @@ def _variants(lines: DataFrame) -> DataFrame:
 def _texts_of(rows: DataFrame, places: DataFrame) -> DataFrame:
     """(first, text) of the lines at these places, read from their documents."""
     doc = F.floor(F.col("first") / LINES).cast(PLACE)
+    places = places.checkpoint()
     wanted = (places.select("first", doc.cast("long").alias("of"), (F.col("first") - doc * LINES).alias("line"))
               .groupBy("of").agg(F.collect_list(F.struct("line", "first")).alias("lines")))
 
@@ -116,6 +117,8 @@ def _texts_of(rows: DataFrame, places: DataFrame) -> DataFrame:
                 found += [(x["first"], split[int(x["line"])]) for x in lines if x["line"] < len(split)]
             yield pd.DataFrame(found, columns=["first", "text"])
 
+    if places.count() <= BROADCAST:  # else both sides are shuffled, whole texts included
+        wanted = F.broadcast(wanted)
     joined = rows.join(wanted, F.coalesce(rows["doc_id"], F.lit(-1 << 63)) == wanted["of"])
     return joined.select("text", "lines").mapInPandas(run, f"first {PLACE}, text string")
 
@@ -130,7 +133,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     ship_by_value(__name__)
     rows = id_and_text(docs, id_col, text_col)
-    lines = _read_lines(rows).withColumn("place", _place(F.col("doc_id"), F.col("line"))).checkpoint()
+    lines = _read_lines(rows).checkpoint().withColumn("place", _place(F.col("doc_id"), F.col("line")))
     distinct = lines.groupBy("digest").agg(F.min("place").alias("first")).checkpoint()
     halves = lines.select("digest", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a < b")
