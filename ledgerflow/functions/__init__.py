@@ -6,7 +6,6 @@ from ledgerflow.functions.expressions import (
     concat_text,
     contains_text,
     default_period,
-    fold_case,
     format_money,
     format_timestamp,
     is_active_exact,
@@ -21,7 +20,7 @@ from ledgerflow.functions.expressions import (
 )
 
 __all__ = [
-    "expressions", "as_total", "concat_text", "contains_text", "default_period", "fold_case",
+    "expressions", "as_total", "concat_text", "contains_text", "default_period",
     "format_money", "format_timestamp", "is_active_exact", "is_active_upper", "like_pattern",
     "month_start", "not_cancelled", "parse_date", "round_money", "ts", "whole_days",
 ]

@@ -32,11 +32,6 @@ def ts(value: str | dt.datetime | None) -> Column:
     return F.lit(value).cast(T.TimestampNTZType())
 
 
-def fold_case(c: Column | str, upper: bool = True) -> Column:
-    """Upper-case (default) or lower-case text."""
-    return F.upper(_col(c)) if upper else F.lower(_col(c))
-
-
 def like_pattern(text: str) -> str:
     """``%text%`` for Spark's LIKE: ``%`` and ``_`` stay wildcards, backslashes are literal."""
     return "%" + text.replace("\\", "\\\\") + "%"
@@ -80,19 +75,30 @@ def concat_text(*cols: Column | str) -> Column:
     return F.concat_ws("", *[_col(c) for c in cols])
 
 
-def format_timestamp(c: Column | str, pattern: str = "dd-MM-yyyy HH:mm:ss") -> Column:
-    """A timestamp as text in ``pattern``."""
-    return F.date_format(_col(c), pattern)
+def format_timestamp(c: Column | str, seconds: bool = True) -> Column:
+    """A zone-free timestamp as ``dd-MM-yyyy HH:mm:ss``, or without its seconds.
+
+    ``date_format`` would read the time in the session's zone and move times that this zone skips.
+    """
+    time = F.substring(_col(c).cast("string"), 12, 8 if seconds else 5)
+    return F.concat(F.date_format(F.to_date(_col(c)), "dd-MM-yyyy"), F.lit(" "), time)
+
+
+def truncate_time(c: Column | str, unit: str) -> Column:
+    """A zone-free timestamp cut to its whole ``hour`` or ``second``, whatever the session's zone."""
+    c = _col(c)
+    rest = F.make_dt_interval(F.lit(0), F.hour(c), *([F.minute(c), F.second(c)] if unit == "second" else []))
+    return F.to_date(c).cast("timestamp_ntz") + rest
 
 
 def parse_date(c: Column | str, pattern: str = "dd-MM-yyyy") -> Column:
-    """Text in ``pattern`` as a date."""
-    return F.to_date(_col(c), pattern)
+    """Text in ``pattern`` as a date; null when there is no such day."""
+    return F.try_to_date(_col(c), pattern)
 
 
 def format_money(c: Column | str, symbol: str = "R$ ") -> Column:
     """Money as text with a currency prefix, thousands dots and a decimal comma."""
-    text = F.format_number(_col(c).cast("double"), 2)
+    text = F.format_number(_col(c), 2)
     return F.concat(F.lit(symbol), F.translate(text, ",.", ".,"))
 
 

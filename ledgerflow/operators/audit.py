@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions.expressions import concat_text
+from ledgerflow.functions.expressions import concat_text, format_timestamp, truncate_time
 from ledgerflow.operators.changes import DELETE, INSERT, UPDATE
 from ledgerflow.operators.ordering import DEFAULT_CHUNK_WIDTH, number_rows
 from ledgerflow.sources.sinks import append_table, create_table_if_absent
@@ -48,7 +48,7 @@ def _fmt(c):
 
 
 def _fmt_time(c):
-    return F.coalesce(F.date_format(c, "dd-MM-yyyy HH:mm:ss"), F.lit(""))
+    return F.coalesce(format_timestamp(c), F.lit(""))
 
 
 def administration_message(op, before, after):
@@ -63,16 +63,17 @@ def administration_message(op, before, after):
                          *values(before, " ANTIGA"), *values(after, " NOVA"))
     delete = concat_text(F.lit("DELETANDO LINHA NA TABELA APLICACAO:"), *values(before))
     return (F.when(op == F.lit(INSERT), insert).when(op == F.lit(UPDATE), update)
-            .when(op == F.lit(DELETE), delete))
+            .when(op == F.lit(DELETE), delete)
+            .otherwise(F.raise_error(F.concat(F.lit("unknown change operation: "), F.coalesce(op, F.lit("null"))))))
 
 
 def administration_log_rows(changes: DataFrame) -> DataFrame:
     """One log row per change of any kind, keyed by the changed administration."""
     return changes.select(
         "seq", "administration_id", "op",
-        F.date_trunc("second", F.col("changed_at")).alias("logged_at"),
+        truncate_time("changed_at", "second").alias("logged_at"),
         administration_message(F.col("op"), F.col("before"), F.col("after")).alias("message"),
-    ).filter(F.col("message").isNotNull())
+    )
 
 
 def append_log(spark: SparkSession, rows: DataFrame, log_path: str, schema: T.StructType,

@@ -23,14 +23,14 @@ def _events(stays: DataFrame) -> DataFrame:
     return claims.unionByName(releases)
 
 
-def next_claim_after_release(stays: DataFrame, chunk_unit: str = "day") -> DataFrame:
+def next_claim_after_release(stays: DataFrame) -> DataFrame:
     """For each stay whose release follows its claim, the first later claim on its bed.
 
     Events are split per bed into time chunks; the nearest later claim is looked up inside
     the chunk, else taken from the first claim of the next chunk that has one. A bed with
     many stays is thereby processed as many independent pieces.
     """
-    ev = _events(stays).withColumn("chunk", F.date_trunc(chunk_unit, "t"))
+    ev = _events(stays).withColumn("chunk", F.to_date("t"))
     ev = ev.withColumn("pos", F.struct("t", "kind", "sid"))
     claim_pos = F.when(F.col("kind") == 1, F.col("pos"))
     desc_in_chunk = (Window.partitionBy(*BED, "chunk").orderBy(F.col("pos").desc())
@@ -50,7 +50,7 @@ def next_claim_after_release(stays: DataFrame, chunk_unit: str = "day") -> DataF
             .select("sid", F.col("nxt.sid").alias("nxt")))
 
 
-def replay_bed_claims(stays: DataFrame, chunk_unit: str = "day") -> DataFrame:
+def replay_bed_claims(stays: DataFrame) -> DataFrame:
     """Accepted stays of a per-bed claim/release replay.
 
     Events per bed run in order of time, releases before claims at equal times, then
@@ -67,7 +67,7 @@ def replay_bed_claims(stays: DataFrame, chunk_unit: str = "day") -> DataFrame:
     first = (stays.groupBy(*BED)
              .agg(F.min(F.struct("admitted_at", "admission_id")).alias("f"))
              .select(F.col("f.admission_id").alias("sid")))
-    jumps = [next_claim_after_release(stays, chunk_unit).checkpoint()]
+    jumps = [next_claim_after_release(stays).checkpoint()]
     while not jumps[-1].isEmpty():
         cur = jumps[-1]
         nxt = (cur.alias("a").join(cur.alias("b"), F.col("a.nxt") == F.col("b.sid"))
@@ -81,13 +81,13 @@ def replay_bed_claims(stays: DataFrame, chunk_unit: str = "day") -> DataFrame:
     return reached.select(F.col("sid").alias("admission_id"))
 
 
-def overlapping_stays(stays: DataFrame, bucket_unit: str = "day") -> DataFrame:
+def overlapping_stays(stays: DataFrame) -> DataFrame:
     """Pairs of stays whose occupancy of the same bed overlaps.
 
     A stay occupies its bed from ``admitted_at`` to ``left_at`` (open without end). Each
-    stay is listed in every time bucket it spans; the later-starting stay of a pair meets
-    the earlier one in its own start bucket, so each pair is found exactly once and only
-    stays present in the same bed-bucket are compared.
+    stay is listed in every day it spans; the later-starting stay of a pair meets
+    the earlier one in its own first day, so each pair is found exactly once and only
+    stays present in the same bed and day are compared.
     """
     occ = stays.filter(F.col("left_at").isNull() | (F.col("left_at") > F.col("admitted_at")))
     last_start = occ.agg(F.max("admitted_at").alias("m")).first()["m"]
@@ -95,15 +95,13 @@ def overlapping_stays(stays: DataFrame, bucket_unit: str = "day") -> DataFrame:
         last_start = dt.datetime(1970, 1, 1)
     horizon = F.lit(last_start).cast("timestamp_ntz")
     span_end = F.coalesce(F.col("left_at"), horizon)
-    step = F.expr(f"INTERVAL 1 {bucket_unit.upper()}")
     a = occ.select(
         *BED, F.col("admission_id").alias("a_id"), F.col("admitted_at").alias("a_start"),
         F.col("left_at").alias("a_end"),
-        F.explode(F.sequence(F.date_trunc(bucket_unit, "admitted_at"),
-                             F.date_trunc(bucket_unit, span_end), step)).alias("bucket"))
+        F.explode(F.sequence(F.to_date("admitted_at"), F.to_date(span_end))).alias("bucket"))
     b = occ.select(*BED, F.col("admission_id").alias("b_id"), F.col("admitted_at").alias("b_start"),
                    F.col("left_at").alias("b_end"),
-                   F.date_trunc(bucket_unit, "admitted_at").alias("bucket"))
+                   F.to_date("admitted_at").alias("bucket"))
     pairs = a.join(b, BED + ["bucket"]).filter(
         ((F.col("a_start") < F.col("b_start"))
          | ((F.col("a_start") == F.col("b_start")) & (F.col("a_id") < F.col("b_id"))))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 # Largest number of distinct keys that share one chunk in the global operators.
 DEFAULT_CHUNK_WIDTH = 1 << 20
+BLOCK_WIDTH = 1 << 20  # chunk numbers that share one block
 
 
 def chunk_of(key: str, width: int = DEFAULT_CHUNK_WIDTH) -> Column:
@@ -23,6 +24,26 @@ def chunk_of(key: str, width: int = DEFAULT_CHUNK_WIDTH) -> Column:
     return F.expr(f"cast((`{key}` - pmod(`{key}`, {width}L)) div {width}L as bigint)")
 
 
+def _before_each_chunk(chunks: DataFrame, value: str, combine, both) -> DataFrame:
+    """(_chunk, ``_before``): ``value`` combined over all earlier chunks.
+
+    ``combine`` aggregates values, ``both`` joins two results of which either can be NULL.
+    Widely spaced keys give about as many chunks as rows, so chunks are put into blocks and only
+    the blocks' table is read by a single task.
+    """
+    blocked = chunks.withColumn("_block", chunk_of("_chunk", BLOCK_WIDTH))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocked.groupBy("_block").agg(combine(value).alias("_all")).select(
+        "_block", combine("_all").over(earlier).alias("_earlier"))
+    inside = Window.partitionBy("_block").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return blocked.join(blocks, "_block").select(
+        "_chunk", both(F.col("_earlier"), combine(value).over(inside)).alias("_before"))
+
+
+def _add(a: Column, b: Column) -> Column:
+    return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+
+
 def exclusive_prefix_sum(df: DataFrame, key: str, weight: str, out: str = "prefix",
                          width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Add ``out`` = sum of ``weight`` over all rows whose integer ``key`` is smaller.
@@ -32,9 +53,7 @@ def exclusive_prefix_sum(df: DataFrame, key: str, weight: str, out: str = "prefi
     """
     chunked = df.withColumn("_chunk", chunk_of(key, width))
     totals = chunked.groupBy("_chunk").agg(F.sum(weight).alias("_chunk_sum"))
-    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_chunk", F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0))
-                            .alias("_offset"))
+    offsets = _before_each_chunk(totals, "_chunk_sum", F.sum, _add).withColumnRenamed("_before", "_offset")
     inside = Window.partitionBy("_chunk").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     return (chunked.join(offsets, "_chunk")
             .withColumn(out, (F.col("_offset")
@@ -55,8 +74,7 @@ def exclusive_prefix_max(df: DataFrame, key: str, value: str, out: str,
     """Add ``out`` = largest ``value`` over rows with a smaller unique integer ``key``."""
     chunked = df.withColumn("_chunk", chunk_of(key, width))
     maxima = chunked.groupBy("_chunk").agg(F.max(value).alias("_chunk_max"))
-    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = maxima.select("_chunk", F.max("_chunk_max").over(before).alias("_before_max"))
+    offsets = _before_each_chunk(maxima, "_chunk_max", F.max, F.greatest).withColumnRenamed("_before", "_before_max")
     inside = Window.partitionBy("_chunk").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     return (chunked.join(offsets, "_chunk")
             .withColumn(out, F.greatest(F.col("_before_max"), F.max(value).over(inside)))

@@ -29,28 +29,6 @@ def filter_contained(df: DataFrame, lo: str, hi: str, start, end) -> DataFrame:
     return df.filter((F.col(lo) >= ts(start)) & (F.col(hi) <= ts(end)))
 
 
-def filter_like(df: DataFrame, col: str, text: str | None, ignore_case: bool = True,
-                negate: bool = False) -> DataFrame:
-    """Rows whose ``col`` contains ``text`` (LIKE '%text%'), or the others with ``negate``."""
-    cond = contains_text(col, text, ignore_case)
-    return df.filter(~cond if negate else cond)
-
-
-def filter_null(df: DataFrame, col: str, negate: bool = False) -> DataFrame:
-    """Rows where ``col`` IS NULL, or IS NOT NULL with ``negate``."""
-    return df.filter(F.col(col).isNotNull() if negate else F.col(col).isNull())
-
-
-def conditional_value(branches: Sequence[tuple[Column, Column]], default: Column | None = None) -> Column:
-    """First true branch of an IF / ELSIF / ELSE chain."""
-    out = None
-    for cond, value in branches:
-        out = F.when(cond, value) if out is None else out.when(cond, value)
-    if out is None:
-        return default if default is not None else F.lit(None)
-    return out.otherwise(default) if default is not None else out
-
-
 def lookup_summary(table: DataFrame, on: Sequence[str], value: str, label: str = "lookup") -> DataFrame:
     """One row per key of ``table`` with the number of distinct values of ``value`` and the value.
 
@@ -79,9 +57,11 @@ def lookup_exactly_one(probe: DataFrame, table: DataFrame, on: Sequence[str], va
     return out.withColumn(label, F.coalesce(F.col(label), F.lit("missing")))
 
 
-def first_row(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """The first row per key in ``order_by`` order; without keys, the first row overall."""
-    if not keys:
-        return df.orderBy(*order_by).limit(1)
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+def last_row(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The row per key with the largest ``order_by`` values, compared one after the other.
+
+    A grouped maximum is combined before the shuffle, so a key with very many rows is no burden.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    last = df.groupBy(*keys).agg(F.max(F.struct(*order_by, *rest)).alias("_last"))
+    return last.select(*keys, "_last.*")

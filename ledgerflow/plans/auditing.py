@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.expressions import CANCELLED, ts
 from ledgerflow.operators.audit import (
     ADMINISTRATION_LOG_SCHEMA, ORDER_AUDIT_SCHEMA, administration_log_rows, append_log, order_audit_rows,
 )
-from ledgerflow.operators.changes import apply_changes, delete_rows, update_rows
+from ledgerflow.operators.changes import apply_changes, delete_rows, insert_rows, update_rows
+from ledgerflow.operators.ordering import number_rows
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.sinks import write_table
 from ledgerflow.sources.tables import SCHEMAS, read_table
@@ -89,3 +91,23 @@ def order_delete_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     write_table(snapshot, f"{out_dir}/sales_orders", SCHEMAS["sales_orders"])
     write_table(changes, f"{out_dir}/changes", SCHEMAS["order_changes"])
     return spark.read.schema(SCHEMAS["order_changes"]).parquet(f"{out_dir}/changes")
+
+
+def order_insert_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         ordered_at: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Insert a new open order for every cancelled one; returns one INSERT change per new order.
+
+    New ids continue after the largest one in the order of the cancelled orders' ids. The table
+    with the new orders is written to a new location.
+    """
+    out_dir = out_dir or new_run_dir(spark, "order_insert_changes")
+    orders = read_table(spark, data_dir, "sales_orders").distinct()
+    top = orders.agg(F.max("order_id")).first()[0] or 0
+    cancelled = orders.filter(F.rtrim("status") == CANCELLED)
+    fresh = number_rows(cancelled, "order_id", "new_id", start=top + 1).withColumns(
+        {"order_id": F.col("new_id"), "ordered_at": ts(ordered_at), "status": F.lit("ABERTO")})
+    snapshot, changes = insert_rows(orders, fresh, "order_id", seq=F.col("order_id") * 3,
+                                    changed_at=F.col("ordered_at"))
+    write_table(snapshot, f"{out_dir}/sales_orders", SCHEMAS["sales_orders"])
+    write_table(changes, f"{out_dir}/changes", SCHEMAS["order_changes"])
+    return spark.read.schema(SCHEMAS["order_changes"]).parquet(f"{out_dir}/changes")

@@ -278,7 +278,7 @@ def _money(c):
 
 
 def _when(c):
-    return F.coalesce(F.date_format(F.col(c), "dd-MM-yyyy HH:mm"), F.lit(""))
+    return F.coalesce(format_timestamp(c, seconds=False), F.lit(""))
 
 
 RULE = "-" * 78

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.expressions import whole_seconds
 from ledgerflow.operators.ordering import exclusive_prefix_max
 from ledgerflow.operators.relational import distinct_rows
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, table_path
 
 
 def constraint_violations(df: DataFrame, key: str, checks: Sequence[tuple[str, str, Column]]) -> DataFrame:
@@ -185,8 +185,8 @@ def name_variants(staff: DataFrame) -> DataFrame:
 # Jobs over the tables in ``data_dir``.
 
 def order_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Constraint violations of the order table as stored."""
-    return order_constraints(read_table(spark, data_dir, "sales_orders"))
+    """Constraint violations of the order table, read with the types it is stored in."""
+    return order_constraints(spark.read.parquet(table_path(data_dir, "sales_orders")))
 
 
 def admission_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:

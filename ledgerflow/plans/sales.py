@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import (
@@ -18,7 +18,7 @@ from ledgerflow.functions.expressions import (
 )
 from ledgerflow.operators.hierarchy import management_chain
 from ledgerflow.operators.ordering import exclusive_prefix_sum
-from ledgerflow.operators.relational import filter_period
+from ledgerflow.operators.relational import last_row, filter_period
 from ledgerflow.operators.rules import PCT_OUT_OF_RANGE, PERIOD_REVERSED, RuleViolation
 from ledgerflow.sources.tables import read_table
 
@@ -68,6 +68,11 @@ def check_commission_args(pct, start, end) -> None:
         raise RuleViolation(PERIOD_REVERSED, f"period end {end} before start {start}")
 
 
+def percentage(pct) -> Column:
+    """The percentage as a decimal with all digits that were given, up to 12 after the point."""
+    return F.lit(str(pct)).cast("decimal(15,12)")
+
+
 def commission(orders: DataFrame, staff: DataFrame, pct, start=None, end=None,
                as_of=None, seller_id: int | None = None) -> DataFrame:
     """Sales, commission and sales net of commission per salesperson.
@@ -80,7 +85,7 @@ def commission(orders: DataFrame, staff: DataFrame, pct, start=None, end=None,
     sellers = staff.filter(F.col("role_id") == SELLER_ROLE).select(F.col("employee_id").alias("seller_id"))
     if seller_id is not None:
         sellers = sellers.filter(F.col("seller_id") == seller_id)
-    p = F.lit(str(pct)).cast("decimal(9,4)")
+    p = percentage(pct)
     per_seller = (_orders_in(orders, start, end, counting_only=True)
                   .groupBy("seller_id").agg(F.sum("total").alias("sales")))
     sales = per_seller.join(sellers, "seller_id")
@@ -97,9 +102,10 @@ def commission_by_month(orders: DataFrame, staff: DataFrame, pct, start, end) ->
     The same orders and sellers as ``commission``; each month's amounts are rounded on
     their own, so the months of a seller need not add up to its yearly rounding.
     """
-    check_commission_args(pct, *default_period(start, end, None))
+    start, end = default_period(start, end, None)
+    check_commission_args(pct, start, end)
     sellers = staff.filter(F.col("role_id") == SELLER_ROLE).select(F.col("employee_id").alias("seller_id"))
-    p = F.lit(str(pct)).cast("decimal(9,4)")
+    p = percentage(pct)
     per = (_orders_in(orders, start, end, counting_only=True)
            .groupBy("seller_id", month_start("ordered_at").alias("month"))
            .agg(F.sum("total").alias("sales")))
@@ -284,7 +290,8 @@ def seller_commission(spark: SparkSession, data_dir: str, pct=5, start=YEAR_STAR
 def seller_commission_by_month(spark: SparkSession, data_dir: str, pct=5, start=YEAR_START,
                                end=YEAR_END) -> DataFrame:
     """Commission and net sales per salesperson and month at ``pct`` percent."""
-    check_commission_args(pct, *default_period(start, end, None))
+    start, end = default_period(start, end, None)
+    check_commission_args(pct, start, end)
     return commission_by_month(read_table(spark, data_dir, "sales_orders"), read_table(spark, data_dir, "staff"),
                                pct, start, end)
 
@@ -332,3 +339,11 @@ def discount_cap_breaches_by_seller(spark: SparkSession, data_dir: str) -> DataF
 def approx_distinct_customers_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct customers per seller and year."""
     return distinct_customers_by_seller_year(read_table(spark, data_dir, "sales_orders"))
+
+
+def latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's most recent order; among equal times the one with the largest id."""
+    orders = read_table(spark, data_dir, "sales_orders").filter("customer_id IS NOT NULL AND ordered_at IS NOT NULL")
+    return last_row(orders.select("customer_id", "ordered_at", "order_id", "seller_id", "total", "status"),
+                    ["customer_id"], ["ordered_at", "order_id"]).select(
+        "customer_id", "order_id", "ordered_at", "seller_id", "total", "status")

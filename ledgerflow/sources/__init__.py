@@ -1,6 +1,6 @@
 """Typed table scans and sinks."""
 
-from ledgerflow.sources.tables import SCHEMAS, read_table, read_tables
+from ledgerflow.sources.tables import SCHEMAS, read_table
 from ledgerflow.sources.sinks import (
     append_table,
     create_table_if_absent,
@@ -10,6 +10,6 @@ from ledgerflow.sources.sinks import (
 )
 
 __all__ = [
-    "SCHEMAS", "read_table", "read_tables", "append_table", "create_table_if_absent",
+    "SCHEMAS", "read_table", "append_table", "create_table_if_absent",
     "path_exists", "read_if_exists", "write_table",
 ]

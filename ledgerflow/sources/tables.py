@@ -31,6 +31,10 @@ ADMINISTRATION_FIELDS = (
 )
 ORDER_IMAGE = _struct(*ORDER_FIELDS)
 ADMINISTRATION_IMAGE = _struct(*ADMINISTRATION_FIELDS)
+ADMISSION_FIELDS = (
+    ("patient_id", LONG), ("patient_name", STR), ("doctor_id", LONG), ("room_id", LONG), ("bed_id", LONG),
+    ("reason", STR), ("status", STR), ("admitted_at", TS), ("discharged_at", TS), ("left_at", TS),
+)
 
 
 def change_schema(key: str, image: T.StructType) -> T.StructType:
@@ -57,10 +61,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("specialty_id", LONG)),
     "specialties": _struct(("specialty_id", LONG), ("specialty_name", STR), ("service_rate", MONEY)),
     "beds": _struct(("room_id", LONG), ("bed_id", LONG), ("bed_type", STR), ("daily_rate", MONEY)),
-    "admissions": _struct(
-        ("admission_id", LONG), ("patient_id", LONG), ("patient_name", STR), ("doctor_id", LONG),
-        ("room_id", LONG), ("bed_id", LONG), ("reason", STR), ("status", STR),
-        ("admitted_at", TS), ("discharged_at", TS), ("left_at", TS)),
+    "admissions": _struct(("admission_id", LONG), *ADMISSION_FIELDS),
+    "admission_changes": change_schema("admission_id", _struct(*ADMISSION_FIELDS)),
     "prescriptions": _struct(
         ("prescription_id", LONG), ("admission_id", LONG), ("medication_id", LONG),
         ("medication_name", STR), ("dose_cost", MONEY), ("dosage", MONEY)),
@@ -79,6 +81,7 @@ COPY_KEYS: dict[str, list[str]] = {
     "admissions": ["admission_id"],
     "administrations": ["administration_id"],
     "administration_changes": ["seq"],
+    "admission_changes": ["seq"],
 }
 
 
@@ -102,8 +105,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str, distinct: bool = F
     if distinct and name in COPY_KEYS:
         df = df.dropDuplicates(COPY_KEYS[name])
     return df
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    """Typed scans of several tables by name."""
-    return {n: read_table(spark, data_dir, n) for n in names}

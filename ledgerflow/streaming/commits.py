@@ -47,11 +47,6 @@ def committed_attempt(spark: SparkSession, out_dir: str, batch_id: int) -> str |
     return f"{batch_dir}/{min(done)}" if done else None
 
 
-def is_committed(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
-    """Whether batch ``batch_id`` has a committed attempt below ``out_dir``."""
-    return committed_attempt(spark, out_dir, batch_id) is not None
-
-
 def commit_batch(df: DataFrame, out_dir: str, batch_id: int, schema: T.StructType) -> str:
     """Write ``df`` as batch ``batch_id`` unless that batch is already committed.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ledgerflow.functions.expressions import truncate_time
 from ledgerflow.operators.audit import (
     ADMINISTRATION_LOG_SCHEMA, ORDER_AUDIT_SCHEMA, administration_log_rows, order_audit_rows,
 )
@@ -44,8 +45,7 @@ def _use_rocksdb(spark: SparkSession) -> None:
     a full snapshot of the state.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or "HDFSBackedStateStoreProvider" in current:
+    if spark.conf.get(key, None) is None:
         spark.conf.set(key, ROCKSDB)
         changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
         if spark.conf.get(changelog, None) is None:
@@ -71,7 +71,7 @@ VERDICT_SCHEMA = T.StructType(SCHEMAS["order_changes"].fields + [
 
 def stream_validate(spark: SparkSession, source_dir: str, schema: T.StructType, judge, out_dir: str,
                     checkpoint_dir: str, verdict_schema: T.StructType, key: str = "seq",
-                    max_files_per_trigger: int | None = 1, available_now: bool = True) -> DataFrame:
+                    max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Route arriving changes to ``accepted`` and ``rejected`` outputs.
 
     ``judge`` turns a micro-batch into rows with an ``accepted`` column (and any code
@@ -93,7 +93,7 @@ def stream_validate(spark: SparkSession, source_dir: str, schema: T.StructType,
 
 
 def stream_order_validation(spark: SparkSession, source_dir: str, staff: DataFrame, customers: DataFrame,
-                            out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = 1,
+                            out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> DataFrame:
     """Judge arriving order changes by the discount-cap and seller-region rules.
 
@@ -132,14 +132,14 @@ def _stream_log(spark: SparkSession, source_dir: str, feed: str, rows_of, schema
 
 
 def stream_order_audit(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int | None = 1, available_now: bool = True) -> DataFrame:
+                       max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Keep the order audit log from the change stream; each seq is logged once."""
     return _stream_log(spark, source_dir, "order_changes", order_audit_rows, ORDER_AUDIT_SCHEMA,
                        log_dir, checkpoint_dir, max_files_per_trigger, available_now)
 
 
 def stream_administration_audit(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str,
-                                max_files_per_trigger: int | None = 1, available_now: bool = True) -> DataFrame:
+                                max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Keep the medication log from the administration change stream; each seq is logged once."""
     return _stream_log(spark, source_dir, "administration_changes", administration_log_rows,
                        ADMINISTRATION_LOG_SCHEMA, log_dir, checkpoint_dir, max_files_per_trigger, available_now)
@@ -152,7 +152,7 @@ HOURLY_SCHEMA = T.StructType([
 
 
 def stream_changes_per_hour(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                            max_files_per_trigger: int | None = 1, available_now: bool = True) -> DataFrame:
+                            max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Distinct order changes and summed after-totals per event-time hour and operation.
 
     No watermark is set, so a change of any lateness still counts in its own hour; the
@@ -161,7 +161,7 @@ def stream_changes_per_hour(spark: SparkSession, source_dir: str, out_dir: str,
     """
     _use_rocksdb(spark)
     changes = _source(spark, source_dir, SCHEMAS["order_changes"], max_files_per_trigger).dropDuplicates(["seq"])
-    counts = (changes.groupBy(F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("hour"), "op")
+    counts = (changes.groupBy(truncate_time("changed_at", "hour").alias("hour"), "op")
               .agg(F.count("*").alias("changes"), F.sum("after.total").cast(TOTAL).alias("total_after")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -179,7 +179,7 @@ def _upsert_schema(feed: str, key: str) -> T.StructType:
 
 
 def stream_snapshot(spark: SparkSession, snapshot: DataFrame, source_dir: str, feed: str, key: str,
-                    upsert_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = 1,
+                    upsert_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
                     available_now: bool = True, compact_every: int | None = 100) -> DataFrame:
     """Keep ``snapshot`` current from a change stream.
 
@@ -324,7 +324,7 @@ VERDICT_BATCH_SCHEMA = T.StructType([
 
 
 def stream_bed_occupancy(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int | None = 1, available_now: bool = True) -> DataFrame:
+                         max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Track each bed's occupant from a stream of admissions turned into claims and releases.
 
     Returns the newest verdict of every stay with a bed across the committed micro-batches.
