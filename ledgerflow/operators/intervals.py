@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.expressions import ts
+
 BED = ["room_id", "bed_id"]
 
 
@@ -93,7 +95,7 @@ def overlapping_stays(stays: DataFrame) -> DataFrame:
     last_start = occ.agg(F.max("admitted_at").alias("m")).first()["m"]
     if last_start is None:
         last_start = dt.datetime(1970, 1, 1)
-    horizon = F.lit(last_start).cast("timestamp_ntz")
+    horizon = ts(last_start)
     span_end = F.coalesce(F.col("left_at"), horizon)
     a = occ.select(
         *BED, F.col("admission_id").alias("a_id"), F.col("admitted_at").alias("a_start"),

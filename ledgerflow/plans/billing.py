@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.expressions import as_total, format_money, month_start, whole_days
+from ledgerflow.functions.expressions import format_timestamp, as_total, format_money, month_start, whole_days
 from ledgerflow.operators.intervals import BED
 from ledgerflow.operators.ordering import day_chunk, running_total
 from ledgerflow.operators.relational import distinct_rows, lookup_exactly_one, lookup_summary

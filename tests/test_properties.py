@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -127,10 +129,72 @@ def test_results_ignore_the_session_time_zone(spark, sf01):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         results = {}
-        for zone in ("UTC", "America/Sao_Paulo"):
+        for zone in ("UTC", "America/New_York"):
             spark.conf.set("spark.sql.session.timeZone", zone)
             results[zone] = {j.__name__: spark_rows(j(spark, sf01)) for j in jobs}
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     for name in results["UTC"]:
-        assert_same_rows(results["America/Sao_Paulo"][name], results["UTC"][name], name)
+        assert_same_rows(results["America/New_York"][name], results["UTC"][name], name)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "America/Santiago"])
+def test_times_that_a_zone_skips_stay_as_they_are(spark, zone):
+    import datetime as dt
+
+    from ledgerflow.functions.expressions import format_timestamp, truncate_time
+    from ledgerflow.operators.intervals import overlapping_stays
+    # Clocks jump over 02:00 in New York and over midnight in Santiago on these days.
+    times = [dt.datetime(2023, 3, 12, 2, 30, 15, 123456), dt.datetime(2023, 9, 3, 0, 10, 5)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz").select(
+            truncate_time("t", "second"), truncate_time("t", "hour"), format_timestamp("t")).collect()
+        assert [tuple(r) for r in rows] == [
+            (t.replace(microsecond=0), t.replace(minute=0, second=0, microsecond=0), t.strftime("%d-%m-%Y %H:%M:%S"))
+            for t in times]
+        stays = spark.createDataFrame(
+            [(1, 1, 1, times[1], None), (2, 1, 1, times[1] + dt.timedelta(days=1), None)],
+            "admission_id long, room_id long, bed_id long, admitted_at timestamp_ntz, left_at timestamp_ntz")
+        assert overlapping_stays(stays).count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_widely_spaced_keys_are_numbered_in_order(spark):
+    keys = [(i * 3_600_000_000 - 10**12,) for i in range(3000)]
+    rows = number_rows(spark.createDataFrame(keys, "k long"), "k", "n").collect()
+    assert sorted((r.k, r.n) for r in rows) == [(k, i + 1) for i, (k,) in enumerate(keys)]
+
+
+def test_amounts_too_large_for_their_column_are_reported(spark, tmp_path):
+    from decimal import Decimal
+
+    from ledgerflow.functions.expressions import format_money
+    from ledgerflow.plans.quality import order_constraint_report
+    row = "1L order_id, now() ordered_at, 'x' address, 'ABERTO' status, 1bd discount, 1bd freight"
+    orders = spark.sql(f"SELECT CAST('90071992547.93' AS decimal(13,2)) total, {row}".replace("1L order_id", "1L AS order_id"))
+    orders.write.parquet(str(tmp_path / "sales_orders.parquet"))
+    assert [tuple(r) for r in order_constraint_report(spark, str(tmp_path)).collect()] == [(1, "total", "precision")]
+    money = spark.createDataFrame([(Decimal("90071992547409.93"),)], "m decimal(18,2)").select(format_money("m"))
+    assert money.first()[0] == "R$ 90.071.992.547.409,93"
+
+
+def test_commission_keeps_all_digits_and_default_bounds(spark):
+    from decimal import Decimal
+
+    from ledgerflow.plans.sales import percentage
+    share = spark.range(1).select(percentage("3.33335") * Decimal("900000.00") / 100).first()[0]
+    assert share == Decimal("30000.15")
+
+
+def test_sql_commission_refuses_bad_arguments(spark, sf01):
+    from ledgerflow.plans.sql_functions import register_sql_functions
+    register_sql_functions(spark, sf01)
+    year = "TIMESTAMP_NTZ'2023-01-01', TIMESTAMP_NTZ'2023-12-31'"
+    for args, code in ((f"{year}, 101", "-20025"), (f"{year}, -1", "-20025"),
+                       ("TIMESTAMP_NTZ'2023-12-31', TIMESTAMP_NTZ'2023-01-01', 5", "-20030")):
+        with pytest.raises(Exception, match=code):
+            spark.sql(f"SELECT seller_net(employee_id, {args}) FROM lf_staff").collect()
+    spark.sql("SELECT seller_net(1, NULL, NULL, 5)").collect()

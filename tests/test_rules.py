@@ -150,7 +150,24 @@ def test_bed_change_rule(spark):
         (13, "INSERT", T0, 5, None, img(1, 2, "ATIVA")),       # later claim in the batch
         (14, "INSERT", T0, 6, None, img(1, 3, "Ativa ")),      # not active after trimming rules
         (15, "DELETE", T0, 2, img(1, 2, "ENCERRADA"), None),
+        (16, "INSERT", T0, 7, None, img(1, 1, "ENCERRADA")),   # even a closed stay on a held bed
+        (17, "UPDATE", T0, 2, img(1, 2, "ENCERRADA"), img(1, 1, "ENCERRADA")),
     ], schema)
     from ledgerflow.plans.validation import bed_change_verdicts
     v = {r.seq: r.error_code for r in bed_change_verdicts(changes, snapshot).collect()}
-    assert v == {10: -20005, 11: None, 12: None, 13: -20005, 14: None, 15: None}
+    assert v == {10: -20005, 11: None, 12: None, 13: -20005, 14: None, 15: None,
+                 16: -20005, 17: None}
+
+
+def test_clean_batch_is_written_and_a_failing_one_is_not(spark, sf01, tmp_path):
+    from ledgerflow.plans.validation import order_batch_abort
+    from ledgerflow.sources.tables import read_table
+    with pytest.raises(RuleViolation):
+        order_batch_abort(spark, sf01, str(tmp_path / "bad"))
+    assert not (tmp_path / "bad" / "applied").exists()
+    for table in ("staff", "customer_accounts"):
+        read_table(spark, sf01, table).write.parquet(str(tmp_path / f"{table}.parquet"))
+    deletes = read_table(spark, sf01, "order_changes").filter("op = 'DELETE'")
+    deletes.write.parquet(str(tmp_path / "order_changes.parquet"))
+    applied = order_batch_abort(spark, str(tmp_path), str(tmp_path / "good"))
+    assert applied.count() == deletes.distinct().count() > 0
