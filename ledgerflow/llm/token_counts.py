@@ -7,7 +7,6 @@ again, and the sums above them are brought up to date.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -160,11 +159,21 @@ def apply_edits(rows: DataFrame, vocabulary: bytes, text_col: str = "text", tree
 
 
 def replacements(text: Column, pattern: str, new: str) -> Column:
-    """Edits that put ``new`` in place of every match of a regular expression."""
-    @F.pandas_udf(EDITS)
-    def find(texts: pd.Series) -> pd.Series:
-        search = re.compile(pattern).finditer
-        return pd.Series([[{"start": m.start(), "end": m.end(), "new": new} for m in search(t)]
-                          for t in texts], dtype=object)
-
-    return find(F.coalesce(text, F.lit("")))
+    """Edits that put ``new`` in place of every match of a regular expression.
+
+    The texts between matches and the matches themselves, taken in turn, give the positions.
+    """
+    text = F.coalesce(text, F.lit(""))
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+
+    def step(state: Column, part: Column) -> Column:
+        start = state["at"] + F.length(part["gap"])
+        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
+        edit_ = F.array(F.struct(start.alias("start"), end.alias("end"), F.lit(new).alias("new")))
+        return F.struct(end.alias("at"), F.when(part["match"].isNull(), state["edits"]).otherwise(
+            F.concat(state["edits"], edit_)).cast(EDITS).alias("edits"))
+
+    none = F.array().cast(EDITS)
+    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("edits")), step, lambda s: s["edits"])
+    return F.when(text.rlike(pattern), found).otherwise(none)
