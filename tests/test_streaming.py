@@ -60,7 +60,7 @@ def test_validation_stream_equals_batch(spark, data, base):
     staff, customers = read_table(spark, sf01, "staff"), read_table(spark, sf01, "customer_accounts")
     writers = land(feed, f"{base}/in", 4, "seq")
     out = run_twice(writers, lambda: jobs.stream_order_validation(
-        spark, f"{base}/in", staff, customers, f"{base}/out", f"{base}/cp"))
+        spark, f"{base}/in", staff, customers, f"{base}/out", f"{base}/cp", max_files_per_trigger=1))
     assert_same_rows(spark_rows(out), duck_rows(duck(sf01), SQL["order_change_validation"]), "stream validation")
     accepted = spark.read.parquet(*[p for p in [f"{base}/out/accepted"]], recursiveFileLookup=True)
     assert accepted.filter(~F.col("accepted")).count() == 0
@@ -70,7 +70,7 @@ def test_audit_stream_logs_each_seq_once(spark, data, base):
     sf01 = data
     feed = read_table(spark, sf01, "order_changes")
     writers = land(feed, f"{base}/in", 4, "seq")
-    log = run_twice(writers, lambda: jobs.stream_order_audit(spark, f"{base}/in", f"{base}/log", f"{base}/cp"))
+    log = run_twice(writers, lambda: jobs.stream_order_audit(spark, f"{base}/in", f"{base}/log", f"{base}/cp", max_files_per_trigger=1))
     batch = duck_rows(duck(sf01), SQL["order_audit_log"].replace("row_number() OVER (ORDER BY seq)", "0"))
     got = spark_rows(log.withColumn("log_id", F.lit(0)))
     assert_same_rows(got, batch, "order audit stream")
@@ -85,7 +85,7 @@ def test_administration_audit_stream(spark, data, base):
     feed = read_table(spark, sf01, "administration_changes")
     writers = land(feed, f"{base}/in", 3, "seq")
     log = run_twice(writers, lambda: jobs.stream_administration_audit(
-        spark, f"{base}/in", f"{base}/log", f"{base}/cp"))
+        spark, f"{base}/in", f"{base}/log", f"{base}/cp", max_files_per_trigger=1))
     batch = duck_rows(duck(sf01), SQL["administration_audit_log"].replace("row_number() OVER (ORDER BY seq)", "0"))
     assert_same_rows(spark_rows(log.withColumn("log_id", F.lit(0))), batch, "administration audit stream")
 
@@ -94,7 +94,7 @@ def test_hourly_counts_stream(spark, data, base):
     sf01 = data
     feed = read_table(spark, sf01, "order_changes")
     writers = land(feed, f"{base}/in", 4, "seq")
-    out = run_twice(writers, lambda: jobs.stream_changes_per_hour(spark, f"{base}/in", f"{base}/out", f"{base}/cp"))
+    out = run_twice(writers, lambda: jobs.stream_changes_per_hour(spark, f"{base}/in", f"{base}/out", f"{base}/cp", max_files_per_trigger=1))
     assert_same_rows(spark_rows(out), duck_rows(duck(sf01), SQL["order_changes_per_hour_stream"]), "hourly stream")
 
 
@@ -105,7 +105,7 @@ def test_snapshot_stream_in_any_arrival_order(spark, data, base):
     # Newest changes land first, so larger seqs arrive before smaller ones.
     writers = list(reversed(land(feed, f"{base}/in", 4, "seq")))
     out = run_twice(writers, lambda: jobs.stream_snapshot(
-        spark, snapshot, f"{base}/in", "order_changes", "order_id", f"{base}/ups", f"{base}/cp",
+        spark, snapshot, f"{base}/in", "order_changes", "order_id", f"{base}/ups", f"{base}/cp", max_files_per_trigger=1,
         compact_every=2))
     assert_same_rows(spark_rows(out), duck_rows(duck(sf01), SQL["order_snapshot_merge"]), "snapshot stream")
 
@@ -114,7 +114,7 @@ def test_bed_stream_equals_batch_replay(spark, data, base):
     sf01 = data
     adm = read_table(spark, sf01, "admissions")
     writers = list(reversed(land(adm, f"{base}/in", 4, "admission_id")))
-    out = run_twice(writers, lambda: jobs.stream_bed_occupancy(spark, f"{base}/in", f"{base}/out", f"{base}/cp"))
+    out = run_twice(writers, lambda: jobs.stream_bed_occupancy(spark, f"{base}/in", f"{base}/out", f"{base}/cp", max_files_per_trigger=1))
     batch = validation.bed_claim_verdicts(adm)
     assert_same_rows(spark_rows(out), spark_rows(batch), "bed stream")
 
@@ -125,7 +125,7 @@ def test_snapshot_stream_versions(spark, sf01, base):
     writers = land(feed, f"{base}/in", 5, "seq")
     out = run_twice(writers, lambda: jobs.stream_snapshot(
         spark, snapshot, f"{base}/in", "administration_changes", "administration_id", f"{base}/ups",
-        f"{base}/cp", compact_every=2))
+        f"{base}/cp", max_files_per_trigger=1, compact_every=2))
     from ledgerflow.streaming.commits import committed_batches
     assert len(committed_batches(spark, f"{base}/ups/versions")) >= 2
     assert_same_rows(spark_rows(out), duck_rows(duck(sf01), SQL["administration_snapshot_merge"]), "versions")
