@@ -1,20 +1,17 @@
 """Documents that contain passages of benchmark items, word for word or nearly so.
 
-Items and item-sized windows of the documents are compared in three steps, all of them column
+Items and item-sized windows of the documents are compared in two steps, both of them column
 expressions and joins:
 
 1. A window alike to an item shares runs of word shingles with it. Looking up every few words
-   of a document among the items' shingles thus shows where windows of which size must lie.
-2. Windows and items get SimHash fingerprints of their words. Both are cut into blocks; if two
-   fingerprints differ in at most ``radius`` bits, one block differs in at most a fourth of
-   them. Items are listed under all such neighbours of their blocks, so no pair is missed.
-3. The shingles of each remaining pair, weighted by how often they occur, are compared exactly.
+   of a document among the items' shingles thus gives every place where a window alike to an
+   item can lie.
+2. The shingles of each such window and its item, weighted by how often they occur, are compared
+   exactly. Nothing is discarded before that.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +19,6 @@ from ledgerflow.llm.common import id_and_text
 
 SHINGLE = 5  # words
 SIMILARITY = 0.8
-RADIUS = 11  # differing bits; at the least similarity few words differ, and few bits
-BLOCKS = 4  # of 16 bits
 # An alike window shares at least eight ninths of its shingles with the item, so at least three in
 # a row. Looking up every third one finds it. Items with fewer shingles need a smaller step.
 STRIDE = 3
@@ -43,30 +38,6 @@ def shingles(tokens: Column, every: int = 1) -> Column:
         lambda i: F.xxhash64(F.slice(tokens, i + 1, SHINGLE)))).otherwise(F.array().cast("array<bigint>"))
 
 
-def fingerprint(tokens: Column) -> Column:
-    """64-bit SimHash of words: each bit is set if more than half of the words' hashes set it."""
-    hashes = F.transform(tokens, lambda w: F.xxhash64(w))
-
-    def with_bit(done: Column, bit: Column) -> Column:
-        ones = F.size(F.filter(hashes, lambda h: F.call_function("getbit", h, bit) == 1))
-        return F.when(ones * 2 > F.size(hashes),
-                      done.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))).otherwise(done)
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), with_bit)
-
-
-def blocks(print_: Column) -> Column:
-    """(number, 16 bits) of each block of a fingerprint."""
-    return F.array(*[F.struct(F.lit(i).alias("block"),
-                              F.shiftrightunsigned(print_, 16 * i).bitwiseAND(F.lit(0xFFFF).cast("long"))
-                              .alias("bits")) for i in range(BLOCKS)])
-
-
-def _flips(bits: int) -> list[int]:
-    """All 16-bit numbers with at most ``bits`` bits set."""
-    return [sum(1 << b for b in chosen) for n in range(bits + 1) for chosen in combinations(range(16), n)]
-
-
 def similarity(a: Column, b: Column) -> Column:
     """Weighted Jaccard similarity of two shingle lists, each shingle weighing its occurrences."""
     def times(found: Column, shingle: Column) -> Column:
@@ -80,8 +51,7 @@ def similarity(a: Column, b: Column) -> Column:
 def _items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = benchmark.select(F.col(id_col).cast("long").alias("item_id"), words(F.col(text_col)).alias("w"))
     return rows.filter(F.size("w") >= SHINGLE).select(
-        "item_id", F.size("w").alias("n"), shingles(F.col("w")).alias("item_shingles"),
-        fingerprint(F.col("w")).alias("item_print"))
+        "item_id", F.size("w").alias("n"), shingles(F.col("w")).alias("item_shingles"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -95,31 +65,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     all rows without an id. Empty tables give no rows.
     """
     rows = id_and_text(docs, id_col, text_col).select("doc_id", words(F.col("text")).alias("w"))
-    items = _items(benchmark, item_id_col, item_text_col).checkpoint()
+    items = _items(benchmark, item_id_col, item_text_col).withColumn(
+        "item", F.monotonically_increasing_id()).checkpoint()  # ids may be null or repeated
     shortest = items.agg(F.min("n") - SHINGLE + 1).first()[0] or STRIDE
     stride = min(STRIDE, shortest)
-    listed = items.select("item_id", "n", F.posexplode("item_shingles").alias("at", "shingle"))
+    listed = items.select("item", "n", F.posexplode("item_shingles").alias("at", "shingle"))
     starts = (rows.select("doc_id", F.posexplode(shingles(F.col("w"), stride)).alias("step", "shingle"))
               .join(listed, "shingle")
-              .select("doc_id", "n", F.greatest(F.col("step") * stride - F.col("at"), F.lit(0)).alias("start"))
-              .groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("windows")))
-    placed = rows.join(starts.withColumnRenamed("doc_id", "found_id"),
-                       F.col("doc_id").eqNullSafe(F.col("found_id"))).select(
-        "doc_id", "w", F.explode("windows").alias("at"))
-    windows = placed.select("doc_id", "at.start", F.slice("w", F.col("at.start") + 1, F.col("at.n")).alias("w")
-                            ).withColumn("print", fingerprint(F.col("w"))).checkpoint()
-
-    flips = F.array(*[F.lit(f).cast("long") for f in _flips(RADIUS // BLOCKS)])
-    neighbours = (items.select("item_id", F.explode(blocks(F.col("item_print"))).alias("b"))
-                  .select("item_id", "b.block", "b.bits", F.explode(flips).alias("flip"))
-                  .select("item_id", "block", F.col("bits").bitwiseXOR(F.col("flip")).alias("bits")))
-    near = (windows.select("print").distinct().select("print", F.explode(blocks(F.col("print"))).alias("b"))
-            .select("print", "b.block", "b.bits").join(neighbours, ["block", "bits"])
-            .select("print", "item_id").distinct()
-            .join(items, "item_id")
-            .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS))
-    alike = similarity(shingles(F.col("w")), F.col("item_shingles"))
-    return (windows.join(near, "print").select("doc_id", "item_id", "start", alike.alias("similarity"))
+              .select("doc_id", "item", "n",
+                      F.greatest(F.col("step") * stride - F.col("at"), F.lit(0)).alias("start"))
+              .groupBy("doc_id").agg(F.collect_set(F.struct("item", "start", "n")).alias("windows")))
+    windows = rows.join(starts.withColumnRenamed("doc_id", "found_id"),
+                        F.col("doc_id").eqNullSafe(F.col("found_id"))).select(
+        "doc_id", "w", F.explode("windows").alias("at")).select(
+        "doc_id", "at.item", "at.start", shingles(F.slice("w", F.col("at.start") + 1, F.col("at.n"))).alias("s"))
+    alike = similarity(F.col("s"), F.col("item_shingles"))
+    return (windows.join(items.select("item", "item_id", "item_shingles"), "item")
+            .select("doc_id", "item_id", "start", alike.alias("similarity"))
             .filter(F.col("similarity") >= SIMILARITY)
             .groupBy("doc_id", "item_id").agg(
                 F.max(F.struct("similarity", (-F.col("start")).alias("before"))).alias("best"))

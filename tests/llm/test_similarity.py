@@ -134,6 +134,21 @@ def test_leaks_equal_all_windows(spark):
     assert found == pytest.approx({k: v for k, v in want.items() if v >= 0.8})
 
 
+@pytest.mark.parametrize("size", [38, 59, 300])
+def test_leaks_with_several_words_changed_at_one_end(spark, size):
+    rng = random.Random(size)
+    items = [[f"w{rng.randrange(10_000)}" for _ in range(size)] for _ in range(60)]
+    changed = (size - 4) // 9  # one more word, and the similarity is below 0.8
+    docs = []
+    for i, item in enumerate(items):
+        other = [f"x{rng.randrange(10_000)}" for _ in range(changed)]
+        docs.append((i, "before " + " ".join(other + item[changed:] if i % 2 else item[:-changed] + other) + " after"))
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(docs_of(spark, docs), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(60)}
+    assert all(0.8 <= r.similarity < 0.84 for r in found)
+
+
 def test_empty_tables(spark):
     none = docs_of(spark, [])
     bench = spark.createDataFrame([], "item_id long, text string")
