@@ -54,10 +54,19 @@ def _valid_iban(match: Column) -> Column:
         code = F.ascii(char)
         return F.when(code < 65, (rest * 10 + code - 48) % 97).otherwise((rest * 100 + code - 55) % 97)
 
-    return F.length(text).between(15, 34) & (
-        F.aggregate(F.split(moved, ""), F.lit(0), step) == 1)
+    return F.aggregate(F.split(moved, ""), F.lit(0), step) == 1
 
 
+# Characters of an account number by country; what follows it may look like more of it.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = "|".join(rf"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\x20?+[A-Z0-9]){{{n - 4}}}+" for n, c in IBAN_LENGTHS.items())
+
 LOCAL = "[A-Za-z0-9._%+-]"
 KINDS = (
     # A run of address characters is entered at its start or where the last match ended.
@@ -70,7 +79,7 @@ KINDS = (
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]",
          _valid_phone, 0.6, r"phone|call|tel|mobile|fax|whatsapp"),
     Kind("iban", "[A-Z]{2}[0-9]{2}",
-         r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?+[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+         rf"(?<![A-Za-z0-9])(?:{IBAN})(?![A-Za-z0-9])",
          _valid_iban, 0.8, "iban|bank|account|konto|compte|cuenta"),
 )
 

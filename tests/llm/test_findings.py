@@ -45,6 +45,18 @@ def test_personal_data_equals_plain_search(spark):
     assert not any(f.kind == "iban" for f in found[2 + PARTS.index("DE00 1234 5678 9012 3456 78")])
 
 
+def test_account_numbers_before_capitals_and_digits(spark):
+    # Published example account numbers; the sentences are made up.
+    numbers = ["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "NO9386011117947"]
+    after = [" Please", " 12 Euro", " BIC", " A", ", Bank", "\n7", " DE89370400440532013000", ""]
+    texts = [(i, f"Konto {n}{a}", len(n)) for i, (n, a) in enumerate((n, a) for n in numbers for a in after)]
+    found = {r.doc_id: [(f.start, f.end) for f in r.findings if f.kind == "iban"]
+             for r in pii.find_pii(spark.createDataFrame(texts, "doc_id long, text string, n int")).collect()}
+    for i, text, n in texts:
+        assert found[i][0] == (6, 6 + n), text
+        assert len(found[i]) == (2 if text.endswith(" DE89370400440532013000") else 1), text
+
+
 def test_known_secrets_equal_plain_search():
     rng = random.Random(2)
     parts = ["password", "PassWD", "api_key", "apikey", "token", "ſecret", '"', " ", "=", ":", "AKIA", "'",
