@@ -24,12 +24,15 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
               "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
 SWAP_COST = 1.0  # log-probability paid for reading a look-alike
 SKIP_COST = 2.5  # and for reading a character as nothing, about that of one more letter
+NUMBER_COST = 4.0  # log-probability paid for reading a token as a number
+DIGIT_COST = math.log(10)  # and for each of its digits
 WINDOW = 64  # characters decoded before the best path is fixed
 
 SPACED = re.compile(r"(?<!\S)[^\s.\-_*](?:[ .\-_*][^\s.\-_*]){3,}(?!\S)")
 PLAIN = re.compile(r"[\W_]*([^\W\d_]+)[\W_]*")
 DECORATION = re.compile(r"^([^\w\s])\1+|([^\w\s])\2+$|^[\"'(\[{]+|[\"')\]},.;:?!]+$")
-TRIPLED = re.compile(r"(.)\1\1")
+DOUBLED = re.compile(r"(.)\1")
+NUMBER = re.compile(r"[\W_]*\d[\d\W_]*")
 
 
 def letter_class(char: str) -> int:
@@ -90,22 +93,25 @@ class Restorer:
     def __init__(self, model: np.ndarray):
         self.model = model.tolist()
 
-    def _readings(self, char: str, before: str) -> list[tuple[str, float]]:
+    def _readings(self, char: str, before: str, shorten: bool) -> list[tuple[str, float]]:
         if char.isalpha():
             found = [(char, 0.0)]
         else:
             found = [(c, -SWAP_COST) for c in LOOKALIKES.get(char, "")]
-        if char == before or not char.isalpha():
+        if not found or shorten and (char == before or not char.isalpha()):
             found.append(("", -SKIP_COST))
         return found
 
-    def decode(self, written: str) -> str:
-        """The most probable reading of one written word (lower case)."""
+    def decode(self, written: str, shorten: bool = True) -> tuple[str, float]:
+        """The most probable reading of one written word (lower case), and its log-probability.
+
+        If ``shorten`` is set, repeated characters can be read as one and look-alikes as nothing.
+        """
         paths = {(0, 0): (0.0, "")}
         done, before = "", ""
         for i, char in enumerate(written):
             best: dict[tuple[int, int], tuple[float, str]] = {}
-            for letter, cost in self._readings(char, before):
+            for letter, cost in self._readings(char, before, shorten):
                 for (a, b), (score, text) in paths.items():
                     state, gain = (a, b), cost
                     if letter:
@@ -116,18 +122,32 @@ class Restorer:
             paths, before = best, char
             if i % WINDOW == WINDOW - 1:
                 state, (_, text) = max(paths.items(), key=lambda p: p[1][0])
-                done, paths = done + text, {state: (0.0, "")}
-        final = max(paths.items(), key=lambda p: p[1][0] + self.model[p[0][0]][p[0][1]][0])
-        return done + final[1][1]
+                done, paths = done + text, {state: (paths[state][0], "")}
+        score, text = max((score + self.model[a][b][0], text) for (a, b), (score, text) in paths.items())
+        return done + text, score
+
+    def word(self, token: str, shorten: bool = True) -> str:
+        """A token of text as a plain lower-case word; empty if it is a number or holds no letters.
 
-    def word(self, token: str) -> str:
-        """A token of text as a plain lower-case word; empty if it holds no letters."""
-        if (plain := PLAIN.fullmatch(token)) and not TRIPLED.search(plain[1]):
+        Look-alikes and repeated letters stay as written where that is the likelier reading.
+        """
+        if (plain := PLAIN.fullmatch(token)) and not (shorten and DOUBLED.search(plain[1])):
             return plain[1]
-        core = DECORATION.sub("", token)
-        if sum(map(str.isalpha, core)) < 2:
+        core = plain[1] if plain else DECORATION.sub("", token)
+        if sum(c.isalpha() or c in LOOKALIKES for c in core) < 2:
+            return ""
+        number = NUMBER.fullmatch(core)
+        word, score = self.decode(core, shorten and not number)
+        if number and score < -NUMBER_COST - DIGIT_COST * sum(map(str.isdigit, core)):
             return ""
-        return self.decode(core)
+        return word
+
+    def words(self, token: str) -> set[str]:
+        """The restored word and, as letters also double in plain words, the one with all its letters."""
+        found = {self.word(token)}
+        if not PLAIN.fullmatch(token) or DOUBLED.search(token):
+            found.add(self.word(token, shorten=False))
+        return found - {""}
 
     @staticmethod
     def tokens(text: str) -> list[str]:

@@ -49,8 +49,8 @@ class _Reader(dict):
     def __missing__(self, token: str) -> float:
         if len(self) >= CACHE:
             self.clear()
-        word = self.restorer.word(token)
-        found = self[token] = max(self.lexicon.get(m, 0.0) for m in _marks(word))
+        found = self[token] = max((self.lexicon.get(m, 0.0) for word in self.restorer.words(token)
+                                   for m in _marks(word)), default=0.0)
         return found
 
     def features(self, text: str) -> list[float]:
@@ -67,7 +67,7 @@ def _lexicon(rows: DataFrame, letters: np.ndarray, size: int) -> dict[str, float
         for batch in batches:
             seen = (Counter(), Counter())
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                words = set(map(restorer.word, set(restorer.tokens(text)))) - {""}
+                words = set().union(*map(restorer.words, set(restorer.tokens(text))))
                 seen[int(toxic)].update({m for w in words for m in _marks(w)})
             marks = list(seen[0] | seen[1])
             yield pd.DataFrame({"mark": marks, "clean": [seen[0][m] for m in marks],

@@ -63,6 +63,16 @@ def test_disguised_words_are_restored(spark):
     assert "i d i o t".replace(" ", "") in restorer.tokens("you i d i o t")
 
 
+def test_short_disguises_are_restored_and_numbers_are_not(spark):
+    # Disguised insults, made up for the test.
+    words = "the idiot and the moron took a good book from an ass in the room"
+    counts = characters.count_characters(spark.createDataFrame([(words,)] * 50, "text string"))
+    restorer = characters.Restorer(characters.log_probabilities(counts))
+    written = {"1d107": "idiot", "a55": "ass", "mooron": "moron", "iddiot": "idiot", "good": "good", "book": "book"}
+    assert {w for w, word in written.items() if word not in restorer.words(w)} == set()
+    assert not any(map(restorer.words, ["2024", "8", "..."]))
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "some words")], "doc_id long, text string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
