@@ -26,9 +26,12 @@ SWAP_COST = 1.0  # log-probability paid for reading a look-alike
 SKIP_COST = 2.5  # and for reading a character as nothing, about that of one more letter
 NUMBER_COST = 4.0  # log-probability paid for reading a token as a number
 DIGIT_COST = math.log(10)  # and for each of its digits
+JOIN_COST = 2.5  # and for reading two written words as one
 WINDOW = 64  # characters decoded before the best path is fixed
 
-SPACED = re.compile(r"(?<!\S)[^\s.\-_*](?:[ .\-_*][^\s.\-_*]){3,}(?!\S)")
+GAP = re.compile(r"[\s.\-_*]+")
+SPACED = re.compile(r"(?<!\S)[^\s.\-_*](?:[\s.\-_*]{1,3}[^\s.\-_*](?![^\s.\-_*,;:!?])){2,}(?=[.,;:!?]*(?!\S))")
+FIRST_LETTERS = str.maketrans({char: letters[0] for char, letters in LOOKALIKES.items()})
 PLAIN = re.compile(r"[\W_]*([^\W\d_]+)[\W_]*")
 DECORATION = re.compile(r"^([^\w\s])\1+|([^\w\s])\2+$|^[\"'(\[{]+|[\"')\]},.;:?!]+$")
 DOUBLED = re.compile(r"(.)\1")
@@ -87,11 +90,36 @@ def log_probabilities(counts: np.ndarray) -> np.ndarray:
     return np.log(triples / triples.sum(axis=-1, keepdims=True))
 
 
+class _Joins(dict):
+    """Whether two words are likelier one: by the last two letters of one and the first two of the next."""
+
+    def __init__(self, model: list):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, around: tuple[str, str]) -> bool:
+        left, right = (part.translate(FIRST_LETTERS) for part in around)
+        likelier = False
+        if left.isalpha() and right.isalpha():
+            a, b = ([0] + [letter_class(c) for c in left])[-2:]
+
+            def follow(a: int, b: int) -> float:
+                total = 0.0
+                for c in map(letter_class, right):
+                    total, a, b = total + self.model[a][b][c], b, c
+                return total
+
+            likelier = follow(a, b) - JOIN_COST > self.model[a][b][0] + follow(0, 0)
+        self[around] = likelier
+        return likelier
+
+
 class Restorer:
     """Restores disguised words under a character model."""
 
     def __init__(self, model: np.ndarray):
         self.model = model.tolist()
+        self.joins = _Joins(self.model)
 
     def _readings(self, char: str, before: str, shorten: bool) -> list[tuple[str, float]]:
         if char.isalpha():
@@ -111,7 +139,12 @@ class Restorer:
         done, before = "", ""
         for i, char in enumerate(written):
             best: dict[tuple[int, int], tuple[float, str]] = {}
-            for letter, cost in self._readings(char, before, shorten):
+            if char == " ":  # within a word or between two
+                best = dict(paths)
+                for (a, b), (score, text) in paths.items():
+                    if b and (gain := score + self.model[a][b][0]) > best.get((0, 0), (-math.inf, ""))[0]:
+                        best[0, 0] = (gain, text + " ")
+            for letter, cost in self._readings(char, before, shorten) if char != " " else ():
                 for (a, b), (score, text) in paths.items():
                     state, gain = (a, b), cost
                     if letter:
@@ -119,7 +152,7 @@ class Restorer:
                         state, gain = (b, c), cost + self.model[a][b][c]
                     if score + gain > best.get(state, (-math.inf, ""))[0]:
                         best[state] = (score + gain, text + letter)
-            paths, before = best, char
+            paths, before = best, char if char != " " else before
             if i % WINDOW == WINDOW - 1:
                 state, (_, text) = max(paths.items(), key=lambda p: p[1][0])
                 done, paths = done + text, {state: (paths[state][0], "")}
@@ -149,11 +182,16 @@ class Restorer:
             found.add(self.word(token, shorten=False))
         return found - {""}
 
-    @staticmethod
-    def tokens(text: str) -> list[str]:
-        """Lower-case tokens of a text; letters spaced out one by one count as one token."""
+    def tokens(self, text: str) -> list[str]:
+        """Lower-case tokens of a text, and the words that its spaced or split letters may form."""
         text = text.lower()
-        if spaced := SPACED.findall(text):
-            joined = [re.sub(r"[ .\-_*]", "", run) for run in spaced]
-            return SPACED.sub(" ", text).split() + joined
-        return text.split()
+        found = text.split()
+        joined, last = [], -2
+        for i, (one, two) in enumerate(zip(found, found[1:])):
+            if self.joins[one[-2:], two[:2]]:
+                joined.append((joined.pop() if last == i - 1 else one) + two)
+                last = i
+        for run in SPACED.findall(text):
+            if any(map(str.isalpha, run)):
+                joined += self.decode(GAP.sub(" ", run), shorten=False)[0].split()
+        return found + joined

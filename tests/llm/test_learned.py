@@ -73,6 +73,17 @@ def test_short_disguises_are_restored_and_numbers_are_not(spark):
     assert not any(map(restorer.words, ["2024", "8", "..."]))
 
 
+def test_spaced_and_split_words_are_restored(spark):
+    # Disguised insults, made up for the test.
+    words = "you are such a moron and this is stupid trash that you said to a friend"
+    counts = characters.count_characters(spark.createDataFrame([(words,)] * 50, "text string"))
+    restorer = characters.Restorer(characters.log_probabilities(counts))
+    for text, want in [("such a m o r o n", {"a", "moron"}), ("y o u a r e t r a s h", {"you", "are", "trash"}),
+                       ("m  o  r  o  n", {"moron"}), ("this is stu pid", {"stupid"}), ("a m.o.r.o.n.", {"moron"})]:
+        assert want <= set().union(*map(restorer.words, restorer.tokens(text))), text
+    assert restorer.tokens("this is a friend") == ["this", "is", "a", "friend"]
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "some words")], "doc_id long, text string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
