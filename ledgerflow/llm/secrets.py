@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import automata
 from ledgerflow.llm.automata import Automaton
-from ledgerflow.llm.common import id_and_text, pick_rows, ship_by_value
+from ledgerflow.llm.common import id_and_text, ship_by_value
 
 WORDS = ("passw", "secret", "token", "api")  # one of them is part of every assignment
 ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -84,26 +85,38 @@ def other_strings(text: str, known: list[tuple[int, int, str, str]]) -> Iterator
             yield match
 
 
-def fit_secrets(docs: DataFrame, max_rows: int = 50_000, max_examples: int = 1000,
-                id_col: str = "doc_id", text_col: str = "text") -> SecretModel:
-    """Infer the formats of known secrets in at most ``max_rows`` documents.
+def _place(value: str) -> tuple[str, str]:
+    """Where a value stands in an order that has nothing to do with its format."""
+    return blake2b(value.encode(), digest_size=8).hexdigest(), value
 
-    Of each kind at most ``max_examples`` values are learned from. One value in twenty may fall
-    below the limit that its kind then sets. Kinds without 20 values are left out.
+
+def fit_secrets(docs: DataFrame, max_examples: int = 1000, id_col: str = "doc_id",
+                text_col: str = "text") -> SecretModel:
+    """Infer the formats of the known secrets of all documents.
+
+    Of each kind at most ``max_examples`` values are learned from, picked by a hash of the value.
+    One value in twenty may fall below the limit that its kind then sets. Kinds without 20 values
+    are left out.
     """
     ship_by_value(automata.__name__, __name__)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first: dict[str, set[str]] = {kind: set() for kind in KINDS}
         for batch in batches:
-            yield pd.DataFrame([(kind, value[:READ]) for text in batch["text"]
-                                for _, _, kind, value in known_secrets(text)],
-                               columns=["kind", "value"])
-
-    values = pick_rows(id_and_text(docs, id_col, text_col), max_rows).select("text").mapInPandas(
-        run, "kind string, value string").distinct().checkpoint()
+            for text in batch["text"]:
+                for _, _, kind, value in known_secrets(text):
+                    first[kind].add(value[:READ])
+            for kind, values in first.items():
+                if len(values) > max_examples:
+                    first[kind] = set(sorted(values, key=_place)[:max_examples])
+        yield pd.DataFrame([(kind, _place(value)[0], value) for kind, values in first.items() for value in values],
+                           columns=["kind", "place", "value"])
+
+    values = id_and_text(docs, id_col, text_col).select("text").mapInPandas(
+        run, "kind string, place string, value string").distinct().checkpoint()
     model = SecretModel()
     for kind in KINDS:
-        picked = (values.filter(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value")
+        picked = (values.filter(F.col("kind") == kind).orderBy("place", "value")
                   .limit(max_examples).collect())
         shapes = [shape(row["value"]) for row in picked]
         if len(shapes) >= 20:

@@ -93,3 +93,11 @@ def test_strings_in_the_format_of_known_secrets_are_found(spark):
     assert found[100] == [("like_access", 0, 20)]
     assert found[101] == found[102] == found[103] == []
     assert secrets.find_secrets(docs.filter(F.lit(False)), secrets.fit_secrets(docs.limit(0))).count() == 0
+
+
+def test_formats_of_rare_secrets_are_learned(spark):
+    # Made-up keys in one document of 5,000.
+    key = F.concat(F.lit("key AKIA"), F.upper(F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 16)))
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"),
+                                       F.when(F.col("id") % 5000 == 0, key).otherwise("plain words").alias("text"))
+    assert "access" in secrets.fit_secrets(docs).formats
