@@ -17,6 +17,10 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id and the text, a null text read as empty; other columns cannot clash."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),

@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (decontamination, exact_dedup, language, line_dedup, packing, pii, secrets,
-                            simhash, token_counts, toxicity)
-from ledgerflow.llm.common import documents, fold, labels
+from ledgerflow.llm import (decontamination, exact_dedup, fill_in_middle, language, line_dedup, packing, pii,
+                            secrets, simhash, token_counts, toxicity, vector_codes, vector_links)
+from ledgerflow.llm.common import documents, embeddings, fold, labels
 from ledgerflow.llm.tokens import read_vocabulary
 from ledgerflow.session import ensure_checkpoint_dir, new_run_dir
 
@@ -114,3 +114,30 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"),
                        language.language(F.col("text"), model).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate vectors within each label, at a cosine of 0.93 or more."""
+    ensure_checkpoint_dir(spark)
+    return vector_links.linked_vectors(embeddings(spark, data_dir), cosine=0.93)
+
+
+def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is arranged for fill-in-the-middle training.
+
+    Texts are given as digests: of the training text, and of the original rebuilt from it.
+    """
+    made = fill_in_middle.with_restored(fill_in_middle.fill_in_middle(documents(spark, data_dir), seed=42))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as eight bytes, with its squared error and that of all vectors of its label."""
+    ensure_checkpoint_dir(spark)
+    coded, books = vector_codes.compress_vectors(embeddings(spark, data_dir))
+    coded = coded.checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
