@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Error codes reported by the rules and jobs; 100 marks a failed lookup, -1476 a zero divisor.
+# Error codes reported by the rules and jobs; 100 marks a failed lookup, -1476 a zero divisor and
+# -1 a key that exists already.
 DOCTOR_NOT_FOUND = -20001
 WRONG_CONTRACT = -20002
 BED_OCCUPIED = -20005
@@ -26,6 +27,7 @@ INVALID_MANAGER = -20103
 NO_ORDERS = -20400
 LOOKUP_FAILED = 100
 ZERO_DIVISOR = -1476
+KEY_EXISTS = -1
 
 
 class RuleViolation(Exception):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import format_timestamp, as_total, format_money, month_start, whole_days
+from ledgerflow.operators.changes import DELETE, latest_change
 from ledgerflow.operators.intervals import BED
 from ledgerflow.operators.ordering import day_chunk, running_total
 from ledgerflow.operators.relational import distinct_rows, lookup_exactly_one, lookup_summary
@@ -162,6 +163,49 @@ def medication_charge_rows(h: dict[str, DataFrame], scale: int = 2) -> DataFrame
         "dose_cost", "dosage", "line_cost", "subtotal")
 
 
+def charge_adjustments(h: dict[str, DataFrame], changes: DataFrame, scale: int = 2) -> DataFrame:
+    """Stays whose medication charge changes once ``changes`` to the doses are taken in.
+
+    Only changed doses are priced twice: their old lines are taken off a stay's sum and their new
+    ones put on it, as are counts of lines without a price. Charges as delivered are summed for
+    the stays that these lines belong to, not for all.
+    """
+    latest = latest_change(changes.distinct(), "administration_id")
+    dose = ["prescription_id", "dose_given"]
+    old = distinct_rows(h["administrations_rows"].join(latest, "administration_id", "left_semi"),
+                        ["administration_id", *dose]).withColumn("sign", F.lit(-1))
+    new = latest.filter(F.col("op") != DELETE).select(
+        "administration_id", *[F.col("after")[c].alias(c) for c in dose], F.lit(1).alias("sign"))
+    unpriced = F.col("line_cost").isNull().cast("int")
+    moved = medication_lines({**h, "administrations": old.unionByName(new)}, scale).groupBy("admission_id").agg(
+        F.sum(F.col("sign") * F.coalesce("line_cost", F.lit(0))).alias("more"),
+        F.sum(F.col("sign") * unpriced).alias("more_unpriced")).filter("more <> 0 OR more_unpriced <> 0")
+    touched = {**h, "prescriptions": h["prescriptions"].join(moved, "admission_id", "left_semi")}
+    before = medication_lines(touched, scale).groupBy("admission_id").agg(
+        F.sum(F.coalesce("line_cost", F.lit(0))).alias("cost"), F.sum(unpriced).alias("unpriced"))
+    cost, nulls = F.coalesce("cost", F.lit(0)), F.coalesce("unpriced", F.lit(0))
+    return moved.join(before, "admission_id", "left").select(
+        "admission_id", F.when(nulls == 0, as_total(cost)).alias("charge_before"),
+        F.when(nulls + F.col("more_unpriced") == 0, as_total(cost + F.col("more"))).alias("charge_after"),
+    ).filter(~F.col("charge_before").eqNullSafe(F.col("charge_after"))).withColumn(
+        "adjustment", as_total(F.col("charge_after") - F.col("charge_before")))
+
+
+def lines_outside_stay(h: dict[str, DataFrame], scale: int = 2) -> DataFrame:
+    """Doses and exams dated before the entry or after the departure of the stay they are charged to."""
+    doses = medication_lines(h, scale, full=True).select(
+        F.lit("dose").alias("kind"), F.col("administration_id").alias("line_id"), "admission_id",
+        F.col("given_at").alias("happened_at"), F.col("line_cost").alias("amount"))
+    exams = h["exams"].select(
+        F.lit("exam").alias("kind"), F.col("exam_id").alias("line_id"), "admission_id",
+        F.col("examined_at").alias("happened_at"), as_total("exam_cost").alias("amount"))
+    stays = distinct_rows(h["admissions_rows"], ["admission_id", "admitted_at", "left_at"])
+    problem = F.when(F.col("happened_at") < F.col("admitted_at"), F.lit("before_entry")).when(
+        F.col("happened_at") > F.col("left_at"), F.lit("after_departure"))
+    return doses.unionByName(exams).join(stays, "admission_id").withColumn("problem", problem).filter(
+        "problem IS NOT NULL").select("kind", "line_id", "admission_id", "happened_at", "problem", "amount")
+
+
 def exam_charge_rows(h: dict[str, DataFrame], scale: int = 2) -> DataFrame:
     """Exam count and cost subtotal per stay; the subtotal is NULL when any cost is NULL."""
     return h["exams"].groupBy("admission_id").agg(
@@ -401,6 +445,17 @@ def medication_cost_outliers(spark: SparkSession, data_dir: str, factor: int = 3
     return cost_outliers(hospital_tables(spark, data_dir), factor)
 
 
+def medication_bill_adjustments(spark: SparkSession, data_dir: str, scale: int = 2) -> DataFrame:
+    """Stays whose medication charge the administration feed changes, and by how much."""
+    return charge_adjustments(hospital_tables(spark, data_dir), read_table(spark, data_dir, "administration_changes"),
+                              scale)
+
+
+def charges_outside_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses and exams dated outside the stay that they are charged to."""
+    return lines_outside_stay(hospital_tables(spark, data_dir))
+
+
 def exam_charges(spark: SparkSession, data_dir: str, scale: int = 2) -> DataFrame:
     """Exam count and cost subtotal per stay."""
     return exam_charge_rows(hospital_tables(spark, data_dir), scale)

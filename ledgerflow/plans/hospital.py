@@ -9,6 +9,7 @@ from ledgerflow.functions.expressions import (
     as_total, contains_text, is_active_exact, month_start, whole_days,
 )
 from ledgerflow.operators.intervals import BED, midnights_occupied, overlapping_stays
+from ledgerflow.operators.ordering import day_chunk, running_total
 from ledgerflow.operators.relational import distinct_rows, filter_contained
 from ledgerflow.sources.tables import read_table
 
@@ -42,6 +43,34 @@ def stay_days(admissions: DataFrame, start, end) -> DataFrame:
             .agg(F.sum(whole_days("admitted_at", "discharged_at")).cast("bigint").alias("days")))
 
 
+def readmissions(admissions: DataFrame, hours: int = 720) -> DataFrame:
+    """Discharges per reason, and those after which the patient was admitted again within ``hours``.
+
+    A patient's admissions up to each discharge, and up to ``hours`` after it, are counted by one
+    running count over time. Their difference tells whether a stay followed, so no stay meets
+    another one, and a patient with very many stays is counted day by day in parallel.
+    """
+    stays = distinct_rows(admissions.filter(F.col("patient_id").isNotNull()),
+                          ["admission_id", "patient_id", "reason", "admitted_at", "discharged_at"])
+    until = F.col("discharged_at") + F.make_interval(hours=F.lit(hours))
+    # A discharge dated before its own admission would find its own stay.
+    own = ((F.col("admitted_at") > F.col("discharged_at")) & (F.col("admitted_at") <= until)).cast("int")
+
+    def at(time, admitted: int, sign: int):
+        return F.struct(time.alias("time"), F.lit(admitted).alias("admitted"), F.lit(sign).alias("sign"))
+
+    points = stays.select("admission_id", "patient_id", "reason", own.alias("own"), F.explode(F.array(
+        at(F.col("admitted_at"), 1, 0), at(F.col("discharged_at"), 0, -1), at(until, 0, 1))).alias("p")).select(
+        "*", "p.*").drop("p").filter("time IS NOT NULL")
+    counted = running_total(points, ["patient_id"], [F.col("time").asc(), F.col("admitted").desc()], "admitted",
+                            day_chunk("time"), "admissions")
+    discharges = counted.filter("sign <> 0").groupBy("admission_id", "reason", "own").agg(
+        F.sum(F.col("sign") * F.col("admissions")).alias("later"))
+    back = F.count_if(F.col("later") > F.col("own"))
+    return discharges.groupBy("reason").agg(F.count("*").alias("discharges"), back.alias("readmitted"),
+                                            (back / F.count("*")).alias("rate"))
+
+
 def distinct_patients_by_reason(admissions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct patients per stored reason (copies cannot change a distinct count)."""
     return admissions.groupBy("reason").agg(F.approx_count_distinct("patient_id", rsd).alias("patients"))
@@ -208,3 +237,8 @@ def daily_bed_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def bed_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of stays whose occupancy of the same bed overlaps."""
     return double_bookings(read_table(spark, data_dir, "admissions"))
+
+
+def readmissions_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discharges per reason and the share of patients who were back within 30 days."""
+    return readmissions(read_table(spark, data_dir, "admissions"))

@@ -164,7 +164,7 @@ def test_clean_batch_is_written_and_a_failing_one_is_not(spark, sf01, tmp_path):
     from ledgerflow.sources.tables import read_table
     with pytest.raises(RuleViolation):
         order_batch_abort(spark, sf01, str(tmp_path / "bad"))
-    assert not (tmp_path / "bad" / "applied").exists()
+    assert not (tmp_path / "bad").exists()
     for table in ("staff", "customer_accounts"):
         read_table(spark, sf01, table).write.parquet(str(tmp_path / f"{table}.parquet"))
     deletes = read_table(spark, sf01, "order_changes").filter("op = 'DELETE'")
