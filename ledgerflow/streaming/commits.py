@@ -76,12 +76,18 @@ def read_committed(spark: SparkSession, out_dir: str, schema: T.StructType,
     return df
 
 
-def latest_committed(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame | None:
-    """The newest committed batch as a DataFrame, or None when nothing is committed."""
-    batches = _batches(spark, out_dir)
-    if not batches:
-        return None
-    return spark.read.schema(schema).parquet(batches[-1][1])
+def unseen(batch: DataFrame, out_dir: str, batch_id: int, schema: T.StructType, key: str = "seq") -> DataFrame:
+    """One row per ``key`` of a micro-batch, without keys committed by earlier batches.
+
+    The committed output itself tells what has been seen, so no state is kept for it. Only keys
+    between the batch's smallest and largest are looked up; Parquet statistics skip the rest.
+    The batch's own earlier attempts don't count, so a replayed batch gives the same rows.
+    """
+    from pyspark.sql import functions as F
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    earlier = read_committed(batch.sparkSession, out_dir, schema, with_batch=True).filter(
+        (F.col("batch_id") < batch_id) & F.col(key).between(low, high)).select(key)
+    return batch.dropDuplicates([key]).join(earlier, key, "left_anti")
 
 
 def last_value(spark: SparkSession, out_dir: str, schema: T.StructType, col: str):

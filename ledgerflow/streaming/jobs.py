@@ -3,8 +3,8 @@
 All jobs take a landing folder of Parquet files (``source_dir``), an output folder and a
 checkpoint folder. ``available_now=True`` processes what has landed in as many
 micro-batches as ``max_files_per_trigger`` allows and stops; a later run with the same
-checkpoint resumes after the last committed micro-batch. Repeated ``seq`` values are
-dropped by Spark's streaming de-duplication, whose state is checkpointed with the query.
+checkpoint resumes after the last committed micro-batch. Repeated ``seq`` values are found in
+the committed output, so streaming state doesn't grow with the feed.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ledgerflow.functions.expressions import truncate_time
 from ledgerflow.operators.audit import (
@@ -26,7 +26,7 @@ from ledgerflow.operators.ordering import number_rows
 from ledgerflow.operators.rules import BED_OCCUPIED
 from ledgerflow.plans.validation import VERDICT_COLUMNS, order_change_verdicts
 from ledgerflow.sources.tables import LONG, SCHEMAS, TOTAL
-from ledgerflow.streaming.commits import commit_batch, last_value, latest_committed, read_committed
+from ledgerflow.streaming.commits import commit_batch, last_value, read_committed, unseen
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -39,7 +39,7 @@ def _source(spark: SparkSession, source_dir: str, schema: T.StructType, max_file
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
-    """Keep large streaming state (seen seqs, per-key state) in RocksDB unless configured.
+    """Keep per-key streaming state in RocksDB unless configured.
 
     Changelog checkpointing makes each micro-batch upload only the state changes instead of
     a full snapshot of the state.
@@ -74,22 +74,23 @@ def stream_validate(spark: SparkSession, source_dir: str, schema: T.StructType,
                     max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Route arriving changes to ``accepted`` and ``rejected`` outputs.
 
-    ``judge`` turns a micro-batch into rows with an ``accepted`` column (and any code
-    columns); repeated ``key`` values are dropped across micro-batches first. Each output
-    is committed once per micro-batch. Returns the union of both outputs committed so far.
+    ``judge`` turns a micro-batch into rows with an ``accepted`` column (and any code columns);
+    ``key`` values that an earlier micro-batch has judged are left out. The verdicts of a
+    micro-batch are committed first, and both outputs are made from them, so no interruption can
+    judge a change twice. Returns the verdicts committed so far.
     """
-    _use_rocksdb(spark)
-    changes = _source(spark, source_dir, schema, max_files_per_trigger).dropDuplicates([key])
+    changes = _source(spark, source_dir, schema, max_files_per_trigger)
+    verdicts = f"{out_dir}/verdicts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        v = judge(batch).persist()
-        commit_batch(v.filter("accepted"), f"{out_dir}/accepted", batch_id, verdict_schema)
-        commit_batch(v.filter("NOT accepted"), f"{out_dir}/rejected", batch_id, verdict_schema)
-        v.unpersist()
+        fresh = unseen(batch, verdicts, batch_id, verdict_schema, key)
+        path = commit_batch(judge(fresh), verdicts, batch_id, verdict_schema)
+        judged = batch.sparkSession.read.schema(verdict_schema).parquet(path)
+        commit_batch(judged.filter("accepted"), f"{out_dir}/accepted", batch_id, verdict_schema)
+        commit_batch(judged.filter("NOT accepted"), f"{out_dir}/rejected", batch_id, verdict_schema)
 
     _run(changes, checkpoint_dir, handle, available_now)
-    return read_committed(spark, f"{out_dir}/accepted", verdict_schema).unionByName(
-        read_committed(spark, f"{out_dir}/rejected", verdict_schema))
+    return read_committed(spark, verdicts, verdict_schema)
 
 
 def stream_order_validation(spark: SparkSession, source_dir: str, staff: DataFrame, customers: DataFrame,
@@ -111,8 +112,7 @@ def stream_order_validation(spark: SparkSession, source_dir: str, staff: DataFra
 
 def _stream_log(spark: SparkSession, source_dir: str, feed: str, rows_of, schema: T.StructType,
                 log_dir: str, checkpoint_dir: str, max_files: int | None, available_now: bool) -> DataFrame:
-    _use_rocksdb(spark)
-    changes = _source(spark, source_dir, SCHEMAS[feed], max_files).dropDuplicates(["seq"])
+    changes = _source(spark, source_dir, SCHEMAS[feed], max_files)
 
     # The largest id so far is read from storage once per run, then carried from batch to
     # batch: each committed batch's own maximum is the next starting point.
@@ -121,7 +121,8 @@ def _stream_log(spark: SparkSession, source_dir: str, feed: str, rows_of, schema
     def handle(batch: DataFrame, batch_id: int) -> None:
         if top["id"] is None:
             top["id"] = int(last_value(spark, log_dir, schema, "log_id") or 0)
-        numbered = number_rows(rows_of(batch), "seq", "log_id", start=top["id"] + 1)
+        fresh = unseen(rows_of(batch), log_dir, batch_id, schema)
+        numbered = number_rows(fresh, "seq", "log_id", start=top["id"] + 1)
         path = commit_batch(numbered.select(*schema.fieldNames()), log_dir, batch_id, schema)
         written = spark.read.schema(schema).parquet(path).agg(F.max("log_id").alias("m")).first()["m"]
         if written is not None:
@@ -149,27 +150,32 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("hour", T.TimestampNTZType()), T.StructField("op", T.StringType()),
     T.StructField("changes", LONG), T.StructField("total_after", TOTAL),
 ])
+COUNTED_SCHEMA = T.StructType([
+    T.StructField("seq", LONG), T.StructField("hour", T.TimestampNTZType()), T.StructField("op", T.StringType()),
+    T.StructField("total", TOTAL),
+])
 
 
 def stream_changes_per_hour(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Distinct order changes and summed after-totals per event-time hour and operation.
 
-    No watermark is set, so a change of any lateness still counts in its own hour; the
-    aggregation state is one row per (hour, op). Each micro-batch commits the complete
-    current table, and the newest committed batch is the result.
+    Each micro-batch commits which changes it counts, then their sums per hour and operation. The
+    result adds up the sums of all micro-batches, so a change of any lateness counts in its own hour.
     """
-    _use_rocksdb(spark)
-    changes = _source(spark, source_dir, SCHEMAS["order_changes"], max_files_per_trigger).dropDuplicates(["seq"])
-    counts = (changes.groupBy(truncate_time("changed_at", "hour").alias("hour"), "op")
-              .agg(F.count("*").alias("changes"), F.sum("after.total").cast(TOTAL).alias("total_after")))
+    changes = _source(spark, source_dir, SCHEMAS["order_changes"], max_files_per_trigger).select(
+        "seq", truncate_time("changed_at", "hour").alias("hour"), "op", F.col("after.total").cast(TOTAL).alias("total"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch, out_dir, batch_id, HOURLY_SCHEMA)
+        counted = f"{out_dir}/counted"
+        path = commit_batch(unseen(batch, counted, batch_id, COUNTED_SCHEMA), counted, batch_id, COUNTED_SCHEMA)
+        sums = batch.sparkSession.read.schema(COUNTED_SCHEMA).parquet(path).groupBy("hour", "op").agg(
+            F.count("*").alias("changes"), F.sum("total").cast(TOTAL).alias("total_after"))
+        commit_batch(sums, f"{out_dir}/sums", batch_id, HOURLY_SCHEMA)
 
-    _run(counts, checkpoint_dir, handle, available_now, output_mode="complete")
-    latest = latest_committed(spark, out_dir, HOURLY_SCHEMA)
-    return latest if latest is not None else spark.createDataFrame([], HOURLY_SCHEMA)
+    _run(changes, checkpoint_dir, handle, available_now)
+    return read_committed(spark, f"{out_dir}/sums", HOURLY_SCHEMA).groupBy("hour", "op").agg(
+        F.sum("changes").alias("changes"), F.sum("total_after").cast(TOTAL).alias("total_after"))
 
 
 def _upsert_schema(feed: str, key: str) -> T.StructType:
@@ -241,63 +247,65 @@ def current_snapshot(spark: SparkSession, snapshot: DataFrame, upsert_dir: str,
 
 # Bed occupancy: per-bed state machine over claims and releases.
 
-# Events of a bed sorted by (time, kind, stay), with the occupant after each event.
-BED_STATE_SCHEMA = "times array<bigint>, kinds array<int>, sids array<bigint>, occupants array<bigint>"
 BED_OUTPUT_SCHEMA = "admission_id bigint, accepted boolean, error_code int"
+DAY = 86_400_000_000  # microseconds
 
 
-def _apply(kind: int, sid: int, occupant):
-    """One step of the bed state machine: (occupant after the event, verdict of a claim)."""
-    if kind == 1:
-        return (sid, True) if occupant is None else (occupant, False)
-    return (None if occupant == sid else occupant), None
+def _replay(events: list[tuple[int, int, int]], occupant: int | None) -> tuple[dict[int, bool], int | None]:
+    """(verdict of each claim, occupant at the end) of events (time, 0 release or 1 claim, stay)."""
+    verdicts = {}
+    for _, claim, stay in events:
+        if claim:
+            verdicts[stay] = occupant is None
+            occupant = stay if occupant is None else occupant
+        elif occupant == stay:
+            occupant = None
+    return verdicts, occupant
 
 
-def _bed_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a bed's new events into its state and re-judge the claims they can affect.
+class BedOccupancy(StatefulProcessor):
+    """The occupant of one bed at the end of each day that has events, and those days' events.
 
-    Events stay in state sorted by (time, release before claim, stay), each with the
-    occupant after it, so an event arriving out of time order is still applied in time
-    order: the replay restarts at the earliest new event from the occupant stored just
-    before it, and only verdicts of claims from there on are emitted. Copies of an event
-    are stored once.
+    New events are replayed from the start of their day, from the occupant that the day before left.
+    The replay goes on to later days only while their first occupant differs from before, so an event
+    that arrives late reads the days that it can affect and no others.
     """
-    import bisect
-
-    if state.exists:
-        times, kinds, sids, occupants = (list(x) for x in state.get)
-    else:
-        times, kinds, sids, occupants = [], [], [], []
-    keys = list(zip(times, kinds, sids))
-    known = {(k, s) for _, k, s in keys}
-    first_new = None
-    for pdf in batches:
-        for t, k, s in zip(pdf["t"].tolist(), pdf["kind"].tolist(), pdf["sid"].tolist()):
-            k, s, t = int(k), int(s), int(t)
-            if (k, s) in known:
-                continue
-            known.add((k, s))
-            i = bisect.bisect_left(keys, (t, k, s))
-            keys.insert(i, (t, k, s))
-            occupants.insert(i, None)
-            # Positions at or after an insertion shift by one, so the minimum stays valid.
-            first_new = i if first_new is None else min(first_new, i)
-    if first_new is None:
-        return
-    occupant = occupants[first_new - 1] if first_new > 0 else None
-    out_sids, out_ok = [], []
-    for i in range(first_new, len(keys)):
-        _, k, s = keys[i]
-        occupant, verdict = _apply(k, s, occupant)
-        occupants[i] = occupant
-        if verdict is not None:
-            out_sids.append(s)
-            out_ok.append(verdict)
-    state.update(([k[0] for k in keys], [k[1] for k in keys], [k[2] for k in keys], occupants))
-    out = pd.DataFrame({"admission_id": pd.Series(out_sids, dtype="int64"),
-                        "accepted": pd.Series(out_ok, dtype="bool")})
-    out["error_code"] = pd.array([None if ok else BED_OCCUPIED for ok in out_ok], dtype="Int32")
-    yield out
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.days = handle.getMapState(
+            "days", "day bigint", "times array<bigint>, claims array<int>, stays array<bigint>, occupant bigint")
+        self.known = handle.getValueState("known", "days array<bigint>")  # in ascending order
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        arrived: dict[int, set] = {}
+        for part in rows:
+            for event in zip(part["t"].tolist(), part["kind"].tolist(), part["sid"].tolist(), strict=True):
+                arrived.setdefault(event[0] // DAY, set()).add(event)
+        known = list(self.known.get()[0]) if self.known.exists() else []
+        days = sorted({*known, *arrived})
+        at = days.index(min(arrived))
+        occupant = self.days.getValue((days[at - 1],))[3] if at else None
+        verdicts: dict[int, bool] = {}
+        last = max(arrived)
+        for day in days[at:]:
+            stored = self.days.getValue((day,)) if self.days.containsKey((day,)) else ([], [], [], None)
+            events = sorted({*zip(*stored[:3], strict=True), *arrived.get(day, ())})
+            found, occupant = _replay(events, occupant)
+            verdicts |= found
+            if day in arrived or occupant != stored[3]:
+                times, claims, stays = (list(x) for x in zip(*events, strict=True))
+                self.days.updateValue((day,), (times, claims, stays, occupant))
+            if day >= last and occupant == stored[3] and day in known:
+                break
+        if len(days) > len(known):
+            self.known.update((days,))
+        yield pd.DataFrame({
+            "admission_id": pd.Series(list(verdicts), dtype="int64"),
+            "accepted": pd.Series(list(verdicts.values()), dtype="bool"),
+            "error_code": pd.array([None if ok else BED_OCCUPIED for ok in verdicts.values()], dtype="Int32")})
+
+    def close(self) -> None:
+        pass
 
 
 def _ship_by_value() -> None:
@@ -340,8 +348,8 @@ def stream_bed_occupancy(spark: SparkSession, source_dir: str, out_dir: str, che
             F.when(F.col("left_at").isNotNull(), F.struct(micros("left_at").alias("t"), F.lit(0).alias("kind"))),
         )).alias("e")).filter(F.col("e").isNotNull()).select("room_id", "bed_id", "sid", "e.t", "e.kind")
     _ship_by_value()
-    verdicts = events.groupBy("room_id", "bed_id").applyInPandasWithState(
-        _bed_state_fn, BED_OUTPUT_SCHEMA, BED_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    verdicts = events.groupBy("room_id", "bed_id").transformWithStateInPandas(
+        BedOccupancy(), BED_OUTPUT_SCHEMA, outputMode="update", timeMode="none")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         commit_batch(batch, out_dir, batch_id, VERDICT_BATCH_SCHEMA)

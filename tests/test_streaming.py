@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import random
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +65,7 @@ def test_validation_stream_equals_batch(spark, data, base):
     out = run_twice(writers, lambda: jobs.stream_order_validation(
         spark, f"{base}/in", staff, customers, f"{base}/out", f"{base}/cp", max_files_per_trigger=1))
     assert_same_rows(spark_rows(out), duck_rows(duck(sf01), SQL["order_change_validation"]), "stream validation")
+    assert not os.path.exists(f"{base}/cp/state")  # copies are found without streaming state
     accepted = spark.read.parquet(*[p for p in [f"{base}/out/accepted"]], recursiveFileLookup=True)
     assert accepted.filter(~F.col("accepted")).count() == 0
 
@@ -129,3 +133,66 @@ def test_snapshot_stream_versions(spark, sf01, base):
     from ledgerflow.streaming.commits import committed_batches
     assert len(committed_batches(spark, f"{base}/ups/versions")) >= 2
     assert_same_rows(spark_rows(out), duck_rows(duck(sf01), SQL["administration_snapshot_merge"]), "versions")
+
+
+class Days(dict):
+    """Stands in for a map state and notes which days are read."""
+
+    def __init__(self):
+        super().__init__()
+        self.read = set()
+
+    def containsKey(self, key):
+        return key in self
+
+    def getValue(self, key):
+        self.read.add(key[0])
+        return self[key]
+
+    def updateValue(self, key, value):
+        self[key] = value
+
+
+class Known:
+    def __init__(self):
+        self.value = None
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_late_bed_events_replay_few_days():
+    rng = random.Random(1)
+    events = []  # made-up claims and releases of one bed over 60 days
+    for stay in range(400):
+        start = rng.randrange(60 * 24)
+        events.append((start, 1, stay))
+        if rng.random() < 0.9:
+            events.append((start + rng.randint(-2, 50), 0, stay))
+    hour = jobs.DAY // 24
+    events = [(t * hour, kind, stay) for t, kind, stay in events]
+    bed = jobs.BedOccupancy()
+    bed.days, bed.known, found = Days(), Known(), {}
+
+    def arrive(batch):
+        bed.days.read.clear()
+        frame = pd.DataFrame(batch, columns=["t", "kind", "sid"])
+        for out in bed.handleInputRows(None, iter([frame]), None):
+            found.update(zip(out["admission_id"], out["accepted"], strict=True))
+
+    order = rng.sample(events, len(events))
+    for i in range(0, len(order), 40):
+        arrive(order[i:i + 40])
+        assert found == jobs._replay(sorted(order[:i + 40]), None)[0]
+    arrive([(59 * 24 * hour, 1, 1000)])
+    assert min(bed.days.read) >= 58
+    arrive(order[:5] + order[:5])  # copies change nothing
+    late = {**found}
+    arrive([(hour, 0, 2000)])  # a release by a stay that holds nothing
+    assert found == late and max(bed.days.read) <= 2
