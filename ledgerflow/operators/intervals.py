@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import ts
+from ledgerflow.operators.ordering import running_total
 
 BED = ["room_id", "bed_id"]
 
@@ -83,28 +84,53 @@ def replay_bed_claims(stays: DataFrame) -> DataFrame:
     return reached.select(F.col("sid").alias("admission_id"))
 
 
+def covering_ranges(first: Column, last: Column, levels: int) -> Column:
+    """Ranges (level, part) that cover the whole numbers from ``first`` to ``last`` exactly once.
+
+    Part p of level k holds the 2^k numbers from p * 2^k on. At most two parts are taken per level,
+    so their number grows with the logarithm of the length. ``last - first`` must be below 2^levels.
+    """
+    parts = []
+    for level in range(levels + 1):
+        low, high = -F.shiftright(-first, level), F.shiftright(last + 1, level)
+        for part, odd in ((low, low), (high - 1, high)):
+            parts.append(F.when((low < high) & (F.pmod(odd, F.lit(2)) == 1), F.struct(
+                F.lit(level).alias("level"), part.alias("part"))))
+    return F.array_compact(F.array(*parts))
+
+
+def ranges_around(number: Column, levels: int) -> Column:
+    """The range (level, part) of every level that holds ``number``."""
+    return F.array(*[F.struct(F.lit(level).alias("level"), F.shiftright(number, level).alias("part"))
+                     for level in range(levels + 1)])
+
+
 def overlapping_stays(stays: DataFrame) -> DataFrame:
     """Pairs of stays whose occupancy of the same bed overlaps.
 
-    A stay occupies its bed from ``admitted_at`` to ``left_at`` (open without end). Each
-    stay is listed in every day it spans; the later-starting stay of a pair meets
-    the earlier one in its own first day, so each pair is found exactly once and only
-    stays present in the same bed and day are compared.
+    A stay occupies its bed from ``admitted_at`` to ``left_at`` (open without end). The days of a
+    stay are covered by a few ranges of 1, 2, 4, ... days. The later-starting stay of a pair looks
+    up the ranges around its first day and so meets each earlier stay still present exactly once;
+    rows per stay grow with the logarithm of its length.
     """
-    occ = stays.filter(F.col("left_at").isNull() | (F.col("left_at") > F.col("admitted_at")))
-    last_start = occ.agg(F.max("admitted_at").alias("m")).first()["m"]
-    if last_start is None:
-        last_start = dt.datetime(1970, 1, 1)
-    horizon = ts(last_start)
-    span_end = F.coalesce(F.col("left_at"), horizon)
-    a = occ.select(
+    occupied = stays.filter(F.col("left_at").isNull() | (F.col("left_at") > F.col("admitted_at")))
+    horizon = occupied.agg(F.min("admitted_at"), F.max("admitted_at")).first()
+    if horizon[0] is None:
+        horizon = (dt.datetime(1970, 1, 1),) * 2
+    levels = ((horizon[1] - horizon[0]).days + 1).bit_length()
+
+    def day(time: Column) -> Column:
+        return F.unix_date(F.to_date(time))
+
+    # No stay starts after the horizon, so later days can't matter.
+    end = F.least(day(F.coalesce("left_at", ts(horizon[1]))), day(ts(horizon[1])))
+    a = occupied.select(
         *BED, F.col("admission_id").alias("a_id"), F.col("admitted_at").alias("a_start"),
-        F.col("left_at").alias("a_end"),
-        F.explode(F.sequence(F.to_date("admitted_at"), F.to_date(span_end))).alias("bucket"))
-    b = occ.select(*BED, F.col("admission_id").alias("b_id"), F.col("admitted_at").alias("b_start"),
-                   F.col("left_at").alias("b_end"),
-                   F.to_date("admitted_at").alias("bucket"))
-    pairs = a.join(b, BED + ["bucket"]).filter(
+        F.col("left_at").alias("a_end"), F.explode(covering_ranges(day(F.col("admitted_at")), end, levels)).alias("days"))
+    b = occupied.select(*BED, F.col("admission_id").alias("b_id"), F.col("admitted_at").alias("b_start"),
+                        F.col("left_at").alias("b_end"),
+                        F.explode(ranges_around(day(F.col("admitted_at")), levels)).alias("days"))
+    pairs = a.select("*", "days.*").join(b.select("*", "days.*").drop("days"), [*BED, "level", "part"]).filter(
         ((F.col("a_start") < F.col("b_start"))
          | ((F.col("a_start") == F.col("b_start")) & (F.col("a_id") < F.col("b_id"))))
         & (F.col("a_end").isNull() | (F.col("a_end") > F.col("b_start"))))
@@ -117,20 +143,30 @@ def overlapping_stays(stays: DataFrame) -> DataFrame:
     )
 
 
-def midnights_occupied(stays: DataFrame, first_day: str, last_day: str) -> DataFrame:
-    """One row per stay and midnight ``t`` in [first_day, last_day] it occupies its bed.
+def _first_midnight(time: Column) -> Column:
+    """The day whose midnight is the first one at or after ``time``."""
+    day = F.to_date(time)
+    return F.when(time == day.cast("timestamp_ntz"), day).otherwise(F.date_add(day, 1))
+
+
+def occupancy_changes(stays: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """(room_id, bed_id, day, stays, beds): how a bed's midnight occupancy changes on a day.
 
-    A stay occupies midnight t when ``admitted_at`` <= t and ``left_at`` is NULL or later.
+    A stay occupies midnight t in [first_day, last_day] when ``admitted_at`` <= t and ``left_at`` is
+    NULL or later. ``stays`` is the change in the number of stays in the bed; ``beds`` is 1 when the
+    bed becomes occupied, -1 when it becomes free, else 0. A stay adds two changes, however long it
+    is; it ends on the day after ``last_day`` at the latest.
     """
-    lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
-    adm_day = F.to_date("admitted_at")
-    start = F.when(F.col("admitted_at") == adm_day.cast("timestamp_ntz"), adm_day).otherwise(
-        F.date_add(adm_day, 1))
-    left_day = F.to_date("left_at")
-    end = F.when(F.col("left_at").isNull(), hi).when(
-        F.col("left_at") == left_day.cast("timestamp_ntz"), F.date_sub(left_day, 1)).otherwise(left_day)
-    start, end = F.greatest(start, lo), F.least(end, hi)
-    return (stays.withColumn("_s", start).withColumn("_e", end)
-            .filter(F.col("_s") <= F.col("_e"))
-            .withColumn("day", F.explode(F.sequence("_s", "_e")))
-            .drop("_s", "_e"))
+    low, high = F.lit(first_day).cast("date"), F.date_add(F.lit(last_day).cast("date"), 1)
+    spans = stays.select(*BED, F.greatest(_first_midnight(F.col("admitted_at")), low).alias("start"),
+                         F.least(F.coalesce(_first_midnight(F.col("left_at")), high), high).alias("end"))
+    turns = spans.filter("start < end").select(*BED, F.explode(F.array(
+        F.struct(F.col("start").alias("day"), F.lit(1).alias("step")),
+        F.struct(F.col("end").alias("day"), F.lit(-1).alias("step")))).alias("turn")).select(*BED, "turn.*")
+    # NULL beds of one room count as one bed, so keys are compared with a value of their own.
+    per_day = turns.groupBy(*BED, "day").agg(F.sum("step").alias("stays")).filter("stays <> 0")
+    keyed = per_day.withColumn("bed", F.struct(*[F.coalesce(F.col(c), F.lit(-(1 << 63))).alias(c) for c in BED]))
+    summed = running_total(keyed, ["bed"], [F.col("day").asc()], "stays",
+                           F.shiftright(F.unix_date("day"), 8), "present")
+    before = F.col("present") - F.col("stays")
+    return summed.select(*BED, "day", "stays", ((F.col("present") > 0).cast("int") - (before > 0).cast("int")).alias("beds"))

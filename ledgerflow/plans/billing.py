@@ -18,6 +18,7 @@ from ledgerflow.operators.intervals import BED
 from ledgerflow.operators.ordering import day_chunk, running_total
 from ledgerflow.operators.relational import distinct_rows, lookup_exactly_one, lookup_summary
 from ledgerflow.operators.rules import NOT_ENOUGH_DATA, ZERO_DIVISOR
+from ledgerflow.session import new_run_dir
 from ledgerflow.sources.sinks import write_table
 from ledgerflow.sources.tables import read_table
 
@@ -94,8 +95,10 @@ def medication_lines(h: dict[str, DataFrame], scale: int = 2, full: bool = False
 
     ``line_cost`` = dose_cost x dose_given / dosage, exact decimal arithmetic rounded half away
     from zero; NULL for a NULL factor or a zero dosage. ``full`` keeps the time and giver of
-    each dose for itemised output.
+    each dose for itemised output. Lines that ``price_once`` has written are read instead.
     """
+    if "medication_lines" in h:
+        return h["medication_lines"]
     rx = h["prescriptions"].select("prescription_id", "admission_id", "medication_id",
                                    "medication_name", "dose_cost", "dosage")
     doses = (distinct_rows(h["administrations_rows"], ["administration_id", "prescription_id", "given_at",
@@ -106,6 +109,12 @@ def medication_lines(h: dict[str, DataFrame], scale: int = 2, full: bool = False
     return lines.withColumn("line_cost", as_total(F.round(cost, scale)))
 
 
+def price_once(h: dict[str, DataFrame], path: str, scale: int = 2) -> dict[str, DataFrame]:
+    """Write all priced medication lines to ``path``; what needs them later reads them from there."""
+    write_table(medication_lines(h, scale, full=True), path)
+    return {**h, "medication_lines": h["prescriptions"].sparkSession.read.parquet(path)}
+
+
 def medication_usage(h: dict[str, DataFrame], scale: int = 2) -> DataFrame:
     """Doses, amount given and priced cost per medication and month.
 
@@ -490,7 +499,8 @@ def render_exam_statement(spark: SparkSession, data_dir: str, admission_id: int
 def render_admission_bill(spark: SparkSession, data_dir: str, admission_id: int | None = None,
                           scale: int = 2) -> DataFrame:
     """Printable full bill text of every stay (or one)."""
-    h = hospital_tables(spark, data_dir, admission_id)
+    lines = f"{new_run_dir(spark, 'render_admission_bill')}/medication_lines"
+    h = price_once(hospital_tables(spark, data_dir, admission_id), lines, scale)
     return bill_text_lines(h, bill_rows(h, scale), scale)
 
 
@@ -498,13 +508,12 @@ def admission_bill(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                    admission_id: int | None = None, scale: int = 2) -> DataFrame:
     """Bills of every stay (or one), written with their printable text below ``out_dir``.
 
-    The bills table is written first and the text is rendered from the written table, so
-    the bill totals are computed once. Every text row carries ``admission_id`` and
+    The priced medication lines are written first, then the bills, and the text is rendered from
+    both, so each is computed once. Every text row carries ``admission_id`` and
     ``line_no``, so the text is written without a sort. Returns the written bills.
     """
-    from ledgerflow.session import new_run_dir
     out_dir = out_dir or new_run_dir(spark, "admission_bill")
-    h = hospital_tables(spark, data_dir, admission_id)
+    h = price_once(hospital_tables(spark, data_dir, admission_id), f"{out_dir}/medication_lines", scale)
     write_table(bill_rows(h, scale), f"{out_dir}/bills")
     written = spark.read.parquet(f"{out_dir}/bills")
     text = bill_text_lines(h, written, scale)

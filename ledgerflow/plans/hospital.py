@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import (
     as_total, contains_text, is_active_exact, month_start, whole_days,
 )
-from ledgerflow.operators.intervals import BED, midnights_occupied, overlapping_stays
+from ledgerflow.operators.intervals import BED, occupancy_changes, overlapping_stays
 from ledgerflow.operators.ordering import day_chunk, running_total
 from ledgerflow.operators.relational import distinct_rows, filter_contained
 from ledgerflow.sources.tables import read_table
@@ -158,13 +158,20 @@ def bed_types(beds: DataFrame) -> DataFrame:
 
 def bed_census(admissions: DataFrame, beds: DataFrame, first_day: str = CENSUS_FIRST,
                last_day: str = CENSUS_LAST) -> DataFrame:
-    """Beds occupied and stays present at each midnight, per bed type."""
+    """Beds occupied and stays present at each midnight, per bed type.
+
+    Changes of occupancy are summed over time per bed type. A stay thus costs two rows however
+    long it is, and only the result has a row per day.
+    """
     stays = admissions.dropDuplicates(["admission_id"]).select("admission_id", *BED, "admitted_at", "left_at")
-    typed = stays.join(bed_types(beds), BED, "left")
-    nights = midnights_occupied(typed, first_day, last_day)
-    per_bed = nights.groupBy("day", "bed_type", *BED).agg(F.count("*").alias("n"))
-    return (per_bed.groupBy("day", "bed_type")
-            .agg(F.count("*").alias("occupied_beds"), F.sum("n").cast("bigint").alias("stays")))
+    changes = occupancy_changes(stays, first_day, last_day).join(bed_types(beds), BED, "left")
+    per_day = changes.groupBy("bed_type", "day").agg(F.sum("beds").alias("beds"), F.sum("stays").alias("stays"))
+    # One row per day at most for each type.
+    days = Window.partitionBy("bed_type").orderBy("day")
+    counts = per_day.select("bed_type", "day", F.lead("day").over(days).alias("next"),
+                            F.sum("beds").over(days).alias("occupied_beds"), F.sum("stays").over(days).alias("stays"))
+    return counts.filter("occupied_beds > 0").select(
+        F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day"), "bed_type", "occupied_beds", "stays")
 
 
 def double_bookings(admissions: DataFrame) -> DataFrame:

@@ -198,3 +198,33 @@ def test_sql_commission_refuses_bad_arguments(spark, sf01):
         with pytest.raises(Exception, match=code):
             spark.sql(f"SELECT seller_net(employee_id, {args}) FROM lf_staff").collect()
     spark.sql("SELECT seller_net(1, NULL, NULL, 5)").collect()
+
+
+def test_ranges_cover_each_day_once_and_meet_there(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.operators.intervals import covering_ranges, ranges_around
+    spans = [(a, b) for a in range(-9, 9) for b in range(a, 12)]
+    rows = spark.createDataFrame(spans, "a int, b int").select("a", "b", covering_ranges(F.col("a"), F.col("b"), 5).alias("r"))
+    for row in rows.collect():
+        days = [day for level, part in row.r for day in range(part << level, part + 1 << level)]
+        assert sorted(days) == list(range(row.a, row.b + 1)) and len(row.r) <= 10
+    around = spark.range(1).select(ranges_around(F.lit(-3), 2)).first()[0]
+    assert [tuple(r) for r in around] == [(0, -3), (1, -2), (2, -1)]
+
+
+def test_long_stays_overlap_and_are_counted(spark):
+    import datetime as dt
+
+    from ledgerflow.operators.intervals import occupancy_changes, overlapping_stays
+    start = dt.datetime(2000, 1, 1, 12)
+    # Made-up stays: one open for decades, one of 9 years, and two short ones that touch.
+    stays = spark.createDataFrame([
+        (1, 1, 1, start, None), (2, 1, 1, start + dt.timedelta(days=900), start + dt.timedelta(days=4200)),
+        (3, 1, 1, start + dt.timedelta(days=9000), start + dt.timedelta(days=9001)),
+        (4, 1, 1, start + dt.timedelta(days=9001), start + dt.timedelta(days=9001, hours=2))],
+        "admission_id long, room_id long, bed_id long, admitted_at timestamp_ntz, left_at timestamp_ntz")
+    pairs = {tuple(r)[:2] for r in overlapping_stays(stays).collect()}
+    assert pairs == {(1, 2), (1, 3), (1, 4)}
+    changes = occupancy_changes(stays, "2000-01-01", "2030-12-31").orderBy("day").collect()
+    assert [(r.stays, r.beds) for r in changes] == [(1, 1), (1, 0), (-1, 0), (1, 0), (-1, 0), (-1, -1)]
