@@ -27,11 +27,9 @@ SKIP_COST = 2.5  # and for reading a character as nothing, about that of one mor
 NUMBER_COST = 4.0  # log-probability paid for reading a token as a number
 DIGIT_COST = math.log(10)  # and for each of its digits
 JOIN_COST = 2.5  # and for reading two written words as one
-WINDOW = 64  # characters decoded before the best path is fixed
 
 GAP = re.compile(r"[\s.\-_*]+")
-SPACED = re.compile(r"(?<!\S)[^\s.\-_*](?:[\s.\-_*]{1,3}[^\s.\-_*](?![^\s.\-_*,;:!?])){2,}(?=[.,;:!?]*(?!\S))")
-FIRST_LETTERS = str.maketrans({char: letters[0] for char, letters in LOOKALIKES.items()})
+SPACED = re.compile(r"(?<!\S)[^\s.\-_*](?:[\s.\-_*]+[^\s.\-_*](?![^\s.\-_*,;:!?])){2,}(?=[.,;:!?]*(?!\S))")
 PLAIN = re.compile(r"[\W_]*([^\W\d_]+)[\W_]*")
 DECORATION = re.compile(r"^([^\w\s])\1+|([^\w\s])\2+$|^[\"'(\[{]+|[\"')\]},.;:?!]+$")
 DOUBLED = re.compile(r"(.)\1")
@@ -90,28 +88,36 @@ def log_probabilities(counts: np.ndarray) -> np.ndarray:
     return np.log(triples / triples.sum(axis=-1, keepdims=True))
 
 
-class _Joins(dict):
-    """Whether two words are likelier one: by the last two letters of one and the first two of the next."""
+NO_LETTER = SIZE  # class of characters that can't be read as letters
 
-    def __init__(self, model: list):
-        super().__init__()
-        self.model = model
 
-    def __missing__(self, around: tuple[str, str]) -> bool:
-        left, right = (part.translate(FIRST_LETTERS) for part in around)
-        likelier = False
-        if left.isalpha() and right.isalpha():
-            a, b = ([0] + [letter_class(c) for c in left])[-2:]
+def _class_table() -> np.ndarray:
+    """Letter class by code point; a digit counts as the first letter it can be, a space as an edge.
+
+    Marks beside a gap are punctuation, whatever letter they look like.
+    """
+    table = np.array([letter_class(c) if c.isalpha() else NO_LETTER for c in map(chr, range(1 << 16))], dtype=np.uint8)
+    for char in filter(str.isdigit, LOOKALIKES):
+        table[ord(char)] = letter_class(LOOKALIKES[char][0])
+    table[ord(" ")] = 0
+    return table
 
-            def follow(a: int, b: int) -> float:
-                total = 0.0
-                for c in map(letter_class, right):
-                    total, a, b = total + self.model[a][b][c], b, c
-                return total
 
-            likelier = follow(a, b) - JOIN_COST > self.model[a][b][0] + follow(0, 0)
-        self[around] = likelier
-        return likelier
+CLASSES = _class_table()
+
+
+def joined_gaps(model: np.ndarray) -> np.ndarray:
+    """Whether reading the gap between two words as nothing is likelier than as a word edge.
+
+    Under a trigram model these two paths through the lattice differ only around the gap: the result
+    is indexed by the last two letters before it and the first two after it (0: the word is over).
+    """
+    edge = model[:, :, 0, None, None] + model[0, 0][None, None, :, None] + model[0][None, None]
+    none = model[:, :, :, None] + model[None] - JOIN_COST
+    likelier = np.zeros((SIZE + 1,) * 4, dtype=bool)
+    likelier[:SIZE, :SIZE, :SIZE, :SIZE] = none > edge
+    likelier[:, 0], likelier[:, :, 0] = False, False
+    return likelier
 
 
 class Restorer:
@@ -119,7 +125,7 @@ class Restorer:
 
     def __init__(self, model: np.ndarray):
         self.model = model.tolist()
-        self.joins = _Joins(self.model)
+        self.joins = joined_gaps(model)
 
     def _readings(self, char: str, before: str, shorten: bool) -> list[tuple[str, float]]:
         if char.isalpha():
@@ -135,37 +141,58 @@ class Restorer:
 
         If ``shorten`` is set, repeated characters can be read as one and look-alikes as nothing.
         """
-        paths = {(0, 0): (0.0, "")}
-        done, before = "", ""
-        for i, char in enumerate(written):
-            best: dict[tuple[int, int], tuple[float, str]] = {}
+        paths = {(0, 0): (0.0, None)}  # by the last two letters: log-probability and path
+        before = ""
+        for char in written:
+            best: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             if char == " ":  # within a word or between two
                 best = dict(paths)
-                for (a, b), (score, text) in paths.items():
-                    if b and (gain := score + self.model[a][b][0]) > best.get((0, 0), (-math.inf, ""))[0]:
-                        best[0, 0] = (gain, text + " ")
+                for (a, b), (score, path) in paths.items():
+                    if b and (gain := score + self.model[a][b][0]) > best.get((0, 0), (-math.inf,))[0]:
+                        best[0, 0] = (gain, (path, " "))
             for letter, cost in self._readings(char, before, shorten) if char != " " else ():
-                for (a, b), (score, text) in paths.items():
+                for (a, b), (score, path) in paths.items():
                     state, gain = (a, b), cost
                     if letter:
                         c = letter_class(letter)
                         state, gain = (b, c), cost + self.model[a][b][c]
-                    if score + gain > best.get(state, (-math.inf, ""))[0]:
-                        best[state] = (score + gain, text + letter)
+                    if score + gain > best.get(state, (-math.inf,))[0]:
+                        best[state] = (score + gain, (path, letter) if letter else path)
             paths, before = best, char if char != " " else before
-            if i % WINDOW == WINDOW - 1:
-                state, (_, text) = max(paths.items(), key=lambda p: p[1][0])
-                done, paths = done + text, {state: (paths[state][0], "")}
-        score, text = max((score + self.model[a][b][0], text) for (a, b), (score, text) in paths.items())
-        return done + text, score
+        score, path = max(((score + self.model[a][b][0], path) for (a, b), (score, path) in paths.items()),
+                          key=lambda found: found[0])
+        letters = []
+        while path:
+            path, letter = path
+            letters.append(letter)
+        return "".join(reversed(letters)), score
+
+    def _without_repeat(self, word: str, at: int) -> str:
+        """Of a word whose letters repeat at ``at`` only, the likelier of the two readings.
+
+        They differ in the letters up to two places after the repeat, so only these are compared.
+        """
+        classes = [0, 0, *map(letter_class, word), 0]
+        a, b, x, y, z = (*classes[at:at + 4], classes[at + 4] if at + 4 < len(classes) else None)
+        # Written a b x y z with b = x; the shorter reading leaves x out.
+        model = self.model
+        kept = model[a][b][x] + model[b][x][y]
+        dropped = model[a][b][y] - SKIP_COST
+        if z is not None:
+            kept, dropped = kept + model[x][y][z], dropped + model[b][y][z]
+        return word if kept >= dropped else word[:at] + word[at + 1:]
 
     def word(self, token: str, shorten: bool = True) -> str:
         """A token of text as a plain lower-case word; empty if it is a number or holds no letters.
 
         Look-alikes and repeated letters stay as written where that is the likelier reading.
         """
-        if (plain := PLAIN.fullmatch(token)) and not (shorten and DOUBLED.search(plain[1])):
-            return plain[1]
+        if plain := PLAIN.fullmatch(token):
+            repeat = shorten and DOUBLED.search(plain[1])
+            if not repeat:
+                return plain[1]
+            if not DOUBLED.search(plain[1], repeat.start() + 1):
+                return self._without_repeat(plain[1], repeat.start() + 1)
         core = plain[1] if plain else DECORATION.sub("", token)
         if sum(c.isalpha() or c in LOOKALIKES for c in core) < 2:
             return ""
@@ -177,6 +204,8 @@ class Restorer:
 
     def words(self, token: str) -> set[str]:
         """The restored word and, as letters also double in plain words, the one with all its letters."""
+        if token.isalpha() and not DOUBLED.search(token):
+            return {token}
         found = {self.word(token)}
         if not PLAIN.fullmatch(token) or DOUBLED.search(token):
             found.add(self.word(token, shorten=False))
@@ -186,11 +215,13 @@ class Restorer:
         """Lower-case tokens of a text, and the words that its spaced or split letters may form."""
         text = text.lower()
         found = text.split()
+        codes = np.frombuffer(f"  {' '.join(found)}  ".encode("utf-32-le", "replace"), dtype=np.uint32)
+        classes = CLASSES[np.minimum(codes, len(CLASSES) - 1)]
+        gaps = np.flatnonzero(codes[2:-2] == 32) + 2
         joined, last = [], -2
-        for i, (one, two) in enumerate(zip(found, found[1:])):
-            if self.joins[one[-2:], two[:2]]:
-                joined.append((joined.pop() if last == i - 1 else one) + two)
-                last = i
+        for i in np.flatnonzero(self.joins[classes[gaps - 2], classes[gaps - 1], classes[gaps + 1], classes[gaps + 2]]).tolist():
+            joined.append((joined.pop() if last == i - 1 else found[i]) + found[i + 1])
+            last = i
         for run in SPACED.findall(text):
             if any(map(str.isalpha, run)):
                 joined += self.decode(GAP.sub(" ", run), shorten=False)[0].split()

@@ -25,7 +25,7 @@ from ledgerflow.llm.common import fold, id_and_text, ship_by_value
 STEMS = range(3, 8)  # lengths of the word beginnings that carry evidence
 MIN_DOCS = 3  # toxic documents in which a word or stem must occur
 PRIOR = np.array([-6.0, 0.6, 0.3, 0.5])  # weights of the logistic model before it sees labels
-CACHE = 300_000  # words remembered per task
+CACHE = 500_000  # words remembered per task
 
 
 @dataclass
@@ -45,12 +45,13 @@ class _Reader(dict):
     def __init__(self, letters: np.ndarray, lexicon: dict[str, float]):
         super().__init__()
         self.restorer, self.lexicon = Restorer(letters), lexicon
+        self.starts = {mark.removeprefix("=")[:STEMS[0]] for mark in lexicon}  # others hold no evidence
 
     def __missing__(self, token: str) -> float:
         if len(self) >= CACHE:
             self.clear()
         found = self[token] = max((self.lexicon.get(m, 0.0) for word in self.restorer.words(token)
-                                   for m in _marks(word)), default=0.0)
+                                   if word[:STEMS[0]] in self.starts for m in _marks(word)), default=0.0)
         return found
 
     def features(self, text: str) -> list[float]:

@@ -1,6 +1,8 @@
 """Learned scores: accuracy on held-out documents, gradients, and odd inputs."""
 
+import itertools
 import os
+import random
 
 import numpy as np
 import pytest
@@ -84,6 +86,53 @@ def test_spaced_and_split_words_are_restored(spark):
     assert restorer.tokens("this is a friend") == ["this", "is", "a", "friend"]
 
 
+def made_up_model():
+    counts = np.random.default_rng(2).integers(0, 40, (characters.SIZE,) * 3) ** 2
+    return characters.log_probabilities(counts.astype(float))
+
+
+def path_score(model, text):
+    codes = [0, 0, *map(characters.letter_class, text), 0]
+    return sum(model[a][b][c] for a, b, c in zip(codes, codes[1:], codes[2:]))
+
+
+def test_decoder_finds_the_best_of_all_readings():
+    model, rng = made_up_model(), random.Random(3)
+    restorer = characters.Restorer(model)
+    for _ in range(400):
+        written = "".join(rng.choice("aabit107$") for _ in range(rng.randint(2, 7)))
+        readings = []
+        for i, char in enumerate(written):
+            letters = [(char, 0)] if char.isalpha() else [
+                (c, -characters.SWAP_COST) for c in characters.LOOKALIKES[char]]
+            if not char.isalpha() or i and char == written[i - 1]:
+                letters.append(("", -characters.SKIP_COST))
+            readings.append(letters)
+        scores = {}
+        for path in itertools.product(*readings):
+            text = "".join(c for c, _ in path)
+            scores[text] = max(scores.get(text, -np.inf), path_score(model, text) + sum(cost for _, cost in path))
+        found, score = restorer.decode(written)
+        assert score == pytest.approx(max(scores.values())) == pytest.approx(scores[found])
+        if written.isalpha():
+            assert scores[restorer.word(written)] == pytest.approx(score)
+
+
+def test_gaps_are_read_as_in_the_whole_lattice():
+    model, rng = made_up_model(), random.Random(4)
+    restorer = characters.Restorer(model)
+    for _ in range(300):
+        one, two = ("".join(rng.choice("abcé") for _ in range(rng.randint(1, 4))) for _ in range(2))
+        likelier = path_score(model, one + two) - characters.JOIN_COST > path_score(model, one) + path_score(model, two)
+        assert restorer.tokens(f"{one}\n {two}") == [one, two, *[one + two] * int(likelier)]
+
+
+def test_long_disguised_words_are_decoded_whole():
+    restorer = characters.Restorer(made_up_model())
+    word, score = restorer.decode("ab1" * 3000)
+    assert len(word) >= 6000 and np.isfinite(score)
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "some words")], "doc_id long, text string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
