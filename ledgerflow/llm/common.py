@@ -27,6 +27,11 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def row_key(doc_id: Column, text: Column) -> Column:
+    """A document's id as text or, where it has none, the digest of its text."""
+    return F.coalesce(doc_id.cast("string"), F.sha2(text, 256))
+
+
 def fold(id_col: str, folds: int) -> Column:
     """A stable fold number of each row, from the checksum of its id as text."""
     return F.crc32(F.col(id_col).cast("string")) % folds

@@ -151,3 +151,22 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark):
                                      "doc_id long, text string")
     assert [tuple(r) for r in corpus_pipeline.drop_exact_copies(spark, repeated, data).orderBy("doc_id").collect()] == [
         (2, "a b"), (4, "")]
+
+
+def test_pipeline_judges_documents_without_ids_one_by_one(spark):
+    data = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    passage = spark.read.parquet(f"{data}/benchmark.parquet").orderBy(F.length("text").desc()).first()["text"]
+    # Made-up documents, with columns named like the stages' own.
+    words = [f"word{i}" for i in range(400)]
+    near = [" ".join(words), " ".join(words[:-1] + ["other"])]
+    rows = [(None, near[0]), (None, near[1]), (None, "quite another text"), (None, f"see {passage} here"), (5, "x y z"),
+            (None, "x y z"), (None, "quite another text")]
+    docs = spark.createDataFrame([(i, t, "same", "same", 1) for i, t in rows],
+                                 "doc_id long, text string, kept_text string, digest string, key int")
+    left = docs
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies,
+                  corpus_pipeline.drop_benchmark_leaks):
+        left = stage(spark, left, data).checkpoint()
+    found = [(r.doc_id, r.text) for r in left.collect()]
+    assert len(found) == 3 and (5, "x y z") in found and (None, "quite another text") in found
+    assert sum(t in near for _, t in found) == 1 and left.columns == docs.columns

@@ -142,13 +142,39 @@ def test_leaks_with_several_words_changed_at_one_end(spark, size):
     docs = []
     for i, item in enumerate(items):
         other = [f"x{rng.randrange(10_000)}" for _ in range(changed)]
-        docs.append((i, "before " + " ".join(other + item[changed:] if i % 2 else item[:-changed] + other) + " after"))
+        docs.append((i, "before " + " ".join(other + item[changed:] if i % 2 else item[:-changed] + other) + " after" * size))
     bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
     found = decontamination.find_leaks(docs_of(spark, docs), bench).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(60)}
     assert all(0.8 <= r.similarity < 0.84 for r in found)
 
 
+def test_leaks_in_reordered_passages_and_without_ids(spark):
+    rng = random.Random(9)
+    items = [[f"w{rng.randrange(10_000)}" for _ in range(n)] for n in (90, 200, 200, 3000)]
+    docs = [((1 << 53) + 1 + i, ["before"] * 7 + item[len(item) // 2:] + item[:len(item) // 2] + ["after"] * 300)
+            for i, item in enumerate(items)]
+    docs += [(None, items[0]), (None, ["nothing", "to", "be", "found", "in", "here"]), (None, items[1])]
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(docs_of(spark, [(i, " ".join(w)) for i, w in docs]), bench).collect()
+    assert sorted(((r.doc_id or 0), r.item_id) for r in found) == [
+        (0, 0), (0, 1), *(((1 << 53) + 1 + i, i) for i in range(4))]
+    assert all(r.start == (7 if r.doc_id else 0) for r in found)
+
+
+def test_fingerprint_blocks_reach_every_pair_within_the_radius(spark):
+    from pyspark.sql import functions as F
+    rng = random.Random(10)
+    hashes = [[rng.getrandbits(64) - (1 << 63) for _ in range(n)] for n in (1, 2, 3, 50, 301)]
+    rows = spark.createDataFrame([(i, h) for i, hs in enumerate(hashes) for h in hs], "i int, h long")
+    for r in rows.groupBy("i").agg(decontamination.fingerprint(F.col("h")).alias("p")).collect():
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes[r.i]) > len(hashes[r.i]))
+        assert r.p % (1 << 64) == want
+    for _ in range(2000):
+        change = sum(1 << b for b in rng.sample(range(64), decontamination.RADIUS))
+        assert any(change >> 8 * i & 255 in decontamination.FLIPS for i in range(8))
+
+
 def test_empty_tables(spark):
     none = docs_of(spark, [])
     bench = spark.createDataFrame([], "item_id long, text string")
