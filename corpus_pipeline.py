@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import decontamination, exact_dedup, jobs, packing, simhash, toxicity
-from ledgerflow.llm.common import documents, labels
+from ledgerflow.llm.common import documents, labels, row_key
 from ledgerflow.session import ensure_checkpoint_dir, new_run_dir
 
 
@@ -25,26 +25,32 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     ensure_checkpoint_dir(spark)
     index = exact_dedup.DigestIndex(spark, new_run_dir(spark, "digest_index"))
     kept = exact_dedup.exact_duplicates(docs, index).filter("kept").select(
-        F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text")).distinct()
-    digest = F.sha2(F.encode(F.coalesce(docs["text"], F.lit("")), "UTF-8"), 256)
-    stay = docs.join(kept, (digest == kept["kept_text"]) & docs["doc_id"].eqNullSafe(kept["kept_id"]))
-    return stay.dropDuplicates(["kept_text"]).select(*[docs[c] for c in docs.columns])
+        F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("digest")).distinct()
+    digest = F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256)
+    # Documents travel as one column, so that their own columns can have any names.
+    rows = docs.select(digest.alias("digest"), F.struct("*").alias("document"))
+    return rows.join(kept, "digest").filter(F.col("document.doc_id").eqNullSafe(F.col("kept_id"))).dropDuplicates(
+        ["digest"]).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
+    """One document of each near-duplicate group, the one with the smallest id.
+
+    Documents without an id take part under a number made from their text, above usual ids.
+    """
     ensure_checkpoint_dir(spark)
-    kept = simhash.near_duplicates(docs, shingle_words=3, max_bits=2).filter(
-        F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    number = F.coalesce("doc_id", F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62))
+    kept = simhash.near_duplicates(docs.select(number.alias("doc_id"), "text"), shingle_words=3, max_bits=2).filter(
+        "doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, number == kept["kept_id"], "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of benchmark items."""
     ensure_checkpoint_dir(spark)
     leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    found = leaks.select(F.col("doc_id").alias("leak_id")).distinct()
-    return docs.join(found, docs["doc_id"] == found["leak_id"], "left_anti")
+    found = leaks.select(F.col("key").alias("leak_key")).distinct()
+    return docs.join(found, row_key(docs["doc_id"], F.coalesce(docs["text"], F.lit(""))) == found["leak_key"], "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
