@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import id_and_text
+from ledgerflow.llm.common import id_and_text, match_spans
 
 SPAN_TYPE = "array<struct<start:int,end:int>>"
 CONTEXT = 40  # characters before a span that are searched for context words
+BLOCK = 256  # characters; finding a place in a whole text would read all text before it
 
 
 @dataclass(frozen=True)
@@ -85,25 +86,9 @@ KINDS = (
 
 
 def _spans(text: Column, kind: Kind) -> Column:
-    """Valid matches of one kind as (start, end), in order; the end is exclusive.
-
-    The text between matches and the matches themselves, taken in turn, give each position.
-    """
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), matches.alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.lit(None).cast(SPAN_TYPE).alias("found"))
-
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.coalesce(F.length(pair["match"]), F.lit(0))
-        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        kept = F.when(pair["match"].isNotNull() & kind.valid(pair["match"]),
-                      F.concat(F.coalesce(state["found"], F.array().cast(SPAN_TYPE)), span)
-                      ).otherwise(state["found"])
-        return F.struct(end.alias("at"), kept.cast(SPAN_TYPE).alias("found"))
-
-    found = F.aggregate(pairs, start, step, lambda s: s["found"])
-    return F.when(text.rlike(kind.screen), found)
+    """Valid matches of one kind as (start, end), in order; the end is exclusive."""
+    valid = F.filter(match_spans(text, kind.pattern), lambda m: kind.valid(m["match"]))
+    return F.when(text.rlike(kind.screen), F.transform(valid, lambda m: F.struct(m["start"], m["end"])))
 
 
 def find_pii(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -117,11 +102,15 @@ def find_pii(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """
     rows = id_and_text(docs, id_col, text_col)
     found = rows.select("doc_id", "text", *[_spans(F.col("text"), k).alias(k.name) for k in KINDS])
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    found = found.withColumn("blocks", F.when(F.coalesce(*[k.name for k in KINDS]).isNotNull(), blocks))
 
     def scored(kind: Kind) -> Column:
         def one(span: Column) -> Column:
             begin = F.greatest(span["start"] - CONTEXT, F.lit(0))
-            near = F.lower(F.substring(F.col("text"), begin + 1, span["start"] - begin))
+            block = F.floor(begin / BLOCK).cast("int")
+            around = F.concat_ws("", F.get("blocks", block), F.get("blocks", block + 1))
+            near = F.lower(F.substring(around, begin % BLOCK + 1, span["start"] - begin))
             score = F.when(near.rlike(kind.context), kind.base_score + 0.1).otherwise(kind.base_score)
             return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"),
                             span["end"].alias("end"), score.cast("double").alias("score"))

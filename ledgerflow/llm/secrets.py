@@ -137,10 +137,11 @@ def find_secrets(docs: DataFrame, model: SecretModel, id_col: str = "doc_id",
     """
     ship_by_value(automata.__name__, __name__)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("array<struct<kind:string,start:int,end:int,score:double>>")
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             rows = []
-            for text in batch["text"]:
+            for text in batch:
                 known = known_secrets(text)
                 found = [{"kind": kind, "start": a, "end": b, "score": 0.0} for a, b, kind, _ in known]
                 for match in other_strings(text, known):
@@ -148,7 +149,6 @@ def find_secrets(docs: DataFrame, model: SecretModel, id_col: str = "doc_id",
                         found.append({"kind": f"like_{like[0]}", "start": match.start(),
                                       "end": match.end(), "score": like[1]})
                 rows.append(sorted(found, key=lambda f: f["start"]))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "findings": rows})
+            yield pd.Series(rows)
 
-    return id_and_text(docs, id_col, text_col).mapInPandas(
-        run, "doc_id long, findings array<struct<kind:string,start:int,end:int,score:double>>")
+    return id_and_text(docs, id_col, text_col).select("doc_id", search("text").alias("findings"))

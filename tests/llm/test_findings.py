@@ -45,6 +45,19 @@ def test_personal_data_equals_plain_search(spark):
     assert not any(f.kind == "iban" for f in found[2 + PARTS.index("DE00 1234 5678 9012 3456 78")])
 
 
+def test_personal_data_in_a_text_with_very_many_matches(spark):
+    text = "".join(f"u{i}@mail.example, " for i in range(40_000))  # made-up addresses
+    found = pii.find_pii(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().findings
+    assert [(f.start, f.end) for f in found] == [m.span() for m in re.finditer(PII["email"], text)]
+
+
+def test_words_before_a_finding_raise_its_score(spark):
+    # Made-up addresses, 40 and 41 characters behind the word, in every position of a block.
+    texts = [(i, "é" * i + "contact" + " " * (33 + i % 2) + "a@b.example") for i in range(2 * pii.BLOCK)]
+    found = pii.find_pii(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r.doc_id % 2, round(r.findings[0].score, 2)) for r in found} == {(0, 1.0), (1, 0.9)}
+
+
 def test_account_numbers_before_capitals_and_digits(spark):
     # Published example account numbers; the sentences are made up.
     numbers = ["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "NO9386011117947"]
@@ -92,6 +105,8 @@ def test_strings_in_the_format_of_known_secrets_are_found(spark):
     assert found[0] == [("access", 4, 24)]
     assert found[100] == [("like_access", 0, 20)]
     assert found[101] == found[102] == found[103] == []
+    large = spark.createDataFrame([(None, "a"), ((1 << 53) + 1, "b")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in secrets.find_secrets(large, model).collect()} == {None, (1 << 53) + 1}
     assert secrets.find_secrets(docs.filter(F.lit(False)), secrets.fit_secrets(docs.limit(0))).count() == 0
 
 
