@@ -12,7 +12,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,8 @@ from ledgerflow.llm.common import id_and_text, ship_by_value
 from ledgerflow.llm.tokens import Encoder
 
 GROUP = 8192  # pieces packed together on average; more waste less and take longer
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECE_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+PIECES = ", ".join(f"{column} long" for column in PIECE_COLUMNS)
 
 
 def first_fit(sizes: list[int], capacity: int) -> list[tuple[int, int]]:
@@ -61,20 +62,20 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, separator: i
     ship_by_value(tokens.__name__, __name__)
     end = separator.to_bytes(4, "little")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for row, text in enumerate(batch["text"].to_pylist()):
                 ids = memoryview(encoder.encode(text) + end)
                 total = len(ids) // 4
                 starts = cuts(total, capacity)
-                rows += [(doc_id, a, b - a, zlib.crc32(ids[4 * a:4 * b]), total)
+                rows += [(row, a, b - a, zlib.crc32(ids[4 * a:4 * b]), total)
                          for a, b in zip(starts, [*starts[1:], total], strict=True)]
-            frame = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-            yield frame.astype({"doc_id": "Int64"})
+            row, *numbers = map(pa.array, np.array(rows, dtype=np.int64).reshape(-1, 5).T)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(row), *numbers], PIECE_COLUMNS)
 
-    return id_and_text(docs, id_col, text_col).mapInPandas(run, PIECES)
+    return id_and_text(docs, id_col, text_col).mapInArrow(run, PIECES)
 
 
 def pack(docs: DataFrame, vocabulary: bytes, capacity: int = 1024, separator: int = 0,
@@ -94,11 +95,12 @@ def pack(docs: DataFrame, vocabulary: bytes, capacity: int = 1024, separator: in
         "deal", F.rand(seed=1)).checkpoint()
     groups = pieces.count() // group + 1
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("length", ascending=False, kind="stable")
-        placed = np.array(first_fit(rows["length"].tolist(), capacity), dtype=np.int64)
-        rows["sequence_id"] = rows.pop("pack") * (1 << 32) + placed[:, 0]
-        return rows.assign(offset=placed[:, 1])
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("length", "descending")])
+        placed = np.array(first_fit(rows["length"].to_pylist(), capacity), dtype=np.int64)
+        sequences = rows["pack"].to_numpy() * (1 << 32) + placed[:, 0]
+        return (rows.select(PIECE_COLUMNS).append_column("sequence_id", pa.array(sequences))
+                .append_column("offset", pa.array(placed[:, 1])))
 
     dealt = pieces.withColumn("pack", F.floor(F.col("deal") * groups)).drop("deal")
-    return dealt.groupBy("pack").applyInPandas(run, f"{PIECES}, sequence_id long, offset long")
+    return dealt.groupBy("pack").applyInArrow(run, f"{PIECES}, sequence_id long, offset long")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import tokens
-from ledgerflow.llm.common import ship_by_value
+from ledgerflow.llm.common import match_spans, ship_by_value
 from ledgerflow.llm.tokens import Encoder
 
 LEAF = 64  # words of a leaf
@@ -69,24 +69,21 @@ class Tree:
 
 
 def plant(text: str, encoder: Encoder) -> Tree:
-    """The tree of a text. Every leaf but the first starts at a space that starts a token."""
-    if tokens.INNER_SPACE.search(text):
-        return Tree.over([len(text)], [len(encoder.encode(text)) // 4])
-    ids = [len(word) // 4 for part in encoder.words(text) for word in part]
-    lengths = np.fromiter(map(len, text.split(" ")), dtype=np.int64, count=len(ids)) + 1
-    lengths[0] -= 1
-    starts = range(0, len(ids), LEAF)
-    chars = np.add.reduceat(lengths, starts).tolist()
-    counts = np.add.reduceat(np.array(ids), starts).tolist()
-    return Tree.over(chars, counts)
+    """The tree of a text. Every leaf but the first starts at white space that follows a word."""
+    chars, counts = [], []
+    for part in tokens.words(text):
+        starts = range(0, len(part), LEAF)
+        chars += np.add.reduceat(list(map(len, part)), starts).tolist()
+        counts += np.add.reduceat([len(encoder[word]) // 4 for word in part], starts).tolist()
+    return Tree.over(chars or [0], counts or [0])
 
 
 def edit(text: str, tree: Tree, edits: list[tuple[int, int, str]], encoder: Encoder) -> tuple[str, int]:
     """Apply ``edits`` to a text and its tree; returns the new text and the characters encoded.
 
     Edits are (start, end, new text) in positions of the old text, in order and not overlapping.
-    Whether a token starts at a leaf's first space depends on the characters next to the space
-    alone, so a region ends only where an edit leaves both of them as they were.
+    Whether a token starts at a leaf's first character depends on that character and the one
+    before it alone, so a region ends only where an edit leaves both of them as they were.
     """
     regions: list[tuple[int, int, int, int, list]] = []  # first leaf, last leaf, start, end, edits
     for change in edits:
@@ -159,21 +156,7 @@ def apply_edits(rows: DataFrame, vocabulary: bytes, text_col: str = "text", tree
 
 
 def replacements(text: Column, pattern: str, new: str) -> Column:
-    """Edits that put ``new`` in place of every match of a regular expression.
-
-    The texts between matches and the matches themselves, taken in turn, give the positions.
-    """
+    """Edits that put ``new`` in place of every match of a regular expression."""
     text = F.coalesce(text, F.lit(""))
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        edit_ = F.array(F.struct(start.alias("start"), end.alias("end"), F.lit(new).alias("new")))
-        return F.struct(end.alias("at"), F.when(part["match"].isNull(), state["edits"]).otherwise(
-            F.concat(state["edits"], edit_)).cast(EDITS).alias("edits"))
-
-    none = F.array().cast(EDITS)
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("edits")), step, lambda s: s["edits"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    found = F.transform(match_spans(text, pattern), lambda m: F.struct(m["start"], m["end"], F.lit(new).alias("new")))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(EDITS))

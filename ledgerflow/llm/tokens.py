@@ -1,8 +1,8 @@
 """Token ids of whole texts under a public byte-pair vocabulary.
 
-Words repeat, so a text is cut at spaces and the ids of each word are remembered. A cut is made
-only where the tokenizer itself always starts a new piece, which keeps the ids those of the
-whole text.
+Words repeat, so a text is cut where white space follows a word, and the ids of each word are
+remembered together with the white space before it. The tokenizer itself always starts a new piece
+there, which keeps the ids those of the whole text.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-# A space within white space can lie inside one piece; texts with such a space are not cut.
-INNER_SPACE = re.compile(r" (?!\S)(?<=\s\s)")
+# The vocabulary's pattern counts the separators \x1c to \x1f as signs, not as white space.
+BLANK, SIGN = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+WORD = re.compile(f"{BLANK}*+{SIGN}++|{BLANK}++")
+WORD_START = re.compile(f"(?<={SIGN}){BLANK}")
 SLICE = 1 << 20  # characters of a long text that are split into words at once
 CACHE = 600_000  # words remembered
 
@@ -32,8 +34,18 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def words(text: str) -> Iterator[list[str]]:
+    """The words of a text, each with the white space before it, in lists of bounded length."""
+    begin = 0
+    while begin < len(text):
+        cut = WORD_START.search(text, begin + SLICE)
+        end = cut.start() if cut else len(text)
+        yield WORD.findall(text, begin, end)
+        begin = end
+
+
 class Encoder(dict):
-    """Maps a word that follows a space to its ids, as little-endian unsigned 32-bit numbers."""
+    """Maps a word with the white space before it to its ids, as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, vocabulary: bytes):
         super().__init__()
@@ -51,23 +63,8 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE:
             self.clear()
-        found = self[word] = self.ids(" " + word)
+        found = self[word] = self.ids(word)
         return found
 
-    def words(self, text: str) -> Iterator[list[bytes]]:
-        """Ids of a text word by word, in lists of bounded length; together the whole text's."""
-        if INNER_SPACE.search(text):
-            yield [self.ids(text)]
-            return
-        begin = 0
-        while True:
-            cut = text.find(" ", begin + SLICE)
-            words = text[begin:cut if cut >= 0 else None].split(" ")
-            first = self.ids(words[0]) if begin == 0 else self[words[0]]
-            yield [first, *map(self.__getitem__, words[1:])]
-            if cut < 0:
-                return
-            begin = cut + 1
-
     def encode(self, text: str) -> bytes:
-        return b"".join(map(b"".join, self.words(text)))
+        return b"".join(b"".join(map(self.__getitem__, part)) for part in words(text))

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from ledgerflow.llm import jobs, packing, token_counts, tokens
 
-ODD = ["", " ", "  ", "a   b", "a \n b", "\n \nb", "x<|endoftext|> y", "I'm 12 don't!!", "é\x85 \x1c b"]
+ODD = ["", " ", "  ", "a   b", "a \n b", "\n \nb", "x<|endoftext|> y", "x  <|endoftext|>  y", "  \tif x:\n\n        y\n", "I'm 12 don't!!", "é\x85 \x1c b"]
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +57,8 @@ def test_pieces_give_back_every_document(spark, tokenizer):
     texts = [None, *ODD, "word " * 3000, *(noise(rng, 400) for _ in range(60))]
     rows = [*enumerate(texts), (5, texts[5]), (None, "no id")]
     docs = spark.createDataFrame([(i, t, 7) for i, t in rows], "doc_id long, text string, start int")
+    large = spark.createDataFrame([(None, "a"), ((1 << 53) + 1, "b")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in packing.pack(large, jobs.vocabulary()).collect()} == {None, (1 << 53) + 1}
     found = packing.pack(docs.filter("doc_id is not null").distinct(), jobs.vocabulary(), 64, group=20).collect()
     pieces, bins = {}, {}
     for r in found:
@@ -97,6 +99,14 @@ def test_edits_leave_the_counts_of_the_new_text(encoder, monkeypatch):
             assert (tree.chars[1], tree.tokens[1]) == (len(text), len(encoder.ids(text)) // 4)
 
 
+def test_an_edit_in_indented_text_encodes_its_surroundings(encoder):
+    text = "".join(f"    if value_{i}:\n\t\tcall   {i}\n\n" for i in range(2000))
+    tree = token_counts.plant(text, encoder)
+    new, encoded = token_counts.edit(text, tree, [(30_000, 30_004, "x")], encoder)
+    assert tree.tokens[1] == len(encoder.ids(new)) // 4
+    assert encoded < 1500
+
+
 def test_edited_columns(spark, encoder):
     texts = [None, "", "call 5551234567 or 99999 now", "nothing here"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
