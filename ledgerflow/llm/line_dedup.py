@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ SHORTEST = 5  # words; one changed word leaves less of a shorter line than four
 FACTOR = 0x9E3779B97F4A7C15  # odd, so that it can be divided by modulo 2 ** 64
 INVERSE = pow(FACTOR, -1, 1 << 64)
 STEP = 0xC2B2AE3D27D4EB4F  # keeps the keys of different positions apart
-BROADCAST = 500_000  # places of about 50 bytes
+SLOTS = 1 << 27  # bits of the table that tells which lines to read again: 16 MB
+PART = 1 << 15  # bits that Spark gathers in one row
+SPREAD = 2654435761  # odd, so that a document's lines have different bits
 PLACE = "decimal(38,0)"
 LINES = 1 << 31  # more than a document has
 
@@ -70,18 +73,22 @@ def one_edit_apart(a: str, b: str) -> bool:
 
 def _read_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line, digest, halves) of every line with words."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            row, numbers, digests, halves = [], [], [], []
+            for at, text in enumerate(batch["text"].to_pylist()):
                 for number, line in enumerate(text.split("\n")):
                     if words := line.split():
-                        rows.append((doc_id, number, _hash(words),
-                                     half_keys(words) if len(words) >= SHORTEST else []))
-            yield pd.DataFrame(rows, columns=["doc_id", "line", "digest", "halves"]).astype(
-                {"doc_id": "Int64"})
+                        row.append(at)
+                        numbers.append(number)
+                        digests.append(_hash(words))
+                        halves.append(half_keys(words) if len(words) >= SHORTEST else [])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(row, pa.int64())), pa.array(numbers, pa.int32()),
+                 pa.array(digests, pa.int64()), pa.array(halves, pa.list_(pa.int64()))],
+                ["doc_id", "line", "digest", "halves"])
 
-    return docs.mapInPandas(run, "doc_id long, line int, digest long, halves array<long>")
+    return docs.mapInArrow(run, "doc_id long, line int, digest long, halves array<long>")
 
 
 def _place(doc_id: Column, line: Column) -> Column:
@@ -102,25 +109,49 @@ def _variants(lines: DataFrame) -> DataFrame:
     return keys.select("first", F.explode("keys").alias("key"))
 
 
+def _slot(doc_hash, line):
+    """The bit of a line in a table of ``SLOTS`` bits; works on columns and on arrays alike."""
+    return (doc_hash + line * SPREAD) % SLOTS
+
+
+def _marked(places: DataFrame) -> np.ndarray:
+    """A table of ``SLOTS`` bits, as bytes, with the bits of these lines set."""
+    slot = _slot(F.pmod("doc_hash", F.lit(SLOTS)), F.col("line").cast("long")) + 1
+    parts = places.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    table = np.zeros((SLOTS // PART, PART // 8), dtype=np.uint8)
+    for row in parts.toLocalIterator():
+        table[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return table.ravel()
+
+
 def _texts_of(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """(first, text) of the lines at these places, read from their documents."""
-    doc = F.floor(F.col("first") / LINES).cast(PLACE)
-    places = places.checkpoint()
-    wanted = (places.select("first", doc.cast("long").alias("of"), (F.col("first") - doc * LINES).alias("line"))
-              .groupBy("of").agg(F.collect_list(F.struct("line", "first")).alias("lines")))
+    """(first, text) of the lines at these places, read from their documents.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for text, lines in zip(batch["text"], batch["lines"], strict=True):
-                split = text.split("\n")
-                found += [(x["first"], split[int(x["line"])]) for x in lines if x["line"] < len(split)]
-            yield pd.DataFrame(found, columns=["first", "text"])
+    The places are sent to all tasks as a table of bits, whose size never changes. Lines that share
+    a bit with one of them come along. The fuller the table, the more such lines there are.
+    """
+    marked = rows.sparkSession.sparkContext.broadcast(_marked(places))
 
-    if places.count() <= BROADCAST:  # else both sides are shuffled, whole texts included
-        wanted = F.broadcast(wanted)
-    joined = rows.join(wanted, F.coalesce(rows["doc_id"], F.lit(-1 << 63)) == wanted["of"])
-    return joined.select("text", "lines").mapInPandas(run, f"first {PLACE}, text string")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = marked.value
+        for batch in batches:
+            row, numbers, texts = [], [], []
+            hashes = batch["doc_hash"].to_numpy() % SLOTS
+            for at, text in enumerate(batch["text"].to_pylist()):
+                lines = text.split("\n")
+                slots = _slot(hashes[at], np.arange(len(lines), dtype=np.int64))
+                for number in np.flatnonzero(table[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).tolist():
+                    if len(lines[number].split()) >= SHORTEST:
+                        row.append(at)
+                        numbers.append(number)
+                        texts.append(lines[number])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(row, pa.int64())), pa.array(numbers, pa.int32()),
+                 pa.array(texts, pa.string())], ["doc_id", "line", "text"])
+
+    found = rows.withColumn("doc_hash", F.xxhash64("doc_id")).mapInArrow(run, "doc_id long, line int, text string")
+    return found.select(_place(F.col("doc_id"), F.col("line")).alias("first"), "text")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,13 +165,17 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ship_by_value(__name__)
     rows = id_and_text(docs, id_col, text_col)
     lines = _read_lines(rows).checkpoint().withColumn("place", _place(F.col("doc_id"), F.col("line")))
-    distinct = lines.groupBy("digest").agg(F.min("place").alias("first")).checkpoint()
+    distinct = lines.groupBy("digest").agg(F.min(F.struct("place", "doc_id", "line")).alias("at")).select(
+        "digest", F.col("at.place").alias("first"), "at.doc_id", "at.line").checkpoint()
     halves = lines.select("digest", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a < b")
     partnered = halves.join(shared, "half", "left_semi").select("digest").distinct()
-    candidates = distinct.join(partnered, "digest", "left_semi").select("first")
+    candidates = distinct.join(partnered, "digest", "left_semi")
+    places = candidates.select(F.xxhash64("doc_id").alias("doc_hash"), "line")
 
-    texts = _texts_of(rows, candidates).checkpoint()
+    # A line that comes along unasked either repeats an earlier one or has no partner. Neither
+    # makes another line go.
+    texts = _texts_of(rows, places).checkpoint()
     variants = _variants(texts).checkpoint()
     earliest = variants.groupBy("key").agg(F.min("first").alias("earlier"), F.max("first").alias("last"))
     pairs = (variants.join(earliest.filter("earlier < last"), "key").filter("earlier < first")

@@ -10,7 +10,6 @@ equal fingerprints are merged first.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
@@ -50,15 +49,12 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id",
     """(doc_id, fingerprint) per row; the fingerprint is a signed 64-bit number."""
     ship_by_value(__name__)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            prints = [fingerprint(t, shingle_words) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "fingerprint": np.array(prints, dtype=np.int64)})
+    @F.pandas_udf("long")
+    def prints(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(text, shingle_words) for text in texts], dtype=np.int64)
 
-    rows = id_and_text(docs, id_col, text_col)
-    return rows.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
-        run, "doc_id long, fingerprint long")
+    return id_and_text(docs, id_col, text_col).select(
+        "doc_id", prints(F.col("text").cast("binary")).alias("fingerprint"))
 
 
 def _position_masks(max_bits: int) -> list[int]:

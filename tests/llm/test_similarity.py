@@ -90,6 +90,19 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {(r.doc_id, r.line): r.kept for r in found} == want
 
 
+def test_lines_that_share_a_bit_with_others_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SLOTS", line_dedup.PART)
+    monkeypatch.setattr(line_dedup, "SPREAD", line_dedup.PART)  # a bit of a document stands for all its lines
+    test_repeated_lines_equal_brute_force(spark)
+
+
+def test_ids_beside_rows_without_an_id(spark):
+    large = (1 << 53) + 1
+    docs = docs_of(spark, [(None, "one line here"), (large, "another line")]).coalesce(1)
+    for found in (simhash.near_duplicates(docs), line_dedup.repeated_lines(docs)):
+        assert {r.doc_id for r in found.collect()} == {None, large}
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
