@@ -1,16 +1,17 @@
 """Near-duplicate documents by SimHash fingerprints and a byte-position inverted index.
 
 Fingerprints that differ in at most k bits differ in at most k of their 8 bytes, so they share
-at least 8 - k bytes position by position. The index lists fingerprints under every choice of
-8 - k byte positions with their values. Two fingerprints that meet in a list have thereby
-reached the minimum count of shared positional bytes, and their exact bit distance decides.
-A list's members differ in k bytes only: its length is bounded whatever the corpus size, as
+at least m = 8 - k bytes position by position. The index lists fingerprints under every choice of
+m - 1 byte positions with their values. Two fingerprints that share m bytes meet in m lists or
+more, so meetings are counted per pair; where they reach m, the exact bit distance decides.
+A list's members differ in k + 1 bytes only: its length is bounded whatever the corpus size, as
 equal fingerprints are merged first.
 """
 
 from __future__ import annotations
 
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -57,10 +58,10 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id",
         "doc_id", prints(F.col("text").cast("binary")).alias("fingerprint"))
 
 
-def _position_masks(max_bits: int) -> list[int]:
-    """For each choice of 8 - max_bits byte positions, the mask that keeps those bytes."""
+def _position_masks(positions: int) -> list[int]:
+    """For each choice of this many byte positions, the mask that keeps those bytes."""
     masks = []
-    for kept in combinations(range(8), 8 - max_bits):
+    for kept in combinations(range(8), positions):
         mask = sum(0xFF << (8 * i) for i in kept)
         masks.append(mask - (1 << 64) if mask >> 63 else mask)
     return masks
@@ -70,18 +71,20 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Pairs (a, b), a < b, of different fingerprints with at most ``max_bits`` differing bits."""
     if not 0 < max_bits < 8:
         raise ValueError("max_bits must be from 1 to 7")
-    masks = F.array(*[F.lit(m).cast("long") for m in _position_masks(max_bits)])
+    shared = 8 - max_bits
+    positions = max(1, shared - 1)
+    masks = F.array(*[F.lit(m).cast("long") for m in _position_masks(positions)])
     postings = (prints.select("fingerprint").distinct()
                 .select("fingerprint", F.posexplode(masks).alias("positions", "mask"))
                 .select("positions", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bytes"),
                         "fingerprint"))
     left, right = postings.alias("l"), postings.alias("r")
-    distance = F.bit_count(F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint")))
-    return left.join(right, (F.col("l.positions") == F.col("r.positions"))
-                     & (F.col("l.bytes") == F.col("r.bytes"))
-                     & (F.col("l.fingerprint") < F.col("r.fingerprint"))
-                     & (distance <= max_bits)).select(
-        F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b")).distinct()
+    meetings = left.join(right, (F.col("l.positions") == F.col("r.positions"))
+                         & (F.col("l.bytes") == F.col("r.bytes"))
+                         & (F.col("l.fingerprint") < F.col("r.fingerprint"))).groupBy(
+        F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b")).agg(F.count(F.lit(1)).alias("met"))
+    reached = meetings.filter(F.col("met") >= comb(shared, positions))
+    return reached.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
