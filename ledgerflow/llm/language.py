@@ -17,7 +17,8 @@ from ledgerflow.llm.common import pick_rows, ship_by_value
 
 UNKNOWN = "und"
 UNITS = 8
-SAMPLE_CHARS = 512  # of a text in the sample that the network learns from
+EXCERPTS = 8  # spread evenly over each text that the network learns from
+EXCERPT_CHARS = 64
 AT_ONCE = 2048  # windows labelled together
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -28,22 +29,30 @@ class LanguageModel:
     network: ByteNetwork | None
 
 
+def _excerpts(text: Column) -> Column:
+    """Pieces from the beginning to the end of a text; a short text as a whole."""
+    room = F.length(text) - EXCERPT_CHARS
+    starts = [F.floor(room * i / (EXCERPTS - 1)).cast("int") + 1 for i in range(EXCERPTS)]
+    pieces = F.array(*[F.substring(text, start, F.lit(EXCERPT_CHARS)) for start in starts])
+    return F.when(room <= EXCERPT_CHARS * (EXCERPTS - 1), F.array(text)).otherwise(pieces)
+
+
 def fit_language(docs: DataFrame, max_rows: int = 6000, steps: int = 300) -> LanguageModel:
     """Learn from ``docs`` (doc_id, text, lang) with a language and a text.
 
-    At most ``max_rows`` documents are learned from, chosen by a hash of their id, and of each the
-    first ``SAMPLE_CHARS`` characters. Without any such row nothing can be told apart.
+    At most ``max_rows`` documents are learned from, chosen by a hash of their id, and of each
+    ``EXCERPTS`` pieces from all over the text. Without any such row nothing can be told apart.
     """
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang").filter(
         F.length("text") > 0).filter(F.col("lang").isNotNull())
-    rows = (pick_rows(known, max_rows).select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), "lang",
-                                              "doc_id")
-            .orderBy("doc_id", "text").limit(2 * max_rows).collect())
+    rows = (pick_rows(known, max_rows).select(_excerpts(F.col("text")).alias("pieces"), "lang", "doc_id")
+            .orderBy("doc_id", "pieces").limit(2 * max_rows).collect())
     names = sorted({row["lang"] for row in rows})
     if not names:
         return LanguageModel([], None)
-    codes, owner = windows([row["text"].encode() for row in rows])
-    labels = np.array([names.index(row["lang"]) for row in rows])[owner]
+    pieces = [(piece.encode(), names.index(row["lang"])) for row in rows for piece in row["pieces"]]
+    codes, owner = windows([piece for piece, _ in pieces])
+    labels = np.array([label for _, label in pieces])[owner]
     network = ByteNetwork.random(len(names), UNITS)
     network.train(codes, labels, steps)
     return LanguageModel(names, network)

@@ -48,6 +48,14 @@ def test_language_of_held_out_documents(spark, tables):
     assert language.fit_language(odd.limit(0)).names == []
 
 
+def test_languages_are_learned_from_all_of_a_text(spark):
+    # Made-up texts that differ only behind a long common beginning.
+    rows = [(i, "0 " * 2000 + ("the house " if i % 2 else "das zimmer ") * 400, "en" if i % 2 else "de") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = docs.select("lang", language.language(F.col("text"), language.fit_language(docs))["lang"].alias("told"))
+    assert found.filter("lang <> told").count() == 0
+
+
 def test_toxicity_of_held_out_documents(spark, tables):
     found = jobs.toxicity_scores(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
     rows = found.filter("held_out").select("toxic", "predicted").collect()
