@@ -23,10 +23,21 @@ def vocabulary(folder: str | None = None) -> bytes:
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which document stays of each group of equal texts, starting from an empty index."""
+    """Which document stays of each group of equal texts: the one with the largest id.
+
+    The upper half of the ids is loaded into a new index first. The lower half, and rows without an
+    id, then stay only if the index does not hold their text yet.
+    """
     ensure_checkpoint_dir(spark)
     index = exact_dedup.DigestIndex(spark, new_run_dir(spark, "digest_index"))
-    return exact_dedup.exact_duplicates(documents(spark, data_dir), index)
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    upper = F.coalesce(F.col("doc_id") >= F.lit(middle), F.lit(False))
+    first = exact_dedup.exact_duplicates(docs.filter(upper), index)
+    found = first.unionByName(exact_dedup.exact_duplicates(docs.filter(~upper), index))
+    sizes = found.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("group_size"))
+    return found.drop("group_size").join(sizes, "text_sha256").select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from hashlib import sha256
 import pytest
 import xxhash
 
-from ledgerflow.llm import decontamination, exact_dedup, line_dedup, simhash
+from ledgerflow.llm import decontamination, exact_dedup, jobs, line_dedup, simhash
 
 ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "Ünïcode – one"), (904, "a" * 50_000)]
 
@@ -75,6 +75,31 @@ def test_exact_duplicates_and_index(spark, tmp_path):
     assert again.rows().count() == len(same) + 1
 
 
+def test_copies_across_both_halves_of_the_ids(spark, tmp_path):
+    rows = [*make_texts(6), (None, "only here"), (None, "Ünïcode – one"), (1, "again"), (1000, "again"), (999, "again")]
+    docs_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    same = {}
+    for i, text in rows:
+        same.setdefault(text or "", []).append(i)
+    want = {}
+    for text, ids in same.items():
+        keep = max((i for i in ids if i is not None), default=None)
+        want |= {(i, sha256(text.encode()).hexdigest()): (keep, len(ids), i == keep) for i in ids}
+    found = jobs.exact_copies(spark, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text_sha256): (r.keep_id, r.group_size, r.kept) for r in found} == want
+    assert len(found) == len(rows)
+
+
+@pytest.mark.parametrize("bits", [1, 2, 4, 7])
+def test_close_fingerprints_equal_all_pairs(spark, bits):
+    rng = random.Random(bits)
+    prints = {rng.getrandbits(64) - (1 << 63) for _ in range(20)}
+    prints |= {p ^ sum(1 << b for b in rng.sample(range(63), rng.randint(1, 8))) for p in prints for _ in range(5)}
+    rows = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    found = {(r.a, r.b) for r in simhash.close_fingerprints(rows, bits).collect()}
+    assert found == {(a, b) for a in prints for b in prints if a < b and ((a ^ b) % (1 << 64)).bit_count() <= bits}
+
+
 def test_repeated_lines_equal_brute_force(spark):
     rng = random.Random(3)
     rows = [(i, "\n".join(" ".join(rng.choice("abcdef") for _ in range(rng.choice([3, 5, 6, 7])))
