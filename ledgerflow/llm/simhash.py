@@ -78,7 +78,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
                 .select("fingerprint", F.posexplode(masks).alias("positions", "mask"))
                 .select("positions", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bytes"),
                         "fingerprint"))
-    left, right = postings.alias("l"), postings.alias("r")
+    # Each fingerprint has up to 70 postings, which size estimates leave out: the join must not broadcast them.
+    left, right = postings.alias("l"), postings.alias("r").hint("merge")
     meetings = left.join(right, (F.col("l.positions") == F.col("r.positions"))
                          & (F.col("l.bytes") == F.col("r.bytes"))
                          & (F.col("l.fingerprint") < F.col("r.fingerprint"))).groupBy(

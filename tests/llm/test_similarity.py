@@ -100,6 +100,13 @@ def test_close_fingerprints_equal_all_pairs(spark, bits):
     assert found == {(a, b) for a in prints for b in prints if a < b and ((a ^ b) % (1 << 64)).bit_count() <= bits}
 
 
+def test_close_fingerprints_are_joined_without_broadcast(spark, capsys):
+    rows = spark.createDataFrame([(i,) for i in range(100)], "fingerprint long")
+    simhash.close_fingerprints(rows, 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_lines_equal_brute_force(spark):
     rng = random.Random(3)
     rows = [(i, "\n".join(" ".join(rng.choice("abcdef") for _ in range(rng.choice([3, 5, 6, 7])))
