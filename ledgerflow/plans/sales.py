@@ -8,6 +8,7 @@ they meet the staff table, so the join sees one row per seller instead of one pe
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -189,10 +190,15 @@ def discount_breaches(orders: DataFrame, cap: str = DISCOUNT_CAP) -> DataFrame:
 
 
 def distinct_customers_by_seller_year(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers (HyperLogLog++) and exact orders per seller and year."""
+    """Approximate distinct customers (HyperLogLog) and exact orders per seller and year.
+
+    ``rsd`` is the relative standard error. Sketches grow with the customers they have seen, so
+    very many sellers with few customers each need little memory.
+    """
     o = orders.dropDuplicates(["order_id"])
+    log_size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     return (o.groupBy("seller_id", F.year("ordered_at").alias("year"))
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("customers"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_size)).alias("customers"),
                  F.count("*").alias("orders")))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ledgerflow.plans import hospital, sales
 
 from conftest import duck
@@ -19,6 +21,21 @@ def test_distinct_customers_within_five_percent(spark, sf01):
         assert abs(est - customers) <= 0.05 * customers
 
 
+def test_distinct_customers_of_sellers_of_any_size(spark, capsys):
+    year = F.lit("2023-05-01 00:00:00").cast("timestamp_ntz").alias("ordered_at")
+    few = spark.range(3000).select(F.col("id").alias("order_id"), (F.col("id") % 1500).alias("seller_id"),
+                                   F.when(F.col("id") % 1500 > 0, F.col("id")).alias("customer_id"), year)
+    many = spark.range(10_000, 70_000).select(F.col("id").alias("order_id"), F.lit(None).cast("long").alias("seller_id"),
+                                              (F.col("id") % 40_000).alias("customer_id"), year)
+    found = sales.distinct_customers_by_seller_year(few.union(many).union(few))
+    got = {r.seller_id: (r.customers, r.orders) for r in found.collect()}
+    assert abs(got[None][0] - 40_000) <= 2_000 and got.pop(None)[1] == 60_000
+    assert got == {0: (0, 2)} | {i: (2, 2) for i in range(1, 1500)}
+    found.explain()
+    # Sketches that grow with their content are kept as objects; fixed-size ones take the same room for each seller.
+    assert "ObjectHashAggregate" in capsys.readouterr().out
+
+
 def test_distinct_patients_within_five_percent(spark, odd):
     got = {r[0]: r[1] for r in hospital.approx_distinct_patients_by_reason(spark, odd).collect()}
     exact = duck(odd).execute(
