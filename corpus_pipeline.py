@@ -42,7 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     number = F.coalesce("doc_id", F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62))
     kept = simhash.near_duplicates(docs.select(number.alias("doc_id"), "text"), shingle_words=3, max_bits=2).filter(
         "doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, number == kept["kept_id"], "left_semi")
+    # Most documents stay, so their ids are not broadcast.
+    return docs.join(kept.hint("merge"), number == kept["kept_id"], "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 
 def _nearest_root(links: DataFrame) -> DataFrame:
-    """Each ``a`` with its links and the smallest node among itself and its neighbours."""
+    """Each ``a`` with its links and the smallest node among itself and its neighbours.
+
+    Both sides grow with the links, so neither is broadcast.
+    """
     least = links.groupBy("a").agg(F.min("b").alias("least"))
-    return links.join(least, "a").withColumn("root", F.least("a", "least"))
+    return links.join(least.hint("merge"), "a").withColumn("root", F.least("a", "least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -157,7 +157,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         F.bit_count(F.col("print").bitwiseXOR(F.col("target"))) <= RADIUS).select("window", "item", "m", "size").distinct()
 
     shared = F.sum(F.least("times", "in_item"))
-    alike = (near.join(held.drop("m"), "window")
+    # The windows' shingles grow with the documents, so they are not broadcast.
+    alike = (near.join(held.drop("m").hint("merge"), "window")
              .join(listed.select("item", "shingle", F.col("times").alias("in_item")), ["item", "shingle"])
              .groupBy("window", "item", "m", "size").agg(shared.alias("shared"))
              .withColumn("similarity", F.col("shared") / (F.col("m") + F.col("size") - F.col("shared")))

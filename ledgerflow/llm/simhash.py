@@ -101,8 +101,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     prints = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
     smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
     roots = connected_components(close_fingerprints(prints, max_bits))
-    rooted = smallest.join(roots, smallest["fingerprint"] == roots["node"], "left").select(
+    # All these tables grow with the documents, so none is broadcast.
+    rooted = smallest.join(roots.hint("merge"), smallest["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root"))
     groups = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    classes = rooted.join(groups, "root").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    classes = rooted.join(groups.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(classes.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -6,7 +6,8 @@ from hashlib import sha256
 import pytest
 import xxhash
 
-from ledgerflow.llm import decontamination, exact_dedup, jobs, line_dedup, simhash
+import corpus_pipeline
+from ledgerflow.llm import components, decontamination, exact_dedup, jobs, line_dedup, simhash
 
 ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "Ünïcode – one"), (904, "a" * 50_000)]
 
@@ -107,6 +108,16 @@ def test_close_fingerprints_are_joined_without_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_of_near_copies_are_joined_without_broadcast(spark, capsys):
+    docs = docs_of(spark, [(i, f"text number {i % 7} made up") for i in range(50)])
+    links = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    for rows in (corpus_pipeline.drop_near_copies(spark, docs, ""), components._nearest_root(links)):
+        rows.collect()  # small tables are turned into broadcasts only while the job runs
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_lines_equal_brute_force(spark):
     rng = random.Random(3)
     rows = [(i, "\n".join(" ".join(rng.choice("abcdef") for _ in range(rng.choice([3, 5, 6, 7])))
