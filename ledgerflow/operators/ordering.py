admission_bill: sort each medication and exam line once

Symptom: writing the bill text spilled to disk, because a task held the same lines in two sorts at once.
Evidence: over the sf0.1 tables repeated 60 times (6 tasks sharing a 3 GB heap), 4,396 MB of memory and 580 MB of disk were spilled, 3,741 MB of that memory in the stage that numbers the lines; the largest task held 789 MB.
Fix: running_total numbers the lines before it joins them with the chunks' sums, so one sort serves both; lines of unknown stays drop out by joining the sums, not the lines, with the stays.
Effect: at 1 GB of input CPU 1266 -> 1064 s, shuffle 5.80 -> 4.57 GB, spill 0.04 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 1342 -> 456 MB; at 6 GB of input CPU 4642 -> 3950 s, shuffle 35.75 -> 28.18 GB, spill 0.58 -> 0.00 GB, read 12.42 -> 12.42 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 1040 -> 653 MB; with hot keys, at 1 GB of input CPU 998 -> 1064 s, shuffle 5.73 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 1342 -> 456 MB.

@@ -95,13 +95,15 @@ def day_chunk(ts: Column | str) -> Column:
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], value: str,
-                  chunk: Column, total_out: str = "running_total", line_out: str = "line_no") -> DataFrame:
+                  chunk: Column, total_out: str = "running_total", line_out: str = "line_no",
+                  groups: DataFrame | None = None) -> DataFrame:
     """Per-group line numbers and running sums of ``value`` in ``order_by`` order.
 
     ``chunk`` is a non-NULL integer that never decreases along ``order_by`` within a group,
     such as ``day_chunk`` of the ordering timestamp; it splits a large group into pieces
     processed in parallel. Once a NULL value is met, that running total and all later ones
-    of the group are NULL.
+    of the group are NULL. ``groups``, if given, has the keys to keep, each once; only the
+    chunks' sums are joined with it, not the rows.
     """
     keys = list(keys)
     staged = df.withColumn("_c", chunk)
@@ -117,12 +119,16 @@ def running_total(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
         F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_sum_before"),
         F.coalesce(F.sum("_nulls").over(before), F.lit(0)).alias("_nulls_before"),
     )
+    if groups is not None:
+        offsets = offsets.join(groups, keys)
     inside = Window.partitionBy(*keys, "_c").orderBy(*order_by)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = staged.join(offsets, keys + ["_c"])
-    nulls = F.col("_nulls_before") + F.count_if(F.col(value).isNull()).over(upto)
-    running = F.col("_sum_before") + F.coalesce(F.sum(value).over(upto), F.lit(0))
-    return (joined
-            .withColumn(line_out, (F.col("_rows_before") + F.row_number().over(inside)).cast("int"))
-            .withColumn(total_out, F.when(nulls == 0, running))
-            .drop("_c", "_rows_before", "_sum_before", "_nulls_before"))
+    # The window's sort also orders the rows for the join, so a task sorts them once.
+    counted = staged.select(
+        "*", F.row_number().over(inside).alias("_row"), F.sum(value).over(upto).alias("_sum_upto"),
+        F.count_if(F.col(value).isNull()).over(upto).alias("_nulls_upto"))
+    running = F.col("_sum_before") + F.coalesce("_sum_upto", F.lit(0))
+    return (counted.join(offsets, keys + ["_c"])
+            .withColumn(line_out, (F.col("_rows_before") + F.col("_row")).cast("int"))
+            .withColumn(total_out, F.when(F.col("_nulls_before") + F.col("_nulls_upto") == 0, running))
+            .drop("_c", "_rows_before", "_sum_before", "_nulls_before", "_row", "_sum_upto", "_nulls_upto"))

@@ -226,9 +226,8 @@ def exam_charge_rows(h: dict[str, DataFrame], scale: int = 2) -> DataFrame:
 def exam_statement_rows(h: dict[str, DataFrame]) -> DataFrame:
     """Exams of known stays in time order (NULL times first, then id) with running totals."""
     known = h["admissions"].select("admission_id")
-    exams = h["exams"].join(known, "admission_id", "left_semi")
     order = [F.col("examined_at").asc_nulls_first(), F.col("exam_id").asc()]
-    out = running_total(exams, ["admission_id"], order, "exam_cost", day_chunk("examined_at"))
+    out = running_total(h["exams"], ["admission_id"], order, "exam_cost", day_chunk("examined_at"), groups=known)
     return out.select("admission_id", "line_no", "exam_id", "examined_at", "exam_type", "finding",
                       "exam_cost", as_total("running_total").alias("running_total"))
 
@@ -377,9 +376,9 @@ def bill_text_lines(h: dict[str, DataFrame], b: DataFrame, scale: int = 2) -> Da
     """
     head = _header_lines(h)
     known = h["admissions"].select("admission_id")
-    lines = medication_lines(h, scale, full=True).join(known, "admission_id", "left_semi")
+    lines = medication_lines(h, scale, full=True)
     med = running_total(lines, ["admission_id"], [F.col("given_at").asc(), F.col("administration_id").asc()],
-                        "line_cost", day_chunk("given_at"), total_out="_med_running")
+                        "line_cost", day_chunk("given_at"), total_out="_med_running", groups=known)
     ex = exam_statement_rows(h)
     m_n = lines.groupBy("admission_id").agg(F.count("*").alias("m"))
     e_n = h["exams"].groupBy("admission_id").agg(F.count("*").alias("e"))

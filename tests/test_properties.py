@@ -95,6 +95,27 @@ def test_chunked_running_total_equals_window(spark):
     assert_same_rows(spark_rows(got.select("g", "i", "ln", "rt")), spark_rows(want), "running total")
 
 
+def test_running_total_keeps_listed_groups(spark):
+    """Unlisted groups and rows without a group drop out; equal rows and null values count."""
+    df = spark.createDataFrame([(1, 1, 5), (1, 2, None), (1, 3, 2), (2, 1, 4), (2, 1, 4), (3, 1, 9), (None, 1, 7)],
+                               "g bigint, i int, v int")
+    groups = spark.createDataFrame([(1,), (2,), (4,), (None,)], "g bigint")
+    got = running_total(df, ["g"], [F.col("i")], "v", F.col("i"), "rt", "ln", groups)
+    want = [(1, 1, 5, 1, 5), (1, 2, None, 2, None), (1, 3, 2, 3, None), (2, 1, 4, 1, 4), (2, 1, 4, 2, 8)]
+    assert_same_rows([tuple(r) for r in got.select("g", "i", "v", "ln", "rt").collect()], want, "listed groups")
+
+
+def test_running_total_sorts_rows_once(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        df = spark.createDataFrame([(1, 2, 3, 4)], "g bigint, i int, v int, c int")
+        plan = running_total(df, ["g"], [F.col("i")], "v", F.col("c"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Sort [") == 3, plan  # the rows, and the chunks' sums for their window and for the join
+
+
 def test_results_ignore_partitioning(spark, sf01):
     jobs = [sales.manager_team_sales, sales.higher_paid_count, hospital.daily_bed_census,
             billing.medication_charges, validation.bed_claims_with_releases]
